@@ -45,7 +45,7 @@ def money_rows(data: Column) -> Column:
     return F.map_filter(data, lambda k, v: ~_is_header(k))
 
 
-def _checked(raw: DataFrame) -> DataFrame:
+def checked_documents(raw: DataFrame) -> DataFrame:
     """Documents with their trimmed map and the first failing check as ``reason``."""
     data = trimmed_data(F.col("data"))
     known = _literal_map(KNOWN_LABELS)
@@ -69,11 +69,11 @@ def _checked(raw: DataFrame) -> DataFrame:
 def validate_statements(raw: DataFrame) -> DataFrame:
     """Accept or reject each document with the first failing reason, checked in order:
     no_data, unknown_label, no_period, ragged, bad_date, bad_amount."""
-    return _checked(raw).select("seq", "stock_symbol", F.col("reason").isNull().alias("valid"), "reason")
+    return checked_documents(raw).select("seq", "stock_symbol", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def validation_rejects(raw: DataFrame, job: str) -> DataFrame:
-    checked = _checked(raw).filter(F.col("reason").isNotNull())
+    checked = checked_documents(raw).filter(F.col("reason").isNotNull())
     return as_rejects(checked, job, "reason")
 
 
@@ -120,7 +120,7 @@ def canonicalize_labels(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
-def _periods(accepted: DataFrame, keep: list[str]) -> DataFrame:
+def document_periods(accepted: DataFrame, keep: list[str]) -> DataFrame:
     """One row per date-row position of accepted documents (with ``t_data``), carrying
     ``values``: money field to scaled amount at that position."""
     field_map = _literal_map(LABEL_FIELDS)
@@ -138,20 +138,20 @@ def _periods(accepted: DataFrame, keep: list[str]) -> DataFrame:
 
 def accepted_documents(raw: DataFrame) -> DataFrame:
     """Documents that pass every check, with their trimmed map as ``t_data``."""
-    return _checked(raw).filter(F.col("reason").isNull()).drop("reason")
+    return checked_documents(raw).filter(F.col("reason").isNull()).drop("reason")
 
 
 def transpose_statements(raw: DataFrame) -> DataFrame:
     """One record per period of each accepted document: position, period end, quarter,
     multiplier and a map from money field to amount."""
-    periods = _periods(accepted_documents(raw), ["seq", "stock_symbol", "duration", "doc_type"])
+    periods = document_periods(accepted_documents(raw), ["seq", "stock_symbol", "duration", "doc_type"])
     return periods.select("seq", "stock_symbol", "duration", "doc_type", "pos", "period_end", "quarter",
                           "mult", "values")
 
 
 def widen_statements(raw: DataFrame) -> DataFrame:
     """Accepted documents as one row per period holding each money field they have."""
-    periods = _periods(accepted_documents(raw), ["seq", "stock_symbol", "duration", "doc_type"])
+    periods = document_periods(accepted_documents(raw), ["seq", "stock_symbol", "duration", "doc_type"])
     return periods.select("seq", "pos", "stock_symbol", "duration", "doc_type", "period_end", "quarter", "values")
 
 
@@ -171,8 +171,8 @@ def columns_to_values(df: DataFrame) -> Column:
 def normalize_statements(raw: DataFrame, job: str = "normalize_statements") -> tuple[DataFrame, DataFrame]:
     """Accepted documents as long line items (one row per period and money field) and
     every other document as a reject with its reason."""
-    checked = _checked(raw)
-    periods = _periods(checked.filter(F.col("reason").isNull()),
+    checked = checked_documents(raw)
+    periods = document_periods(checked.filter(F.col("reason").isNull()),
                        ["seq", "stock_symbol", "duration", "doc_type"])
     items = periods.select("stock_symbol", "duration", "doc_type", "period_end", "quarter",
                            F.explode("values").alias("field", "amount"), "mult", "seq")
