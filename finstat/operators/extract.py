@@ -142,9 +142,9 @@ def extract_sector_names(pages: DataFrame) -> DataFrame:
         .agg(F.max_by("name", "seq").alias("name"))
 
 
-def extract_companies(pages: DataFrame) -> DataFrame:
+def extract_companies(pages: DataFrame, kinds: tuple[str, ...] = ("sector", "sector_next")) -> DataFrame:
     """Company entries (symbol, name, sector) of sector and continuation pages."""
-    parts = page_parts(_kinds(pages, "sector", "sector_next"), keep=["url"])
+    parts = page_parts(_kinds(pages, *kinds), keep=["url"])
     company_anchors = F.filter("anchors", lambda a: a["in_company_cell"])
     anchors = parts.select("seq", "url", F.posexplode(company_anchors).alias("company_pos", "a")).select(
         "seq", "url", F.col("company_pos").cast("int").alias("company_pos"),
