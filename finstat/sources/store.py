@@ -69,6 +69,14 @@ class Store:
                     done.append(child.getName())
         return sorted(done)
 
+    def read_before(self, name: str, version: str, schema=None) -> DataFrame | None:
+        """The newest committed snapshot older than ``version``, or None."""
+        older = [v for v in self._versions(name) if v < f"v={version}"]
+        if not older:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path(name)}/{older[-1]}")
+
     def latest_path(self, name: str) -> str | None:
         versions = self._versions(name)
         return f"{self.path(name)}/{versions[-1]}" if versions else None
