@@ -1,11 +1,16 @@
 """The financials table: one row per company, duration and period end.
 
-Accepted statement documents give one candidate row per period. Candidates for the
-same key are merged field by field: each money field (and the fiscal quarter) takes the
+Accepted statement documents give one candidate per period. Candidates for the same
+key are merged field by field: each money field (and the fiscal quarter) takes the
 non-NULL value of the candidate with the highest statement type, then the highest
-``seq`` (cash flow beats balance sheet beats income; newer beats older). Each field
-keeps its own ordering next to its value (``o_<field>``), so merging a new batch into
-the stored table follows the same rule as merging everything at once.
+``seq`` (cash flow beats balance sheet beats income; newer beats older).
+
+The merge state is long: one row per (key, field) holding the winning amount and its
+ordering. Merging is ``max_by(amount, order)`` grouped by (key, field), which Spark
+combines inside each map task before the shuffle, so many re-landed documents for one
+key cost one row per field and task. Because every field keeps its ordering, merging a
+new batch into a stored state follows the same rule as merging everything at once.
+A second, much smaller aggregation gathers each key's at most 76 fields into a map.
 """
 
 from __future__ import annotations
@@ -13,40 +18,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstat.operators.merge import merge_ordered
-from finstat.operators.statements import columns_to_values
 from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, SUMMARY_AMOUNTS, SUMMARY_RENAMES, INCOME, BALANCE_SHEET, CASH_FLOW
 
 KEY = ["stock_symbol", "duration", "period_end"]
-MERGED = ["quarter"] + MONEY_FIELDS + MULTIPLIERS
-_MULTIPLIER_TYPES = dict(zip(MULTIPLIERS, [INCOME, BALANCE_SHEET, CASH_FLOW]))
+_MULTIPLIER_OF_TYPE = {INCOME: MULTIPLIERS[0], BALANCE_SHEET: MULTIPLIERS[1], CASH_FLOW: MULTIPLIERS[2]}
+_NOT_MONEY = ["quarter"] + MULTIPLIERS
 
 
 def statement_candidates(periods: DataFrame) -> DataFrame:
-    """Per-period candidate rows (from widened documents with ``mult``) in merge state
-    form: key, merged columns and their orders."""
-    order = F.struct("doc_type", "seq", "pos")
-    cols = [F.col("quarter")] + [F.try_element_at("values", F.lit(f)).alias(f) for f in MONEY_FIELDS]
-    cols += [F.when(F.col("doc_type") == t, F.col("mult")).alias(m) for m, t in _MULTIPLIER_TYPES.items()]
-    wide = periods.select(*KEY, "doc_type", "seq", "pos", *cols)
-    orders = [F.when(F.col(c).isNotNull(), order).alias(f"o_{c}") for c in ["quarter"] + MONEY_FIELDS]
-    orders += [F.when(F.col(m).isNotNull(), F.struct(F.col("seq"), F.col("pos"))).alias(f"o_{m}") for m in MULTIPLIERS]
-    return wide.select(*KEY, *MERGED, *orders)
+    """Long candidate rows (key, field, amount, order) from widened documents that
+    carry ``mult``: every money field, the quarter, and the document's multiplier."""
+    multiplier = F.create_map(*[x for t, m in _MULTIPLIER_OF_TYPE.items() for x in (F.lit(t), F.lit(m))])
+    extra = F.map_from_arrays(
+        F.array(F.lit("quarter"), F.try_element_at(multiplier, F.col("doc_type"))),
+        F.array(F.col("quarter").cast("double"), F.col("mult")))
+    fields = F.map_concat(F.col("values"), F.map_filter(extra, lambda k, v: v.isNotNull()))
+    rows = periods.select(*KEY, F.struct("doc_type", "seq", "pos").alias("order"),
+                          F.explode(fields).alias("field", "amount"))
+    return rows.filter(F.col("amount").isNotNull())
 
 
 def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Merge candidate or stored rows into one state row per key."""
-    return merge_ordered(candidates, KEY, MERGED)
+    """Merge candidate or stored rows into one state row per (key, field)."""
+    return candidates.groupBy(*KEY, "field").agg(
+        F.max_by("amount", "order").alias("amount"), F.max("order").alias("order"))
+
+
+def _fields_by_key(state: DataFrame) -> DataFrame:
+    return state.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("field", "amount"))).alias("m"))
 
 
 def as_financials(state: DataFrame) -> DataFrame:
     """Public form of the merged state: key, quarter and the map of money fields."""
-    return state.select(*KEY, "quarter", columns_to_values(state).alias("values"))
+    rows = _fields_by_key(state)
+    return rows.select(*KEY, F.try_element_at("m", F.lit("quarter")).cast("int").alias("quarter"),
+                       F.map_filter("m", lambda k, v: ~k.isin(*_NOT_MONEY)).alias("values"))
 
 
 def wide_financials(state: DataFrame, eps: DataFrame | None = None) -> DataFrame:
     """Stored form: one double column per money field, the multipliers and EPS."""
-    out = state.select(*KEY, "quarter", *MONEY_FIELDS, *MULTIPLIERS)
+    rows = _fields_by_key(state)
+    out = rows.select(*KEY, F.try_element_at("m", F.lit("quarter")).cast("int").alias("quarter"),
+                      *[F.try_element_at("m", F.lit(f)).alias(f) for f in MONEY_FIELDS + MULTIPLIERS])
     if eps is not None:
         out = attach_eps(out, eps)
     return out
