@@ -27,15 +27,9 @@ def _kinds(pages: DataFrame, *kinds: str, non_empty: bool = True) -> DataFrame:
 
 
 def _clean_rows(table_rows: Column) -> Column:
-    """Rows of the statement table as (row_no, label, cells): texts stripped, empty ones
-    dropped, '.' removed from the label; rows with no cells dropped."""
-    cleaned = F.transform(table_rows, lambda r: F.struct(
-        r["row_no"].alias("row_no"),
-        F.filter(F.transform(r["texts"], lambda t: ustrip(t)), lambda t: t != "").alias("texts")))
-    kept = F.filter(cleaned, lambda r: F.size(r["texts"]) >= 2)
-    return F.transform(kept, lambda r: F.struct(
-        r["row_no"].alias("row_no"), strip_dots(F.get(r["texts"], 0)).alias("label"),
-        F.slice(r["texts"], 2, F.size(r["texts"])).alias("cells")))
+    """Rows of the statement table as (row_no, label, cells); the page pass already
+    stripped the text nodes, dropped empty ones and rows without cells."""
+    return table_rows
 
 
 def extract_table_rows(pages: DataFrame) -> DataFrame:

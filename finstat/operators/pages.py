@@ -22,13 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finstat.sources.tables import spread
+
 PAGE_PARTS = (
     "seq bigint, title string, "
     "anchors array<struct<href: string, text: string, in_secperf: boolean, in_sector_section: boolean, "
     "in_company_cell: boolean, in_nav: boolean>>, "
-    "table_rows array<struct<row_no: int, texts: array<string>>>, "
+    "table_rows array<struct<row_no: int, label: string, cells: array<string>>>, "
     "captions array<string>")
 
+# Unicode White_Space characters, U+00A0 included: stripped from both ends of every text node.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
+def table_row(row_no: int, texts: list[str]) -> dict | None:
+    """A statement-table row from its text nodes: stripped, empty ones dropped, the first
+    is the label without '.', the rest are cells; None for a row without cells."""
+    kept = [t.strip(WHITE_SPACE) for t in texts]
+    kept = [t for t in kept if t]
+    if len(kept) < 2:
+        return None
+    return {"row_no": row_no, "label": kept[0].replace(".", ""), "cells": kept[1:]}
+
 # Executors need this module's reader but not the package: ship it inside the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -143,7 +159,7 @@ class _PageReader(HTMLParser):
                          "in_secperf": a["in_secperf"], "in_sector_section": a["in_sector_section"],
                          "in_company_cell": a["in_company_cell"], "in_nav": a["in_nav"]}
                         for a in self.anchors],
-            "table_rows": self.rows,
+            "table_rows": [r for r in (table_row(x["row_no"], x["texts"]) for x in self.rows) if r is not None],
             "captions": self.captions,
         }
 
@@ -164,7 +180,7 @@ def read_page(body: str | None) -> dict:
 def _arrow_schema() -> pa.Schema:
     anchor = pa.struct([("href", pa.string()), ("text", pa.string()), ("in_secperf", pa.bool_()),
                         ("in_sector_section", pa.bool_()), ("in_company_cell", pa.bool_()), ("in_nav", pa.bool_())])
-    row = pa.struct([("row_no", pa.int32()), ("texts", pa.list_(pa.string()))])
+    row = pa.struct([("row_no", pa.int32()), ("label", pa.string()), ("cells", pa.list_(pa.string()))])
     return pa.schema([("seq", pa.int64()), ("title", pa.string()), ("anchors", pa.list_(anchor)),
                       ("table_rows", pa.list_(row)), ("captions", pa.list_(pa.string()))])
 
@@ -194,4 +210,4 @@ def page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = [c for c in (keep or []) if c not in ("seq", "body")]
     parts = T.StructType.fromDDL(PAGE_PARTS)
     schema = T.StructType([pages.schema[c] for c in keep] + parts.fields)
-    return pages.select(*keep, "seq", "body").mapInArrow(_reader(keep), schema)
+    return spread(pages.select(*keep, "seq", "body")).mapInArrow(_reader(keep), schema)

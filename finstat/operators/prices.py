@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.functions import parse_short_dmy, parse_decimal, is_decimal
+from finstat.sources.tables import spread
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
 _VOLUME = r"^\d+$"
 
 
 def _typed(price_rows: DataFrame) -> DataFrame:
-    trimmed = price_rows.select(
+    trimmed = spread(price_rows).select(
         "seq", "line_no", "stock_symbol",
         *[F.trim(F.col(c)).alias(c) for c in ["date"] + PRICE_FIELDS + ["volume"]])
     body = trimmed.filter(F.col("date").isNull() | (F.col("date") != "Date"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from finstat.functions import parse_amount, is_amount, parse_mdy, quarter_number
 from finstat.operators.rejects import as_rejects
+from finstat.sources.tables import spread
 from finstat.vocabulary import (KNOWN_LABELS, LABEL_FIELDS, LEADING_CELL_LABELS, PERIOD_LABELS,
                                 QUARTER, STATEMENT_TYPES, MONEY_FIELDS)
 
@@ -63,7 +64,7 @@ def checked_documents(raw: DataFrame) -> DataFrame:
               .when(ragged, "ragged")
               .when(bad_date, "bad_date")
               .when(bad_amount, "bad_amount"))
-    return raw.withColumn("t_data", data).withColumn("reason", reason)
+    return spread(raw).withColumn("t_data", data).withColumn("reason", reason)
 
 
 def validate_statements(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 from finstat import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame that has fewer partitions than the cluster has cores over all
+    of them, before CPU-heavy per-row work. Large inputs already arrive in many file
+    splits and are returned unchanged, so this costs nothing at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -60,8 +70,9 @@ def read_price_csv(pages: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.col("body"), "\ufeff", "")
     lines = F.filter(F.split(body, r"\r?\n"), lambda x: x != "")
-    exploded = (pages.filter((F.col("kind") == "prices") & F.col("body").isNotNull())
-                .select("seq", "stock_symbol", F.posexplode(lines).alias("line_no", "line")))
+    bodies = spread(pages.filter((F.col("kind") == "prices") & F.col("body").isNotNull())
+                    .select("seq", "stock_symbol", "body"))
+    exploded = bodies.select("seq", "stock_symbol", F.posexplode(lines).alias("line_no", "line"))
     fields = F.split(F.col("line"), ",", -1)
     return (exploded.filter(F.size(fields) == 6)
             .select("seq", F.col("line_no").cast("int").alias("line_no"), "stock_symbol",
