@@ -181,47 +181,63 @@ def normalize_statements(raw: DataFrame, job: str = "normalize_statements") -> t
     return items, rejects
 
 
-def classify_statements(raw: DataFrame) -> DataFrame:
-    """Statement type of each document: the stored type when present; otherwise, per
-    stock, the first six untyped documents by ``seq`` are quarterly then annual income,
-    balance sheet and cash flow ('classified'), later ones are 'leftover', and a stock
-    with fewer than six untyped documents is an 'incomplete_set'.
+def untyped_ranks(raw: DataFrame) -> DataFrame:
+    """(seq, rank, n_untyped) of the first six untyped documents of every stock.
 
-    Only the first six untyped documents of each stock are ranked. Spark applies the
-    ``rank <= 6`` limit inside each map task before the shuffle, so a stock with a huge
-    number of re-landed documents still moves at most six keys per task."""
-    docs = raw.select("seq", "stock_symbol", "duration", "doc_type")
-    untyped = docs.filter(F.col("doc_type").isNull()).select("seq", "stock_symbol")
+    Only the first six are ranked. Spark applies the ``rank <= 6`` limit inside each map
+    task before the shuffle, so a stock with a huge number of re-landed documents still
+    moves at most six keys per task; the counts are a partial aggregation as well."""
+    untyped = raw.filter(F.col("doc_type").isNull()).select("seq", "stock_symbol")
     first_six = (untyped.withColumn("rank", F.row_number().over(
         Window.partitionBy("stock_symbol").orderBy("seq"))).filter(F.col("rank") <= 6))
     counts = untyped.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("n_untyped"))
-    ranked = (first_six.alias("r").join(counts.alias("c"), F.col("r.stock_symbol").eqNullSafe(F.col("c.stock_symbol")))
-              .select("r.seq", "r.rank", "c.n_untyped"))
-    types = F.array(*[F.struct(F.lit(d).alias("duration"), F.lit(t).alias("doc_type")) for d, t in STATEMENT_TYPES])
-    slot = F.get(types, F.col("rank") - 1)
-    joined = docs.join(ranked, "seq", "left")
-    typed = F.col("doc_type").isNotNull()
-    complete = F.col("n_untyped") >= 6
-    status = (F.when(typed, "classified").when(F.col("rank").isNull(), "leftover")
-              .when(complete, "classified").otherwise("incomplete_set"))
-    return joined.select(
-        "seq", "stock_symbol",
-        F.when(typed, F.col("duration")).when(complete & F.col("rank").isNotNull(), slot["duration"]).alias("duration"),
-        F.when(typed, F.col("doc_type")).when(complete & F.col("rank").isNotNull(), slot["doc_type"]).alias("doc_type"),
-        status.alias("status"))
+    return (first_six.alias("r").join(counts.alias("c"), F.col("r.stock_symbol").eqNullSafe(F.col("c.stock_symbol")))
+            .select("r.seq", "r.rank", "c.n_untyped"))
+
+
+def _slots() -> Column:
+    """The six (duration, doc_type) slots in request order."""
+    return F.array(*[F.struct(F.lit(d).alias("duration"), F.lit(t).alias("doc_type")) for d, t in STATEMENT_TYPES])
+
+
+def _ranked_untyped(raw: DataFrame) -> DataFrame:
+    """Untyped documents with their rank among the stock's first six (NULL beyond) and
+    a status. Only these documents meet the (small) rank table in a join; documents
+    with a stored type never move."""
+    joined = raw.filter(F.col("doc_type").isNull()).join(untyped_ranks(raw), "seq", "left")
+    status = (F.when(F.col("rank").isNull(), "leftover").when(F.col("n_untyped") >= 6, "classified")
+              .otherwise("incomplete_set"))
+    slot = F.get(_slots(), F.col("rank") - 1)
+    return joined.withColumn("status", status).withColumn("slot", slot)
+
+
+def classify_statements(raw: DataFrame) -> DataFrame:
+    """Statement type of each document: the stored type when present; otherwise, per
+    stock, the first six untyped documents by ``seq`` are quarterly then annual income,
+    balance sheet and cash flow ('classified'), later ones are 'leftover', and a stock
+    with fewer than six untyped documents is an 'incomplete_set'. NULL symbols form
+    their own group."""
+    typed = raw.filter(F.col("doc_type").isNotNull()).select(
+        "seq", "stock_symbol", "duration", "doc_type", F.lit("classified").alias("status"))
+    ranked = _ranked_untyped(raw.select("seq", "stock_symbol", "duration", "doc_type"))
+    classified = F.col("status") == "classified"
+    untyped = ranked.select("seq", "stock_symbol",
+                            F.when(classified, F.col("slot.duration")).alias("duration"),
+                            F.when(classified, F.col("slot.doc_type")).alias("doc_type"), "status")
+    return typed.unionByName(untyped)
 
 
 def classified_documents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents with their classified duration and type ('classified' only), and the
-    others as rejects with their status as reason."""
-    classes = classify_statements(raw).select("seq", F.col("duration").alias("c_duration"),
-                                              F.col("doc_type").alias("c_doc_type"), "status")
-    joined = raw.join(classes, "seq")
-    kept = (joined.filter(F.col("status") == "classified")
-            .withColumn("duration", F.col("c_duration")).withColumn("doc_type", F.col("c_doc_type"))
-            .drop("c_duration", "c_doc_type", "status"))
-    rejected = joined.filter(F.col("status") != "classified")
-    return kept, rejected.select("seq", "stock_symbol", F.col("status").alias("reason"))
+    others as (seq, stock_symbol, reason) with their status as reason."""
+    typed = raw.filter(F.col("doc_type").isNotNull())
+    ranked = _ranked_untyped(raw)
+    kept = (ranked.filter(F.col("status") == "classified")
+            .withColumn("duration", F.col("slot.duration")).withColumn("doc_type", F.col("slot.doc_type"))
+            .select(*raw.columns))
+    rejected = ranked.filter(F.col("status") != "classified").select(
+        "seq", "stock_symbol", F.col("status").alias("reason"))
+    return typed.unionByName(kept), rejected
 
 
 def filter_statements(raw: DataFrame, pattern: str = ":Z") -> DataFrame:
