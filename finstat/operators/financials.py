@@ -32,20 +32,25 @@ def statement_candidates(periods: DataFrame) -> DataFrame:
     extra = F.map_from_arrays(
         F.array(F.lit("quarter"), F.try_element_at(multiplier, F.col("doc_type"))),
         F.array(F.col("quarter").cast("double"), F.col("mult")))
-    fields = F.map_concat(F.col("values"), F.map_filter(extra, lambda k, v: v.isNotNull()))
+    fields = F.map_concat(F.col("values"), F.map_filter(extra, lambda k, v: v.isNotNull() | (k == "quarter")))
     rows = periods.select(*KEY, F.struct("doc_type", "seq", "pos").alias("order"),
                           F.explode(fields).alias("field", "amount"))
-    return rows.filter(F.col("amount").isNotNull())
+    # Every candidate keeps its quarter row, even without a quarter, so that a period
+    # with no fields at all still gives its key; NULL amounts never win a field.
+    return rows.filter(F.col("amount").isNotNull() | (F.col("field") == "quarter"))
 
 
 def merge_candidates(candidates: DataFrame) -> DataFrame:
     """Merge candidate or stored rows into one state row per (key, field)."""
+    ranked = F.when(F.col("amount").isNotNull(), F.col("order"))
     return candidates.groupBy(*KEY, "field").agg(
-        F.max_by("amount", "order").alias("amount"), F.max("order").alias("order"))
+        F.max_by("amount", ranked).alias("amount"), F.max(ranked).alias("order"))
 
 
 def _fields_by_key(state: DataFrame) -> DataFrame:
-    return state.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("field", "amount"))).alias("m"))
+    present = state.filter(F.col("amount").isNotNull() | (F.col("field") == "quarter"))
+    entries = F.filter(F.collect_list(F.struct("field", "amount")), lambda e: e["amount"].isNotNull())
+    return present.groupBy(*KEY).agg(F.map_from_entries(entries).alias("m"))
 
 
 def as_financials(state: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def attach_eps(spark: SparkSession, folder: str) -> DataFrame:
     raw, registry = _inputs(spark, folder)
     state, _ = build_state(raw, registry, classify=False)
     eps = latest_eps(read_input(spark, folder, "crawl_items"))
-    return fin.attach_eps(state.select(*KEY), eps)
+    return fin.attach_eps(state.select(*KEY).distinct(), eps)
 
 
 def resolve_companies_job(spark: SparkSession, folder: str) -> DataFrame:
