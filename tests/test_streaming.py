@@ -52,3 +52,27 @@ def test_statement_stream_equals_batch(spark, data_dir, scratch):
     batch = fp.merge_statements(spark, folder)
     norm = lambda df: sorted(df.withColumn("values", F.to_json(F.array_sort(F.map_entries("values")))).collect())
     assert norm(streamed) == norm(batch)
+
+
+def test_item_stream_equals_batch_upserts(spark, data_dir, scratch):
+    from finstat.operators import merge as mg
+    folder = str(data_dir / "odd")
+    split_table(spark, folder, "crawl_items", scratch, 4)
+    for name in ["sector_registry", "sector_links", "company_registry"]:
+        split_table(spark, folder, name, scratch, 1)
+    store = Store(spark, scratch + "/store")
+    ingest.stream_ingest(spark, scratch, store=store, max_files_per_trigger=1)
+    items = read_input(spark, folder, "crawl_items")
+    sectors = read_input(spark, folder, "sector_registry")
+    registry = read_input(spark, folder, "company_registry")
+    links = read_input(spark, folder, "sector_links")
+    expected = {
+        "sectors": mg.upsert_sectors(mg.stored_sectors(sectors), items).select("catid", "name"),
+        "sector_edges": mg.merge_sector_edges(mg.stored_edges(sectors, links), items),
+        "companies": mg.upsert_companies(mg.stored_companies(registry, sectors), items)
+        .select("stock_symbol", "name", "sector_catid"),
+        "summary_financials": mg.drop_orders(mg.upsert_summary_financials(None, items)),
+    }
+    for name, batch in expected.items():
+        streamed = store.read(name).select(*batch.columns)
+        assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr), name
