@@ -15,7 +15,7 @@ A second, much smaller aggregation gathers each key's at most 76 fields into a m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, SUMMARY_AMOUNTS, SUMMARY_RENAMES, INCOME, BALANCE_SHEET, CASH_FLOW
@@ -84,6 +84,34 @@ def summarize_financials(financials: DataFrame) -> DataFrame:
     return financials.select(*KEY, *[amount(n) for n in SUMMARY_AMOUNTS], *MULTIPLIERS, "eps")
 
 
+# Measures that make a company look better when higher, and when lower.
+HIGHER_IS_BETTER = ["gross_margin", "net_margin", "cash_to_debt_ratio", "net_cash", "cash_king_margin"]
+LOWER_IS_BETTER = ["foolish_flow_ratio"]
+
+
+def rank_companies(measured: DataFrame) -> DataFrame:
+    """Rank companies within each (duration, period_end) cohort by their measures.
+
+    Each measure gives a percentile in the cohort, 0 for the worst and 1 for the best
+    value (companies without the measure get none); ``score`` is the mean of a
+    company's percentiles and ``rank`` orders the cohort by score, 1 best, ties sharing
+    a rank. A cohort holds at most one row per company."""
+    cohort = ["duration", "period_end"]
+    measures_ = HIGHER_IS_BETTER + LOWER_IS_BETTER
+    cols = []
+    for m in measures_:
+        order = F.col(m).asc() if m in HIGHER_IS_BETTER else F.col(m).desc()
+        w = Window.partitionBy(*cohort, F.col(m).isNull()).orderBy(order)
+        cols.append(F.when(F.col(m).isNotNull(), F.percent_rank().over(w)).alias(f"{m}_pct"))
+    pct = measured.select(*KEY, *measures_, *cols)
+    names = [f"{m}_pct" for m in measures_]
+    present = F.filter(F.array(*[F.col(n) for n in names]), lambda x: x.isNotNull())
+    total = F.aggregate(present, F.lit(0.0), lambda a, x: a + x)
+    scored = pct.withColumn("score", F.when(F.size(present) > 0, total / F.size(present)))
+    w = Window.partitionBy(*cohort).orderBy(F.col("score").desc_nulls_last())
+    return scored.withColumn("rank", F.rank().over(w).cast("int")).select(*KEY, "rank", "score", *names, *measures_)
+
+
 def _div(a, b):
     return F.try_divide(a, F.nullif(b, F.lit(0.0)))
 

@@ -51,6 +51,13 @@ def items_of(items: DataFrame, kind: str) -> DataFrame:
                        F.from_json("payload", PAYLOADS[kind]).alias("p")).select("seq", "keys", "p.*")
 
 
+def raw_statement_items(items: DataFrame) -> DataFrame:
+    """Raw statement items in the layout of the landed document store (no stored type)."""
+    rows = items_of(items, "raw_statement")
+    return rows.select("seq", "stock_symbol", "duration", F.lit(None).cast("int").alias("doc_type"),
+                       "period_ending_key", "mult", "data")
+
+
 def eps_summaries(items: DataFrame) -> DataFrame:
     """EPS summary items with a full key and a numeric EPS (seq, key, eps)."""
     eps = items_of(items, "eps_summary").withColumn("period_end", parse_iso_prefix(F.col("period_ending")))

@@ -16,7 +16,7 @@ from finstat.operators import financials as fin
 from finstat.operators import statements as st
 from finstat.operators.items import latest_eps
 from finstat.operators.rejects import as_rejects
-from finstat.operators.relations import resolve_companies
+from finstat.operators.relations import resolve_companies, resolution_rejects
 from finstat.sources import read_documents, read_input, read_table, default_store, Store
 from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS
 
@@ -107,7 +107,6 @@ def resolve_companies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Statement symbols matched to exactly one stored company, or the reason why not."""
     raw, registry = _inputs(spark, folder)
     resolved = resolve_companies(raw, registry)
-    from finstat.operators.relations import resolution_rejects
     default_store(spark, "resolve_companies").publish("rejects", resolution_rejects(resolved, "resolve_companies"))
     return resolved
 
@@ -191,11 +190,6 @@ def cash_king_margin(spark, folder):
     return _measure(spark, folder, "cash_king_margin")
 
 
-# Measures that make a company look better when higher, and when lower.
-HIGHER_IS_BETTER = ["gross_margin", "net_margin", "cash_to_debt_ratio", "net_cash", "cash_king_margin"]
-LOWER_IS_BETTER = ["foolish_flow_ratio"]
-
-
 def rank_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Rank companies within each reporting period by their derived measures.
 
@@ -204,18 +198,4 @@ def rank_companies(spark: SparkSession, folder: str) -> DataFrame:
     none), ``score`` is the mean of a company's percentiles, and ``rank`` orders the
     cohort by score (1 best). A cohort holds at most one row per listed company, so its
     size is bounded by the number of companies, not by the volume of landed data."""
-    measured = summary_measures(spark, folder)
-    cohort = ["duration", "period_end"]
-    cols = []
-    for m in HIGHER_IS_BETTER + LOWER_IS_BETTER:
-        order = F.col(m).asc() if m in HIGHER_IS_BETTER else F.col(m).desc()
-        w = Window.partitionBy(*cohort, F.col(m).isNull()).orderBy(order)
-        cols.append(F.when(F.col(m).isNotNull(), F.percent_rank().over(w)).alias(f"{m}_pct"))
-    pct = measured.select(*KEY, *(HIGHER_IS_BETTER + LOWER_IS_BETTER), *cols)
-    names = [f"{m}_pct" for m in HIGHER_IS_BETTER + LOWER_IS_BETTER]
-    present = F.filter(F.array(*[F.col(n) for n in names]), lambda x: x.isNotNull())
-    scored = pct.withColumn("score", F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda a, x: a + x)
-                                            / F.size(present)))
-    w = Window.partitionBy(*cohort).orderBy(F.col("score").desc_nulls_last(), "stock_symbol")
-    return scored.withColumn("rank", F.rank().over(w).cast("int")).select(
-        *KEY, "rank", "score", *names, *(HIGHER_IS_BETTER + LOWER_IS_BETTER))
+    return fin.rank_companies(summary_measures(spark, folder))

@@ -78,18 +78,11 @@ def upsert_summary_financials(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
-def raw_statement_items(items: DataFrame) -> DataFrame:
-    """Raw statement items in the layout of the landed document store."""
-    rows = it.items_of(items, "raw_statement")
-    return rows.select("seq", "stock_symbol", "duration", F.lit(None).cast("int").alias("doc_type"),
-                       "period_ending_key", "mult", "data")
-
-
 def append_records(spark: SparkSession, folder: str) -> DataFrame:
     """The landed document store after appending raw statement items to it in place:
     existing documents stay as they are, replayed items are appended again."""
     store = default_store(spark, "append_records")
     store.append("raw_statements", read_documents(spark, folder))
-    store.append("raw_statements", raw_statement_items(_items(spark, folder)))
+    store.append("raw_statements", it.raw_statement_items(_items(spark, folder)))
     schema = RAW_STATEMENTS
     return store.read("raw_statements").select(*[c.name for c in schema.fields if c.name != "landed_at"])

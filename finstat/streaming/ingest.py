@@ -158,8 +158,7 @@ def stream_ingest(spark: SparkSession, folder: str, store: Store | None = None,
             F.max_by(F.struct("eps", "seq"), "seq").alias("w")).select(
             "stock_symbol", "duration", "period_end", F.col("w.eps").alias("eps"), F.col("w.seq").alias("seq"))
         store.publish("eps", eps, version=version)
-        from finstat.plans.items import raw_statement_items
-        raw = raw_statement_items(batch)
+        raw = it.raw_statement_items(batch)
         raw.write.mode("overwrite").parquet(store.path(f"raw_statements/rows/batch={version}"))
         good, bad_prices = historic_prices(batch)
         store.publish("prices", pr.upsert_prices(previous("prices", version), good), version=version)
