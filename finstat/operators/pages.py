@@ -185,18 +185,23 @@ def _arrow_schema() -> pa.Schema:
                       ("table_rows", pa.list_(row)), ("captions", pa.list_(pa.string()))])
 
 
+# Pages read per output batch: bounds the Python memory held for large HTML bodies.
+PAGES_PER_BATCH = 256
+
+
 def _reader(keep: list[str]):
     parts_schema = _arrow_schema()
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parsed = [read_page(body) for body in batch.column("body").to_pylist()]
-            for row, seq in zip(parsed, batch.column("seq").to_pylist()):
-                row["seq"] = seq
-            parts = pa.RecordBatch.from_pylist(parsed, schema=parts_schema)
-            columns = [batch.column(c) for c in keep] + list(parts.columns)
-            names = keep + parts_schema.names
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAGES_PER_BATCH):
+                batch = whole.slice(start, PAGES_PER_BATCH)
+                parsed = [read_page(body) for body in batch.column("body").to_pylist()]
+                for row, seq in zip(parsed, batch.column("seq").to_pylist()):
+                    row["seq"] = seq
+                parts = pa.RecordBatch.from_pylist(parsed, schema=parts_schema)
+                columns = [batch.column(c) for c in keep] + list(parts.columns)
+                yield pa.RecordBatch.from_arrays(columns, names=keep + parts_schema.names)
 
     return read_batches
 

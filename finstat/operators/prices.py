@@ -33,20 +33,33 @@ def _typed(price_rows: DataFrame) -> DataFrame:
     return body.withColumn("ok", ok)
 
 
-def clean_prices(price_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed price lines (header lines dropped) and malformed lines as ``bad_price``."""
+def typed_lines(price_rows: DataFrame) -> DataFrame:
+    """Every non-header line with its typed values and an ``ok`` flag."""
     typed = _typed(price_rows)
-    good = typed.filter("ok").select(
-        "seq", "line_no", "stock_symbol", parse_short_dmy(F.col("date")).alias("date"),
-        *[parse_decimal(F.col(c)).alias(c) for c in PRICE_FIELDS],
-        F.col("volume").try_cast("bigint").alias("volume"))
+    return typed.select(
+        "seq", "line_no", "stock_symbol", "ok", F.col("date").alias("date_text"),
+        *[F.col(c).alias(f"{c}_text") for c in PRICE_FIELDS + ["volume"]],
+        F.when(F.col("ok"), parse_short_dmy(F.col("date"))).alias("date"),
+        *[F.when(F.col("ok"), parse_decimal(F.col(c))).alias(c) for c in PRICE_FIELDS],
+        F.when(F.col("ok"), F.col("volume").try_cast("bigint")).alias("volume"))
+
+
+def split_lines(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good lines and ``bad_price`` rejects of ``typed_lines`` output."""
+    good = typed.filter("ok").select("seq", "line_no", "stock_symbol", "date", *PRICE_FIELDS, "volume")
     bad = typed.filter(~F.col("ok"))
-    detail = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in ["date"] + PRICE_FIELDS + ["volume"]])
+    texts = ["date_text"] + [f"{c}_text" for c in PRICE_FIELDS + ["volume"]]
+    detail = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in texts])
     rejects = bad.select(F.lit("clean_prices").alias("job"), "stock_symbol", "seq", "line_no",
                          F.lit("bad_price").alias("reason"), detail.alias("detail"))
     return good, rejects
 
 
+def clean_prices(price_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed price lines (header lines dropped) and malformed lines as ``bad_price``."""
+    return split_lines(typed_lines(price_rows))
+
+
 def latest_prices(lines: DataFrame) -> DataFrame:
     """One row per (stock_symbol, date) with all values from the newest line."""
     values = F.struct(*PRICE_FIELDS, "volume")

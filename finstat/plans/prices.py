@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,16 @@ def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_prices(spark, store, price_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    good, rejects = ops.clean_prices(price_rows)
-    store.publish("rejects", rejects)
-    prices = ops.latest_prices(good)
-    store.publish("prices", prices)
-    store.publish("company_stubs", ops.missing_symbols(good, registry))
+    """Type the lines once (kept for the three writes; lost blocks are recomputed), then
+    write the rejects, the keyed price table and the stub companies."""
+    typed = ops.typed_lines(price_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, rejects = ops.split_lines(typed)
+        store.publish("rejects", rejects)
+        store.publish("prices", ops.latest_prices(good))
+        store.publish("company_stubs", ops.missing_symbols(good, registry))
+    finally:
+        typed.unpersist()
     return store.read("prices")
 
 
