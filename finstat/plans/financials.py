@@ -9,6 +9,7 @@ so the merge runs once and later steps start from files instead of a long lineag
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +24,22 @@ from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, MEASURES, SUMMARY_AMOU
 KEY = fin.KEY
 
 
-def build_state(raw: DataFrame, registry: DataFrame, classify: bool = True) -> tuple[DataFrame, DataFrame]:
+def build_state(raw: DataFrame, registry: DataFrame, classify: bool = True,
+                keep: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Merged financials state of matched companies, and one reject per unused document.
 
     With ``classify`` the statement type comes from classification (stored type, else
-    request order); otherwise only documents with a stored type take part."""
+    request order); otherwise only documents with a stored type take part. When the
+    caller passes a ``keep`` list, the checked documents are persisted (both results
+    start from them) and appended to it, for the caller to unpersist."""
     if classify:
         kept, class_rejects = st.classified_documents(raw)
     else:
         kept, class_rejects = raw.filter(F.col("doc_type").isNotNull()), None
     checked = st.checked_documents(kept)
+    if keep is not None:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        keep.append(checked)
     accepted = checked.filter(F.col("reason").isNull())
     periods = st.document_periods(accepted, ["seq", "stock_symbol", "duration", "doc_type"])
     resolved = resolve_companies(kept, registry)
@@ -66,10 +73,15 @@ def _public(wide: DataFrame, with_eps: bool) -> DataFrame:
 def financials_table(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Build, write and read back the wide financials table (with EPS) and its rejects."""
     raw, registry = _inputs(spark, folder)
-    state, reasons = build_state(raw, registry)
-    store.publish("rejects", as_rejects(reasons, "financials_transfer", "reason"))
-    eps = latest_eps(read_input(spark, folder, "crawl_items"))
-    return _write_financials(store, state, eps)
+    kept: list = []
+    try:
+        state, reasons = build_state(raw, registry, keep=kept)
+        store.publish("rejects", as_rejects(reasons, "financials_transfer", "reason"))
+        eps = latest_eps(read_input(spark, folder, "crawl_items"))
+        return _write_financials(store, state, eps)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def financials_transfer(spark: SparkSession, folder: str) -> DataFrame:
