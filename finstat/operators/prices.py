@@ -106,6 +106,20 @@ def price_change_log(lines: DataFrame) -> DataFrame:
         F.col("c.old_value").alias("old_value"), F.col("c.new_value").alias("new_value"))
 
 
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """Close-to-close return of each company's trading day against its previous one.
+
+    The window runs over one company's keyed price table, at most one row per calendar
+    day, so its size is bounded by the company's trading history, however many times
+    the prices were fetched. A day whose previous close is 0 has no return."""
+    w = Window.partitionBy("stock_symbol").orderBy("date")
+    prev_close = F.lag("close").over(w)
+    prev_date = F.lag("date").over(w)
+    return prices.select(
+        "stock_symbol", "date", "close", prev_date.alias("previous_date"), prev_close.alias("previous_close"),
+        F.try_divide(F.col("close") - prev_close, F.nullif(prev_close, F.lit(0.0))).alias("daily_return"))
+
+
 def missing_symbols(symbols: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct non-NULL symbols that no registry row carries: the stub companies to add."""
     wanted = symbols.select("stock_symbol").filter(F.col("stock_symbol").isNotNull()).distinct()

@@ -74,6 +74,13 @@ def ensure_keys(spark: SparkSession, folder: str) -> DataFrame:
     return stubs
 
 
+def price_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily close-to-close returns per company from the keyed price table; the first
+    day of a company has no previous close and no return."""
+    good, _ = ops.clean_prices(_price_rows(spark, folder))
+    return ops.daily_returns(ops.latest_prices(good))
+
+
 def company_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored company joined to its daily prices (a symbol under two ids twice)."""
     good, _ = ops.clean_prices(_price_rows(spark, folder))
