@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finstat.functions import (ustrip, strip_dots, title_name, url_param, catid_from_url, url_origin,
+from finstat.functions import (ustrip, title_name, url_param, catid_from_url, url_origin,
                                caption_multiplier, is_decimal, parse_paren_mdy)
 from finstat.functions.amounts import CAPTION
 from finstat.operators.pages import page_parts
@@ -26,16 +26,10 @@ def _kinds(pages: DataFrame, *kinds: str, non_empty: bool = True) -> DataFrame:
     return pages.filter(cond)
 
 
-def _clean_rows(table_rows: Column) -> Column:
-    """Rows of the statement table as (row_no, label, cells); the page pass already
-    stripped the text nodes, dropped empty ones and rows without cells."""
-    return table_rows
-
-
 def extract_table_rows(pages: DataFrame) -> DataFrame:
     """Label and non-empty cells of each row of statement and EPS pages' tables."""
     parts = page_parts(_kinds(pages, "statement", "eps", non_empty=False))
-    return parts.select("seq", F.explode(_clean_rows(F.col("table_rows"))).alias("r")) \
+    return parts.select("seq", F.explode(F.col("table_rows")).alias("r")) \
         .select("seq", F.col("r.row_no").alias("row_no"), F.col("r.label").alias("label"),
                 F.col("r.cells").alias("cells"))
 
@@ -69,13 +63,13 @@ def extract_raw_statements(pages: DataFrame) -> DataFrame:
     docs = parts.select("seq", "stock_symbol", "duration", "doc_type",
                         period_ending_key(F.col("duration")).alias("period_ending_key"),
                         _multiplier(F.col("captions")).alias("mult"),
-                        _last_label_wins(_clean_rows(F.col("table_rows"))).alias("data"))
+                        _last_label_wins(F.col("table_rows")).alias("data"))
     return docs.filter(F.col("mult").isNotNull() & (F.size("data") > 0))
 
 
 def _eps_cells(parts: DataFrame) -> DataFrame:
     """Cells of 'EPS' rows that split on U+00A0 into exactly two parts."""
-    rows = parts.select("seq", "stock_symbol", F.explode(_clean_rows(F.col("table_rows"))).alias("r")) \
+    rows = parts.select("seq", "stock_symbol", F.explode(F.col("table_rows")).alias("r")) \
         .filter(F.col("r.label") == "EPS")
     cells = rows.select("seq", "stock_symbol", F.posexplode("r.cells").alias("pos", "cell"))
     split = F.split(F.col("cell"), NBSP, -1)
@@ -111,47 +105,74 @@ def _anchors(parts: DataFrame, *context: str) -> DataFrame:
         F.col("a.in_company_cell").alias("in_company_cell"), F.col("a.in_nav").alias("in_nav"))
 
 
-def extract_root_sectors(pages: DataFrame) -> DataFrame:
-    """Top-level sectors linked from the market root page (no parent)."""
-    anchors = _anchors(page_parts(_kinds(pages, "sector_root")), "seq")
+def sector_page_parts(pages: DataFrame, kinds: tuple[str, ...] = ("sector_root", "sector", "sector_next")) -> DataFrame:
+    """One page pass over non-empty sector pages, keeping url and kind."""
+    return page_parts(_kinds(pages, *kinds), keep=["url", "kind"])
+
+
+def root_sectors(parts: DataFrame) -> DataFrame:
+    """Distinct catids of anchors under div#secperf of root pages; parent NULL."""
+    roots = parts.filter(F.col("kind") == "sector_root")
+    anchors = _anchors(roots, "seq")
     catids = anchors.filter("in_secperf").select(catid_from_url(F.col("href")).alias("catid"))
     return catids.filter(F.col("catid").isNotNull()).distinct() \
         .select("catid", F.lit(None).cast("string").alias("parent_catid"))
 
 
-def extract_child_sectors(pages: DataFrame) -> DataFrame:
-    """Parent-to-child sector links of sector pages; the parent is the page's sector."""
-    anchors = _anchors(page_parts(_kinds(pages, "sector"), keep=["url"]), "seq", "url")
+def child_sectors(parts: DataFrame) -> DataFrame:
+    """Distinct (parent_catid, catid) of sector-section anchors of sector pages."""
+    anchors = _anchors(parts.filter(F.col("kind") == "sector"), "seq", "url")
     links = anchors.filter("in_sector_section").select(
         catid_from_url(F.col("url")).alias("parent_catid"), catid_from_url(F.col("href")).alias("catid"))
     return links.filter(F.col("parent_catid").isNotNull() & F.col("catid").isNotNull()).distinct()
 
 
-def extract_sector_names(pages: DataFrame) -> DataFrame:
-    """Each sector's full name from its page title; the newest page wins."""
-    parts = page_parts(_kinds(pages, "sector", non_empty=False), keep=["url"])
-    named = parts.filter(F.col("title").isNotNull()).select(
+def sector_names(parts: DataFrame) -> DataFrame:
+    """Each sector page's catid and title name; the newest page wins."""
+    named = parts.filter((F.col("kind") == "sector") & F.col("title").isNotNull()).select(
         "seq", catid_from_url(F.col("url")).alias("catid"), title_name(F.col("title")).alias("name"))
     return named.filter(F.col("catid").isNotNull()).groupBy("catid") \
         .agg(F.max_by("name", "seq").alias("name"))
 
 
-def extract_companies(pages: DataFrame, kinds: tuple[str, ...] = ("sector", "sector_next")) -> DataFrame:
-    """Company entries (symbol, name, sector) of sector and continuation pages."""
-    parts = page_parts(_kinds(pages, *kinds), keep=["url"])
+def company_entries(parts: DataFrame) -> DataFrame:
+    """(seq, pos, stock_symbol, name, sector_catid) of company-cell anchors."""
     company_anchors = F.filter("anchors", lambda a: a["in_company_cell"])
-    anchors = parts.select("seq", "url", F.posexplode(company_anchors).alias("company_pos", "a")).select(
-        "seq", "url", F.col("company_pos").cast("int").alias("company_pos"),
-        F.col("a.href").alias("href"), F.col("a.text").alias("text"))
-    numbered = anchors.withColumn("pos", F.col("company_pos"))
-    entries = numbered.select("seq", "pos", url_param(F.col("href"), "q").alias("stock_symbol"),
-                              ustrip(F.col("text")).alias("name"), catid_from_url(F.col("url")).alias("sector_catid"))
+    anchors = parts.select("seq", "url", F.posexplode(company_anchors).alias("pos", "a"))
+    entries = anchors.select("seq", F.col("pos").cast("int").alias("pos"),
+                             url_param(F.col("a.href"), "q").alias("stock_symbol"),
+                             ustrip(F.col("a.text")).alias("name"), catid_from_url(F.col("url")).alias("sector_catid"))
     return entries.filter(F.col("stock_symbol").isNotNull())
 
 
+def extract_root_sectors(pages: DataFrame) -> DataFrame:
+    """Top-level sectors linked from the market root page (no parent)."""
+    return root_sectors(sector_page_parts(pages, ("sector_root",)))
+
+
+def extract_child_sectors(pages: DataFrame) -> DataFrame:
+    """Parent-to-child sector links of sector pages; the parent is the page's sector."""
+    return child_sectors(sector_page_parts(pages, ("sector",)))
+
+
+def extract_sector_names(pages: DataFrame) -> DataFrame:
+    """Each sector's full name from its page title; the newest page wins."""
+    parts = page_parts(_kinds(pages, "sector", non_empty=False), keep=["url", "kind"])
+    return sector_names(parts)
+
+
+def extract_companies(pages: DataFrame, kinds: tuple[str, ...] = ("sector", "sector_next")) -> DataFrame:
+    """Company entries (symbol, name, sector) of sector and continuation pages."""
+    return company_entries(sector_page_parts(pages, kinds))
+
+
 def extract_follow_links(pages: DataFrame) -> DataFrame:
     """Requests that sector pages lead to: sector links and the first 'next' link."""
-    parts = page_parts(_kinds(pages, "sector_root", "sector", "sector_next"), keep=["url", "kind"])
+    return follow_links(sector_page_parts(pages))
+
+
+def follow_links(parts: DataFrame) -> DataFrame:
+    """Sector links (origin of the page plus href) and each page's first next link."""
     anchors = _anchors(parts, "seq", "url", "kind")
     is_sector_link = (((F.col("kind") == "sector_root") & F.col("in_secperf"))
                       | ((F.col("kind") == "sector") & F.col("in_sector_section")))

@@ -19,7 +19,7 @@ from finstat.operators.items import latest_eps
 from finstat.operators.rejects import as_rejects
 from finstat.operators.relations import resolve_companies, resolution_rejects
 from finstat.sources import read_documents, read_input, read_table, default_store, Store
-from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS
+from finstat.vocabulary import MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS
 
 KEY = fin.KEY
 

@@ -24,19 +24,21 @@ def sector_crawl_load(spark: SparkSession, folder: str) -> DataFrame:
     NULL parent."""
     pages = read_pages(spark, folder)
     store = default_store(spark, "sector_crawl_load")
-    entries = ex.extract_companies(pages, kinds=("sector_root", "sector", "sector_next"))
+    store.publish("sector_page_parts", ex.sector_page_parts(pages))
+    parts = store.read("sector_page_parts")
+    entries = ex.company_entries(parts)
     order = F.struct("seq", "pos")
     named = F.when(F.col("name").isNotNull() & (F.col("name") != ""), order)
     companies = entries.groupBy("stock_symbol").agg(
         F.max_by("name", named).alias("name"), F.max_by("sector_catid", order).alias("sector_catid"))
     store.publish("companies", companies)
-    edges = (ex.extract_child_sectors(pages).select("parent_catid", F.col("catid").alias("child_catid"))
-             .unionByName(ex.extract_root_sectors(pages).select("parent_catid", F.col("catid").alias("child_catid")))
+    edges = (ex.child_sectors(parts).select("parent_catid", F.col("catid").alias("child_catid"))
+             .unionByName(ex.root_sectors(parts).select("parent_catid", F.col("catid").alias("child_catid")))
              .distinct())
     store.publish("sector_edges", edges)
     companies = store.read("companies")
     edges = store.read("sector_edges")
-    names = ex.extract_sector_names(pages)
+    names = ex.sector_names(parts)
     referenced = (edges.select(F.col("child_catid").alias("catid"))
                   .unionByName(edges.select(F.col("parent_catid").alias("catid")))
                   .unionByName(companies.select(F.col("sector_catid").alias("catid")))

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finstat.operators import prices as ops
-from finstat.operators.rejects import as_rejects
 from finstat.sources import read_input, read_pages, read_price_csv, default_store, read_table
 
 

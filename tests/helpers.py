@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from finstat import schemas
 
 PAGE_COLUMNS = ["seq", "url", "kind", "stock_symbol", "duration", "doc_type", "page", "body"]

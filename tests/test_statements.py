@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from finstat.operators import statements as st
 from tests.helpers import documents, sorted_rows
 
