@@ -112,6 +112,25 @@ def rank_companies(measured: DataFrame) -> DataFrame:
     return scored.withColumn("rank", F.rank().over(w).cast("int")).select(*KEY, "rank", "score", *names, *measures_)
 
 
+def sector_margins(measured: DataFrame, registry: DataFrame, under_sector: DataFrame) -> DataFrame:
+    """Margins of the companies under each sector (directly or through sub-sectors) per
+    reporting period: how many companies report each margin, their mean and median.
+
+    A company counts once per sector even when several paths lead to it. Symbols stored
+    under two companies are left out, as in the financials build."""
+    companies = (registry.filter(F.col("stock_symbol").isNotNull()).groupBy("stock_symbol")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("company_id").alias("company_id"))
+                 .filter(F.col("n") == 1).select("stock_symbol", "company_id"))
+    per_company = measured.select("stock_symbol", "duration", "period_end", "gross_margin", "net_margin") \
+        .join(companies, "stock_symbol")
+    rows = per_company.join(under_sector.select("sector_id", "company_id"), "company_id")
+    return rows.groupBy("sector_id", "duration", "period_end").agg(
+        F.count("gross_margin").alias("companies_with_gross_margin"),
+        F.avg("gross_margin").alias("mean_gross_margin"), F.median("gross_margin").alias("median_gross_margin"),
+        F.count("net_margin").alias("companies_with_net_margin"),
+        F.avg("net_margin").alias("mean_net_margin"), F.median("net_margin").alias("median_net_margin"))
+
+
 def _div(a, b):
     return F.try_divide(a, F.nullif(b, F.lit(0.0)))
 

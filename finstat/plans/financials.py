@@ -17,7 +17,8 @@ from finstat.operators import financials as fin
 from finstat.operators import statements as st
 from finstat.operators.items import latest_eps
 from finstat.operators.rejects import as_rejects
-from finstat.operators.relations import resolve_companies, resolution_rejects
+from finstat.operators.relations import (companies_under_sector, resolution_rejects, resolve_companies,
+                                         sector_closure)
 from finstat.sources import read_documents, read_input, read_table, default_store, Store
 from finstat.vocabulary import MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS
 
@@ -197,6 +198,13 @@ def cash_king_margin(spark, folder):
     return _measure(spark, folder, "cash_king_margin")
 
 
+def sector_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median gross and net margin of the companies under each sector."""
+    registry = read_table(spark, folder)
+    under = companies_under_sector(registry, sector_closure(read_input(spark, folder, "sector_links")))
+    return fin.sector_margins(summary_measures(spark, folder), registry, under)
+
+
 def rank_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Rank companies within each reporting period by their derived measures.
 
