@@ -49,15 +49,15 @@ def read_table(spark: SparkSession, source: str, table: str = "company_registry"
     columns = ["company_id", "stock_symbol", "name", "sector_id", "industry_id"]
     if source.startswith("jdbc:"):
         props = dict(jdbc_properties or {})
-        bounds = (spark.read.jdbc(source, f"(SELECT MIN(company_id) AS lo, MAX(company_id) AS hi FROM {table}) b",
-                                  properties=props).first())
-        if bounds is None or bounds["LO"] is None:
-            return spark.read.jdbc(source, table, properties=props).select(*columns)
-        df = spark.read.jdbc(source, table, column="company_id", lowerBound=int(bounds["LO"]),
-                             upperBound=int(bounds["HI"]) + 1, numPartitions=num_partitions,
-                             properties=props)
-        return df.select(*[F.col(c.upper()).alias(c) if c.upper() in df.columns else F.col(c)
-                           for c in columns])
+        bounds = spark.read.jdbc(source, f"(SELECT MIN(company_id) AS lo, MAX(company_id) AS hi FROM {table}) b",
+                                 properties=props).first()
+        if bounds is None or bounds[0] is None:
+            df = spark.read.jdbc(source, table, properties=props)
+        else:
+            df = spark.read.jdbc(source, table, column="company_id", lowerBound=int(bounds[0]),
+                                 upperBound=int(bounds[1]) + 1, numPartitions=num_partitions, properties=props)
+        by_lower = {c.lower(): c for c in df.columns}
+        return df.select(*[F.col(by_lower[c]).alias(c) for c in columns])
     return read_input(spark, source, table).select(*columns)
 
 
