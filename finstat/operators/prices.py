@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finstat.functions import parse_short_dmy, parse_decimal, is_decimal
+from finstat.functions import parse_short_dmy, parse_decimal, is_decimal, ustrip
 from finstat.sources.tables import spread
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
@@ -23,7 +23,7 @@ _VOLUME = r"^\d+$"
 def _typed(price_rows: DataFrame) -> DataFrame:
     trimmed = spread(price_rows).select(
         "seq", "line_no", "stock_symbol",
-        *[F.trim(F.col(c)).alias(c) for c in ["date"] + PRICE_FIELDS + ["volume"]])
+        *[ustrip(F.col(c)).alias(c) for c in ["date"] + PRICE_FIELDS + ["volume"]])
     body = trimmed.filter(F.col("date").isNull() | (F.col("date") != "Date"))
     ok = (parse_short_dmy(F.col("date")).isNotNull()
           & F.coalesce(F.col("volume").rlike(_VOLUME), F.lit(False))

@@ -1,6 +1,6 @@
 WITH t AS (
-  SELECT seq, line_no, stock_symbol, trim(date) AS date, trim(open) AS open, trim(high) AS high, trim(low) AS low,
-         trim(close) AS close, trim(volume) AS volume
+  SELECT seq, line_no, stock_symbol, regexp_replace(date, '^\s+|\s+$', '', 'g') AS date, regexp_replace(open, '^\s+|\s+$', '', 'g') AS open, regexp_replace(high, '^\s+|\s+$', '', 'g') AS high, regexp_replace(low, '^\s+|\s+$', '', 'g') AS low,
+         regexp_replace(close, '^\s+|\s+$', '', 'g') AS close, regexp_replace(volume, '^\s+|\s+$', '', 'g') AS volume
   FROM price_rows),
 body AS (SELECT * FROM t WHERE date IS NULL OR date <> 'Date'),
 parsed AS (
