@@ -43,12 +43,14 @@ def route_items(items: DataFrame) -> DataFrame:
                         reason.alias("reason"))
 
 
-def items_of(items: DataFrame, kind: str) -> DataFrame:
-    """Items of one kind with a JSON-object payload, parsed into columns; also
-    ``keys``, the payload's top-level keys (to tell an absent key from a null one)."""
+def items_of(items: DataFrame, kind: str, with_keys: bool = False) -> DataFrame:
+    """Items of one kind with a JSON-object payload, parsed into columns. With
+    ``with_keys`` also ``keys``, the payload's top-level keys, to tell an absent key
+    from an explicit null (this costs one more parse, so only sector items ask)."""
     rows = items.filter((F.col("kind") == kind) & is_json_object(F.col("payload")))
-    return rows.select("seq", F.json_object_keys("payload").alias("keys"),
-                       F.from_json("payload", PAYLOADS[kind]).alias("p")).select("seq", "keys", "p.*")
+    keys = [F.json_object_keys("payload").alias("keys")] if with_keys else []
+    return rows.select("seq", *keys, F.from_json("payload", PAYLOADS[kind]).alias("p")).select(
+        "seq", *(["keys"] if with_keys else []), "p.*")
 
 
 def raw_statement_items(items: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def stored_sectors(sector_registry: DataFrame) -> DataFrame:
 
 
 def sector_items(items: DataFrame) -> DataFrame:
-    return items_of(items, "sector")
+    return items_of(items, "sector", with_keys=True)
 
 
 def upsert_sectors(state: DataFrame, items: DataFrame) -> DataFrame:
