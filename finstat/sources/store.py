@@ -29,15 +29,19 @@ def _jpath(spark: SparkSession, path: str):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``), applied to the Spark
+    context if it is not yet; a fresh local folder only when none is configured."""
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not current.isDefined():
+            context.setCheckpointDir(conf)
         return conf.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
     folder = tempfile.mkdtemp(prefix="finstat-checkpoints-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
