@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from finstat.functions.text import WHITE_SPACE
 from finstat.sources.tables import spread
 
 PAGE_PARTS = (
@@ -30,9 +31,6 @@ PAGE_PARTS = (
     "table_rows array<struct<row_no: int, label: string, cells: array<string>>>, "
     "captions array<string>")
 
-# Unicode White_Space characters, U+00A0 included: stripped from both ends of every text node.
-WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def table_row(row_no: int, texts: list[str]) -> dict | None:
