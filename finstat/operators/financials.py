@@ -99,10 +99,15 @@ def rank_companies(measured: DataFrame) -> DataFrame:
     cohort = ["duration", "period_end"]
     measures_ = HIGHER_IS_BETTER + LOWER_IS_BETTER
     cols = []
+    everyone = Window.partitionBy(*cohort)
     for m in measures_:
-        order = F.col(m).asc() if m in HIGHER_IS_BETTER else F.col(m).desc()
-        w = Window.partitionBy(*cohort, F.col(m).isNull()).orderBy(order)
-        cols.append(F.when(F.col(m).isNotNull(), F.percent_rank().over(w)).alias(f"{m}_pct"))
+        # NULLs sort last, so a value's rank counts only the values worse than it; every
+        # window shares the cohort partitioning, so the ranking shuffles once.
+        order = F.col(m).asc_nulls_last() if m in HIGHER_IS_BETTER else F.col(m).desc_nulls_last()
+        n = F.count(m).over(everyone)
+        position = F.rank().over(everyone.orderBy(order)) - 1
+        pct = F.when(n > 1, position / (n - 1)).otherwise(F.lit(0.0))
+        cols.append(F.when(F.col(m).isNotNull(), pct).alias(f"{m}_pct"))
     pct = measured.select(*KEY, *measures_, *cols)
     names = [f"{m}_pct" for m in measures_]
     present = F.filter(F.array(*[F.col(n) for n in names]), lambda x: x.isNotNull())

@@ -54,3 +54,10 @@ def test_per_document_work_does_not_shuffle(spark, data_dir, scratch):
                st.widen_statements(docs), st.normalize_statements(docs)[0]]:
         assert not re.search(r"Exchange (hashpartitioning|RoundRobinPartitioning|rangepartitioning|SinglePartition)",
                              plan(df))
+
+
+def test_ranking_shuffles_once(spark):
+    from finstat.operators import financials as fin
+    cols = ", ".join(f"{m} double" for m in fin.HIGHER_IS_BETTER + fin.LOWER_IS_BETTER)
+    measured = spark.createDataFrame([], f"stock_symbol string, duration int, period_end date, {cols}")
+    assert plan(fin.rank_companies(measured)).count("Exchange hashpartitioning") == 1
