@@ -43,7 +43,9 @@ def build_state(raw: DataFrame, registry: DataFrame, classify: bool = True,
         keep.append(checked)
     accepted = checked.filter(F.col("reason").isNull())
     periods = st.document_periods(accepted, ["seq", "stock_symbol", "duration", "doc_type"])
-    resolved = resolve_companies(kept, registry)
+    # A symbol's match depends only on the registry, so resolve the raw documents'
+    # symbols rather than re-deriving the classified set.
+    resolved = resolve_companies(raw.select("stock_symbol"), registry)
     matched = resolved.filter(F.col("status") == "matched").select("stock_symbol")
     state = fin.merge_candidates(fin.statement_candidates(periods)).join(matched, "stock_symbol", "left_semi")
     unmatched = (accepted.select("seq", "stock_symbol").join(resolved, "stock_symbol", "left")
