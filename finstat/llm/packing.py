@@ -177,7 +177,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "row"], ignore_index=True)
-        rows["sequence_id"] = pack_lengths(rows["length"].to_numpy(np.int64), capacity) + (rows["part"] << 32)
+        rows["sequence_id"] = pack_lengths(rows["length"].to_numpy(np.int64), capacity) + rows["part"] * (1 << 32)
         rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
         return rows.drop(columns=["part", "row"])
 
