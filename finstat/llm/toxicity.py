@@ -33,6 +33,7 @@ TRAINING_ROWS = 10_000
 GRAM_LENGTHS = (3, 4, 5)
 CLEAN_COST = 1.0
 DECAY = 1e-3
+LOOKUPS = 5
 HELD_OUT_FOLDS = 5
 
 
@@ -119,11 +120,11 @@ def _passage_to_learn(text, weights, rng):
     return passage_bag(grams, starts[chosen])
 
 
-def train(texts: list[str | None], toxic: list[int], epochs: int = 12, rate: float = 0.03,
+def train(texts: list[str | None], toxic: list[int], steps: int = 700, rate: float = 0.03,
           seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together on labelled texts with Adam. A text
-    teaches through one passage: a random one at first, then, looked up again every third
-    epoch, its most toxic one so far. So toxic texts teach their insults, and clean texts what
+    teaches through one passage: a random one at first, then, looked up again a few times, its
+    most toxic one so far. So toxic texts teach their insults, and clean texts what
     only looks like one."""
     if len({int(t) for t in toxic}) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 50.0 if any(toxic) else -50.0)
@@ -134,13 +135,15 @@ def train(texts: list[str | None], toxic: list[int], epochs: int = 12, rate: flo
     softmax = rng.normal(0, 0.1, (DIMENSIONS, 2))
     bias = np.zeros(2)
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
-    steps, order = 0, np.arange(len(texts))
+    done, order = 0, np.arange(len(texts))
+    batches = max(1, len(order) // 128)
+    epochs = -(-steps // batches)
     for epoch in range(epochs):
-        if epoch == 0 or epoch % 3 == 1:
+        if epoch == 0 or epoch % max(1, epochs // LOOKUPS) == 1 % max(1, epochs // LOOKUPS):
             weights = vectors @ (softmax[:, 1] - softmax[:, 0]) if epoch else None
             chosen = [_passage_to_learn(text, weights, rng) for text in texts]
         rng.shuffle(order)
-        for batch in np.array_split(order, max(1, len(order) // 128)):
+        for batch in np.array_split(order, batches):
             row = np.repeat(np.arange(len(batch)), [len(chosen[i][0]) for i in batch])
             bucket, share = (np.concatenate([chosen[i][k] for i in batch]) for k in (0, 1))
             parts = vectors[bucket] * share[:, None]
@@ -152,13 +155,13 @@ def train(texts: list[str | None], toxic: list[int], epochs: int = 12, rate: flo
             error *= cost[batch, None] / len(batch)
             back = (error @ softmax.T)[row] * share[:, None]
             to_vectors = np.stack([np.bincount(bucket, back[:, d], minlength=BUCKETS) for d in range(DIMENSIONS)], 1)
-            steps += 1
+            done += 1
             for value, slope, (first, second) in zip((vectors, softmax, bias),
                                                      (to_vectors, passages.T @ error, error.sum(axis=0)), state):
                 first += 0.1 * (slope - first)
                 second += 0.01 * (slope ** 2 - second)
                 value *= 1 - DECAY
-                value -= rate * (first / (1 - 0.9 ** steps)) / (np.sqrt(second / (1 - 0.99 ** steps)) + 1e-8)
+                value -= rate * (first / (1 - 0.9 ** done)) / (np.sqrt(second / (1 - 0.99 ** done)) + 1e-8)
     return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
 
