@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER = r"(\d+\.?\d*|\.\d+)"
-NEGATIVE_AMOUNT = r"^\(" + NUMBER + r"\)$"
-SIGNED_NUMBER = r"^[+-]?" + NUMBER + r"$"
+NEGATIVE_AMOUNT = r"^\(" + NUMBER + r"\)\z"
+SIGNED_NUMBER = r"^[+-]?" + NUMBER + r"\z"
 # Caption of a statement page giving its unit, e.g. "values in 000's".
 CAPTION = r"values in (\d*)'s"
 

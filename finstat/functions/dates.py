@@ -7,10 +7,10 @@ from finstat.vocabulary import QUARTER_ORDINALS
 
 # English month abbreviations of price files, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-_MDY = r"^\d{1,2}/\d{1,2}/\d{4}$"
-_PAREN_MDY = r"^\((\d{1,2}/\d{1,2}/\d{4})\)$"
-_SHORT_DMY = r"^(\d{1,2})-(" + "|".join(MONTHS) + r")-(\d{2})$"
-_ISO = r"^\d{4}-\d{2}-\d{2}$"
+_MDY = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+_PAREN_MDY = r"^\((\d{1,2}/\d{1,2}/\d{4})\)\z"
+_SHORT_DMY = r"^(\d{1,2})-(" + "|".join(MONTHS) + r")-(\d{2})\z"
+_ISO = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_mdy(text: Column) -> Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finstat.functions.order import packed_order
 from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, SUMMARY_AMOUNTS, SUMMARY_RENAMES, INCOME, BALANCE_SHEET, CASH_FLOW
 
 KEY = ["stock_symbol", "duration", "period_end"]
@@ -29,11 +30,11 @@ def statement_candidates(periods: DataFrame) -> DataFrame:
     """Long candidate rows (key, field, amount, order) from widened documents that
     carry ``mult``: every money field, the quarter, and the document's multiplier."""
     multiplier = F.create_map(*[x for t, m in _MULTIPLIER_OF_TYPE.items() for x in (F.lit(t), F.lit(m))])
-    extra = F.map_from_arrays(
-        F.array(F.lit("quarter"), F.try_element_at(multiplier, F.col("doc_type"))),
-        F.array(F.col("quarter").cast("double"), F.col("mult")))
+    pairs = F.array(F.struct(F.lit("quarter").alias("key"), F.col("quarter").cast("double").alias("value")),
+                    F.struct(F.try_element_at(multiplier, F.col("doc_type")).alias("key"), F.col("mult").alias("value")))
+    extra = F.map_from_entries(F.filter(pairs, lambda e: e["key"].isNotNull()))
     fields = F.map_concat(F.col("values"), F.map_filter(extra, lambda k, v: v.isNotNull() | (k == "quarter")))
-    rows = periods.select(*KEY, F.struct("doc_type", "seq", "pos").alias("order"),
+    rows = periods.select(*KEY, packed_order((F.col("doc_type"), 2), (F.col("seq"), 19), (F.col("pos"), 9)).alias("order"),
                           F.explode(fields).alias("field", "amount"))
     # Every candidate keeps its quarter row, even without a quarter, so that a period
     # with no fields at all still gives its key; NULL amounts never win a field.

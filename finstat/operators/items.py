@@ -29,18 +29,26 @@ PAYLOADS = {
 
 
 def is_json_object(payload) -> F.Column:
-    """True when the payload is a readable JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the payload is exactly one JSON object: without text after it, without a
+    second one, and with double quotes."""
+    alone = F.concat(F.lit("["), payload, F.lit("]"))
+    return (F.json_object_keys(payload).isNotNull() & F.try_parse_json(alone).isNotNull()
+            & F.coalesce(F.json_array_length(alone) == 1, F.lit(False)))
 
 
-def route_items(items: DataFrame) -> DataFrame:
-    """Route of every item: its kind when known and the payload is a JSON object,
+def with_route(items: DataFrame) -> DataFrame:
+    """``items`` with their route: the kind when it is known and the payload is a JSON object,
     else 'rejects' with reason 'unknown_kind' (checked first) or 'bad_payload'."""
     known = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
-    readable = is_json_object(F.col("payload"))
+    readable = F.coalesce(is_json_object(F.col("payload")), F.lit(False))
     reason = F.when(~known, "unknown_kind").when(~readable, "bad_payload")
-    return items.select("seq", "kind", F.when(reason.isNull(), F.col("kind")).otherwise("rejects").alias("route"),
-                        reason.alias("reason"))
+    return items.withColumn("reason", reason).withColumn(
+        "route", F.when(F.col("reason").isNull(), F.col("kind")).otherwise("rejects"))
+
+
+def route_items(items: DataFrame) -> DataFrame:
+    """Route of every item, see ``with_route``."""
+    return with_route(items).select("seq", "kind", "route", "reason")
 
 
 def items_of(items: DataFrame, kind: str, with_keys: bool = False) -> DataFrame:
@@ -49,7 +57,7 @@ def items_of(items: DataFrame, kind: str, with_keys: bool = False) -> DataFrame:
     from an explicit null (this costs one more parse, so only sector items ask)."""
     rows = items.filter((F.col("kind") == kind) & is_json_object(F.col("payload")))
     keys = [F.json_object_keys("payload").alias("keys")] if with_keys else []
-    return rows.select("seq", *keys, F.from_json("payload", PAYLOADS[kind]).alias("p")).select(
+    return rows.select("seq", *keys, F.from_json("payload", PAYLOADS[kind], {"allowNonNumericNumbers": "false"}).alias("p")).select(
         "seq", *(["keys"] if with_keys else []), "p.*")
 
 

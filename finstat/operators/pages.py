@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from finstat.functions.text import WHITE_SPACE
-from finstat.sources.tables import spread
 
 PAGE_PARTS = (
     "seq bigint, title string, "
@@ -61,8 +60,8 @@ class _PageReader(HTMLParser):
         self.anchors: list[dict] = []
         self._anchor: dict | None = None
         self.rows: list[dict] = []
-        self._row: dict | None = None
-        self._row_depth = -1
+        self._open_rows: list[tuple[int, dict]] = []
+        self._in_text = False
         self._row_no = -1
         self.captions: list[str] = []
 
@@ -72,9 +71,8 @@ class _PageReader(HTMLParser):
             depth = len(self.stack)
             if tag == "a" and self._anchor is not None:
                 self._anchor = None
-            elif tag == "tr" and self._row is not None and depth == self._row_depth:
-                self._row = None
-                self._row_depth = -1
+            elif tag == "tr" and self._open_rows and depth == self._open_rows[-1][0]:
+                self._open_rows.pop()
             elif tag == "title" and self._title_parts is not None:
                 self.title = "".join(self._title_parts)
                 self._title_parts = None
@@ -86,6 +84,7 @@ class _PageReader(HTMLParser):
         return -1
 
     def handle_starttag(self, tag, attrs):
+        self._in_text = False
         attributes = {k: (v if v is not None else "") for k, v in attrs}
         if tag in _CELL:
             cell = self._last(_CELL)
@@ -113,9 +112,8 @@ class _PageReader(HTMLParser):
             self.anchors.append(self._anchor)
         elif tag == "tr" and any(t == "table" and a.get("class") == "ipos" for t, a in self.stack):
             self._row_no += 1
-            self._row = {"row_no": self._row_no, "texts": []}
-            self._row_depth = len(self.stack)
-            self.rows.append(self._row)
+            self.rows.append({"row_no": self._row_no, "texts": []})
+            self._open_rows.append((len(self.stack), self.rows[-1]))
         elif tag == "title" and self.title is None and self._title_parts is None:
             self._title_parts = []
         if tag not in _VOID:
@@ -126,7 +124,11 @@ class _PageReader(HTMLParser):
         if tag not in _VOID and self.stack and self.stack[-1][0] == tag:
             self._pop_to(len(self.stack) - 1)
 
+    def handle_comment(self, data):
+        self._in_text = False
+
     def handle_endtag(self, tag):
+        self._in_text = False
         index = self._last({tag})
         if index < 0:
             return
@@ -140,12 +142,20 @@ class _PageReader(HTMLParser):
             self._title_parts.append(data)
         if self._anchor is not None:
             self._anchor["parts"].append(data)
-        if self._row is not None:
-            self._row["texts"].append(data)
+        for _, row in self._open_rows:
+            self._add_text(row["texts"], data)
         if self.stack:
             tag, attributes = self.stack[-1]
             if tag == "td" and attributes.get("class") == "bubblemiddle":
-                self.captions.append(data)
+                self._add_text(self.captions, data)
+        self._in_text = True
+
+    def _add_text(self, texts: list[str], data: str) -> None:
+        """The tokenizer hands out a text node in pieces around a bare '<' or '&'."""
+        if self._in_text and texts:
+            texts[-1] += data
+        else:
+            texts.append(data)
 
     def finish(self) -> dict:
         self.close()
@@ -212,4 +222,4 @@ def page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = [c for c in (keep or []) if c not in ("seq", "body")]
     parts = T.StructType.fromDDL(PAGE_PARTS)
     schema = T.StructType([pages.schema[c] for c in keep] + parts.fields)
-    return spread(pages.select(*keep, "seq", "body")).mapInArrow(_reader(keep), schema)
+    return pages.select(*keep, "seq", "body").mapInArrow(_reader(keep), schema)

@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finstat.functions.order import packed_order
 from finstat.functions import parse_short_dmy, parse_decimal, is_decimal, ustrip
-from finstat.sources.tables import spread
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
-_VOLUME = r"^\d+$"
+_VOLUME = r"^\d+\z"
 
 
 def _typed(price_rows: DataFrame) -> DataFrame:
-    trimmed = spread(price_rows).select(
+    trimmed = price_rows.select(
         "seq", "line_no", "stock_symbol",
         *[ustrip(F.col(c)).alias(c) for c in ["date"] + PRICE_FIELDS + ["volume"]])
     body = trimmed.filter(F.col("date").isNull() | (F.col("date") != "Date"))
@@ -60,22 +60,17 @@ def clean_prices(price_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_lines(typed_lines(price_rows))
 
 
-def latest_prices(lines: DataFrame) -> DataFrame:
-    """One row per (stock_symbol, date) with all values from the newest line."""
-    values = F.struct(*PRICE_FIELDS, "volume")
-    newest = lines.groupBy("stock_symbol", "date").agg(
-        F.max_by(values, F.struct("seq", "line_no")).alias("v"))
-    return newest.select("stock_symbol", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_FIELDS + ["volume"]])
-
-
 def latest_prices_with_order(lines: DataFrame) -> DataFrame:
     """As ``latest_prices`` but keeping the winning (seq, line_no), so that a later merge
     can tell whether a stored row is newer than an arriving one."""
-    values = F.struct(*PRICE_FIELDS, "volume", "seq", "line_no")
-    newest = lines.groupBy("stock_symbol", "date").agg(
-        F.max_by(values, F.struct("seq", "line_no")).alias("v"))
-    return newest.select("stock_symbol", "date",
-                         *[F.col(f"v.{c}").alias(c) for c in PRICE_FIELDS + ["volume", "seq", "line_no"]])
+    newest = packed_order((F.col("seq"), 19), (F.col("line_no"), 10))
+    return lines.withColumn("newest", newest).groupBy("stock_symbol", "date").agg(
+        *[F.max_by(c, "newest").alias(c) for c in PRICE_FIELDS + ["volume", "seq", "line_no"]])
+
+
+def latest_prices(lines: DataFrame) -> DataFrame:
+    """One row per (stock_symbol, date) with all values from the newest line."""
+    return latest_prices_with_order(lines).drop("seq", "line_no")
 
 
 def upsert_prices(current: DataFrame | None, lines: DataFrame) -> DataFrame:

@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from finstat.functions import parse_amount, is_amount, parse_mdy, quarter_number
 from finstat.operators.rejects import as_rejects
-from finstat.sources.tables import spread
 from finstat.vocabulary import (KNOWN_LABELS, LABEL_FIELDS, LEADING_CELL_LABELS, PERIOD_LABELS,
                                 QUARTER, STATEMENT_TYPES, MONEY_FIELDS)
 
-REASONS = ["no_data", "unknown_label", "no_period", "ragged", "bad_date", "bad_amount"]
-
 
 def _literal_map(mapping: dict) -> Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
@@ -64,7 +61,7 @@ def checked_documents(raw: DataFrame) -> DataFrame:
               .when(ragged, "ragged")
               .when(bad_date, "bad_date")
               .when(bad_amount, "bad_amount"))
-    return spread(raw).withColumn("t_data", data).withColumn("reason", reason)
+    return raw.withColumn("t_data", data).withColumn("reason", reason)
 
 
 def validate_statements(raw: DataFrame) -> DataFrame:
@@ -181,18 +178,19 @@ def normalize_statements(raw: DataFrame, job: str = "normalize_statements") -> t
     return items, rejects
 
 
-def untyped_ranks(raw: DataFrame) -> DataFrame:
-    """(seq, rank, n_untyped) of the first six untyped documents of every stock.
+def first_untyped(raw: DataFrame) -> DataFrame:
+    """Per stock the ``seq`` of its first six untyped documents in order, and their number.
 
-    Only the first six are ranked. Spark applies the ``rank <= 6`` limit inside each map
-    task before the shuffle, so a stock with a huge number of re-landed documents still
-    moves at most six keys per task; the counts are a partial aggregation as well."""
+    Spark applies the ``rank <= 6`` limit inside each map task before the shuffle, so a stock
+    with a huge number of re-landed documents still moves at most six keys per task; the
+    counts are a partial aggregation as well."""
     untyped = raw.filter(F.col("doc_type").isNull()).select("seq", "stock_symbol")
     first_six = (untyped.withColumn("rank", F.row_number().over(
-        Window.partitionBy("stock_symbol").orderBy("seq"))).filter(F.col("rank") <= 6))
+        Window.partitionBy("stock_symbol").orderBy("seq"))).filter(F.col("rank") <= 6)
+        .groupBy("stock_symbol").agg(F.array_sort(F.collect_list("seq")).alias("first_six")))
     counts = untyped.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("n_untyped"))
     return (first_six.alias("r").join(counts.alias("c"), F.col("r.stock_symbol").eqNullSafe(F.col("c.stock_symbol")))
-            .select("r.seq", "r.rank", "c.n_untyped"))
+            .select(F.col("r.stock_symbol").alias("symbol"), "first_six", "n_untyped"))
 
 
 def _slots() -> Column:
@@ -202,9 +200,12 @@ def _slots() -> Column:
 
 def _ranked_untyped(raw: DataFrame) -> DataFrame:
     """Untyped documents with their rank among the stock's first six (NULL beyond) and
-    a status. Only these documents meet the (small) rank table in a join; documents
-    with a stored type never move."""
-    joined = raw.filter(F.col("doc_type").isNull()).join(untyped_ranks(raw), "seq", "left")
+    a status. Each meets its stock's one row, so documents that share a ``seq`` stay single;
+    documents with a stored type never move."""
+    firsts = first_untyped(raw)
+    joined = (raw.filter(F.col("doc_type").isNull())
+              .join(firsts, F.col("stock_symbol").eqNullSafe(F.col("symbol")), "left").drop("symbol")
+              .withColumn("rank", F.nullif(F.array_position("first_six", F.col("seq")), F.lit(0)).cast("int")))
     status = (F.when(F.col("rank").isNull(), "leftover").when(F.col("n_untyped") >= 6, "classified")
               .otherwise("incomplete_set"))
     slot = F.get(_slots(), F.col("rank") - 1)

@@ -76,10 +76,14 @@ def _public(wide: DataFrame, with_eps: bool) -> DataFrame:
 def financials_table(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Build, write and read back the wide financials table (with EPS) and its rejects."""
     raw, registry = _inputs(spark, folder)
-    state, reasons = build_state(raw, registry)
-    store.publish("rejects", as_rejects(reasons, "financials_transfer", "reason"))
-    eps = latest_eps(read_input(spark, folder, "crawl_items"))
-    return _write_financials(store, state, eps)
+    kept: list[DataFrame] = []
+    state, reasons = build_state(raw, registry, keep=kept)
+    try:
+        store.publish("rejects", as_rejects(reasons, "financials_transfer", "reason"))
+        return _write_financials(store, state, latest_eps(read_input(spark, folder, "crawl_items")))
+    finally:
+        for checked in kept:
+            checked.unpersist()
 
 
 def financials_transfer(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,12 +20,11 @@ def _items(spark, folder):
 def route_items(spark: SparkSession, folder: str) -> DataFrame:
     """Route of every item; each route is written as its own output and rejects carry
     their reason."""
-    routed = it.route_items(_items(spark, folder))
-    store = default_store(spark, "route_items")
-    items = _items(spark, folder).select("seq", "kind", "emitted_at", "payload")
-    tagged = items.join(routed.select("seq", "route", "reason").distinct(), "seq")
-    store.publish("routes", tagged, partition_by=["route"])
-    return routed
+    items = _items(spark, folder)
+    default_store(spark, "route_items").publish(
+        "routes", it.with_route(items).select("seq", "kind", "emitted_at", "payload", "route", "reason"),
+        partition_by=["route"])
+    return it.route_items(items)
 
 
 def upsert_sectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +81,8 @@ def append_records(spark: SparkSession, folder: str) -> DataFrame:
     """The landed document store after appending raw statement items to it in place:
     existing documents stay as they are, replayed items are appended again."""
     store = default_store(spark, "append_records")
-    store.append("raw_statements", read_documents(spark, folder))
+    if not store.exists("raw_statements"):
+        store.append("raw_statements", read_documents(spark, folder))
     store.append("raw_statements", it.raw_statement_items(_items(spark, folder)))
     schema = RAW_STATEMENTS
     return store.read("raw_statements").select(*[c.name for c in schema.fields if c.name != "landed_at"])

@@ -127,7 +127,4 @@ def export_jdbc(wide: DataFrame, url: str, table: str, properties: dict | None =
 def export_table(spark: SparkSession, folder: str) -> DataFrame:
     """The financials table exported to the keyed target, then read back."""
     store = default_store(spark, "export_table")
-    wide = financials_table(spark, folder, store)
-    export_rows(store, wide)
-    exported = export_rows(store, wide)
-    return _public(exported, with_eps=True)
+    return _public(export_rows(store, financials_table(spark, folder, store)), with_eps=True)

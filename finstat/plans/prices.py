@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from finstat.operators import prices as ops
 from finstat.sources import read_input, read_pages, read_price_csv, default_store, read_table
@@ -61,13 +62,16 @@ def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensure_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Stub companies for symbols that price lines reference but the registry lacks;
-    the stubs are appended to a copy of the company table in the store."""
+    the stubs are appended, with new ids, to a copy of the company table in the store."""
     registry = read_table(spark, folder)
     stubs = ops.missing_symbols(_price_rows(spark, folder), registry)
     store = default_store(spark, "ensure_keys")
     store.publish("company_stubs", stubs)
     stubs = store.read("company_stubs")
-    companies = registry.unionByName(stubs, allowMissingColumns=True)
+    last = registry.agg(F.coalesce(F.max("company_id"), F.lit(0))).first()[0]
+    place = F.row_number().over(Window.orderBy("stock_symbol"))
+    numbered = stubs.withColumn("company_id", (F.lit(last) + place).cast("long"))
+    companies = registry.unionByName(numbered, allowMissingColumns=True)
     store.publish("companies", companies)
     return stubs
 

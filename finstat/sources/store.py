@@ -13,7 +13,6 @@ so that the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -30,7 +29,7 @@ def _jpath(spark: SparkSession, path: str):
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``), applied to the Spark
-    context if it is not yet; a fresh local folder only when none is configured."""
+    context if it is not yet; a folder in the warehouse when none is configured."""
     context = spark.sparkContext
     current = context._jsc.sc().getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -40,15 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf.rstrip("/")
     if current.isDefined():
         return current.get().rstrip("/")
-    folder = tempfile.mkdtemp(prefix="finstat-checkpoints-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/finstat-checkpoints"
     context.setCheckpointDir(folder)
     return folder
 
 
 def default_store(spark: SparkSession, job: str) -> "Store":
-    """A store for one run of ``job`` under the session's store or checkpoint folder."""
-    root = spark.conf.get(STORE_CONF, None) or checkpoint_root(spark) + "/finstat-store"
-    return Store(spark, f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}")
+    """The store of ``job``: its lasting folder under ``finstat.store.dir``, where each run goes
+    on from the last one, or else a new folder for this run under the checkpoint folder."""
+    lasting = spark.conf.get(STORE_CONF, None)
+    if lasting:
+        return Store(spark, f"{lasting.rstrip('/')}/{job}")
+    return Store(spark, f"{checkpoint_root(spark)}/finstat-store/{job}-{uuid.uuid4().hex[:12]}")
 
 
 class Store:

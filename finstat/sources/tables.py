@@ -11,23 +11,18 @@ from pyspark.sql import functions as F
 from finstat import schemas
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame that has fewer partitions than the cluster has cores over all
-    of them, before CPU-heavy per-row work. Large inputs already arrive in many file
-    splits and are returned unchanged, so this costs nothing at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))
+    """One input table under its declared schema; a file that lacks a declared column is an
+    error, not a column of NULLs."""
+    path, declared = table_path(folder, name), schemas.INPUTS[name]
+    missing = set(declared.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name}: missing columns {', '.join(sorted(missing))} in {path}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +65,8 @@ def read_price_csv(pages: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.col("body"), "\ufeff", "")
     lines = F.filter(F.split(body, r"\r?\n"), lambda x: x != "")
-    bodies = spread(pages.filter((F.col("kind") == "prices") & F.col("body").isNotNull())
-                    .select("seq", "stock_symbol", "body"))
+    bodies = pages.filter((F.col("kind") == "prices") & F.col("body").isNotNull()).select(
+        "seq", "stock_symbol", "body")
     exploded = bodies.select("seq", "stock_symbol", F.posexplode(lines).alias("line_no", "line"))
     fields = F.split(F.col("line"), ",", -1)
     return (exploded.filter(F.size(fields) == 6)

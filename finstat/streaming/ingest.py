@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
 def run_batches(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, str], None]) -> None:
     """Run ``apply(batch, version)`` for every micro-batch until the input is consumed."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, f"{batch_id:012d}")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply(batch, f"{batch_id:012d}")
+        finally:
+            batch.unpersist()
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", store.path(f"_checkpoints/{name}"))
              .trigger(availableNow=True).start())
@@ -119,7 +124,8 @@ def historic_prices(items: DataFrame) -> tuple[DataFrame, DataFrame]:
                                   *[parse_decimal(F.col(c)).alias(c) for c in pr.PRICE_FIELDS],
                                   F.col("volume").try_cast("bigint").alias("volume"), "seq",
                                   F.lit(0).alias("line_no"))
-    bad = as_rejects(rows.filter(~ok), "stream_ingest", F.lit("bad_price"))
+    bad = as_rejects(rows.filter(~ok), "stream_ingest", F.lit("bad_price")).unionByName(
+        as_rejects(rows.filter(ok & F.col("stock_symbol").isNull()), "stream_ingest", F.lit("missing_key")))
     return good.filter(F.col("stock_symbol").isNotNull()), bad
 
 
@@ -140,6 +146,8 @@ def stream_ingest(spark: SparkSession, folder: str, store: Store | None = None,
         routed = it.route_items(batch)
         rejects = as_rejects(routed.filter(F.col("route") == "rejects"), "stream_ingest", "reason",
                              stock_symbol=None)
+        _, unkeyed = mg.summary_items(batch)
+        rejects = rejects.unionByName(as_rejects(unkeyed, "stream_ingest", F.lit("missing_key")))
         _merge_distinct(store, "rejects", rejects, version, ["seq", "reason"])
         sectors = mg.upsert_sectors(previous("sectors", version, lambda: mg.stored_sectors(sector_registry)), batch)
         store.publish("sectors", sectors, version=version)

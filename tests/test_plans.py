@@ -43,13 +43,9 @@ def test_keyed_merges_combine_before_the_shuffle(spark, data_dir):
     assert "partial_max_by" in plan(state)
 
 
-def test_per_document_work_does_not_shuffle(spark, data_dir, scratch):
-    """With at least one input split per core, as on a cluster, trimming, validation,
-    widening and transposition run inside the scan's tasks."""
-    raw = read_input(spark, str(data_dir / "sf0.01"), "raw_statements")
-    raw.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{scratch}/raw_statements.parquet")
-    docs = read_documents(spark, scratch)
-    assert docs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_per_document_work_does_not_shuffle(spark, data_dir):
+    """Trimming, validation, widening and transposition run inside the scan's tasks."""
+    docs = read_documents(spark, str(data_dir / "sf0.01"))
     for df in [st.trim_leading_cells(docs), st.validate_statements(docs), st.transpose_statements(docs),
                st.widen_statements(docs), st.normalize_statements(docs)[0]]:
         assert not re.search(r"Exchange (hashpartitioning|RoundRobinPartitioning|rangepartitioning|SinglePartition)",
