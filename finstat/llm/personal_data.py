@@ -343,6 +343,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return tagged.select("doc_id", *[F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-                                     for k in KINDS],
+    def number(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return tagged.select("doc_id", *[number(kind) for kind in KINDS],
                          F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
