@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from finstat.llm.common import read_table, settle, spare_name
 from finstat.llm.graph import connected_components
-from finstat.llm.shingles import ConsistentSampler, ShingleWeights, WordHashes, text_shingles, weighted_jaccard
+from finstat.llm.shingles import ConsistentSampler, ShingleWeights, text_shingles, weighted_jaccard
 
 SIMILARITY = 0.8
 BANDS = 20
@@ -57,7 +57,7 @@ def common_shingles(docs: DataFrame, share: float = COMMON_SHARE) -> ShingleWeig
     n_texts = texts.count()
 
     def name(batches):
-        hashes, held, size, n = WordHashes(), [], 0, 0
+        held, size, n = [], 0, 0
 
         def often():
             distinct, times = np.unique(np.concatenate(held), return_counts=True)
@@ -65,8 +65,8 @@ def common_shingles(docs: DataFrame, share: float = COMMON_SHARE) -> ShingleWeig
             return _counts(distinct[enough], times[enough])
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.append(text_shingles(text, hashes)[0])
+            for shingles, _ in text_shingles(batch.column(0)):
+                held.append(shingles)
                 size, n = size + len(held[-1]), n + 1
                 if size >= COUNTED_AT_ONCE:
                     yield often()
@@ -80,11 +80,10 @@ def common_shingles(docs: DataFrame, share: float = COMMON_SHARE) -> ShingleWeig
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches):
-        hashes, wanted = WordHashes(), shared.value
+        wanted = shared.value
         times = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = text_shingles(text, hashes)[0]
+            for found, _ in text_shingles(batch.column(0)):
                 at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
                 times[at[wanted[at] == found]] += 1
         yield _counts(wanted[times > 0], times[times > 0])
@@ -118,22 +117,24 @@ def _digest():
 
 
 def _with_bands(docs: DataFrame, shared) -> DataFrame:
-    """doc_id, digest and the band keys of each text."""
+    """doc_id, digest, the band keys and the total shingle weight of each text."""
 
     def sign(batches):
-        hashes, weights = WordHashes(), shared.value
+        weights = shared.value
         for batch in batches:
-            keys = []
-            for text in batch.column("text").to_pylist():
-                shingles, times = text_shingles(text, hashes)
-                keys.append(band_keys(shingles, weights.weigh(shingles, times)))
+            keys, sizes = [], []
+            for shingles, times in text_shingles(batch.column("text")):
+                weighed = weights.weigh(shingles, times)
+                keys.append(band_keys(shingles, weighed))
+                sizes.append(float(weighed.sum()))
             flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), bands],
-                                             names=["doc_id", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), bands,
+                                              pa.array(sizes, pa.float64())],
+                                             names=["doc_id", "digest", "bands", "weight"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _digest().alias("digest"), "text")
-    return rows.mapInArrow(sign, "doc_id long, digest string, bands array<long>")
+    return rows.mapInArrow(sign, "doc_id long, digest string, bands array<long>, weight double")
 
 
 def _with_texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -154,11 +155,11 @@ def _hub_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shared, si
     to ``HUB_PARTS`` tasks."""
 
     def link(batches):
-        hashes, weights, hub, own = WordHashes(), shared.value, None, None
+        weights, hub, own = shared.value, None, None
         for batch in batches:
             found = []
-            for at, node, text in zip(*(batch.column(c).to_pylist() for c in ("hub", "id", "text"))):
-                shingles, times = text_shingles(text, hashes)
+            rows = zip(batch.column("hub").to_pylist(), batch.column("id").to_pylist(), text_shingles(batch.column("text")))
+            for at, node, (shingles, times) in rows:
                 weighed = shingles, weights.weigh(shingles, times)
                 if node == at:
                     hub, own = at, weighed
@@ -179,15 +180,15 @@ def _links_across(members: DataFrame, classes: DataFrame, docs: DataFrame, share
     stream past it; a pair is compared in the first bucket that it shares."""
 
     def link(batches):
-        hashes, weights = WordHashes(), shared.value
+        weights = shared.value
         at, ids, groups, bands, texts = None, [], [], [], []
         for batch in batches:
             found = []
-            columns = ("band", "block", "passing", "id", "group", "bands", "text")
-            for band, block, passing, node, group, keys, text in zip(*(batch.column(c).to_pylist() for c in columns)):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("band", "block", "passing", "id", "group", "bands")),
+                       text_shingles(batch.column("text")))
+            for band, block, passing, node, group, keys, (shingles, times) in rows:
                 if at != (band, block):
                     at, ids, groups, bands, texts = (band, block), [], [], [], []
-                shingles, times = text_shingles(text, hashes)
                 weighed, keys = (shingles, weights.weigh(shingles, times)), np.array(keys)
                 if not passing:
                     ids.append(node), groups.append(group), bands.append(keys), texts.append(weighed)

@@ -2,38 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WIDTH = 5
-REMEMBERED_WORDS = 300_000
 POOL_BITS = 14
-
-
-class WordHashes(dict):
-    """64-bit hashes of words as bytes; the first ``REMEMBERED_WORDS`` words are kept."""
-
-    def __missing__(self, word: str) -> bytes:
-        value = xxhash.xxh3_64_digest(word.encode("utf-8", "surrogatepass"))
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = value
-        return value
-
-
-def text_shingles(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of the runs of ``WIDTH`` lower-cased words in ``text``, sorted, and how
-    often each occurs. A shorter text is one shingle; a text without words has none."""
-    words = np.frombuffer(b"".join(map(hashes.__getitem__, (text or "").lower().split())), np.uint64)
-    if not len(words):
-        return np.zeros(0, np.uint64), np.zeros(0)
-    n = max(len(words) - WIDTH + 1, 1)
-    value = np.full(n, len(words) if len(words) < WIDTH else WIDTH, np.uint64)
-    for i in range(min(WIDTH, len(words))):
-        value ^= words[i:i + n]
-        value *= np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
-    distinct, times = np.unique(value, return_counts=True)
-    return distinct, times.astype(float)
+BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64)
+WORDS_AT_ONCE = 32_768
+BYTES_AT_ONCE = 4_000_000
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit polynomial hash of each word's bytes. The sums of all bytes before each place
+    are taken once; a word's hash is the difference at its ends, shifted to the start."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    found = [np.zeros(0, np.uint64)]
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        at = offsets[i:i + WORDS_AT_ONCE + 1]
+        part, at = data[at[0]:at[-1]], at - at[0]
+        room = 1 << max(18, len(part).bit_length())
+        before = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * _powers(BASE, room)[:len(part)], out=before[1:])
+        found.append((before[at[1:]] - before[at[:-1]]) * _powers(pow(BASE, -1, 1 << 64), room)[at[:-1]])
+    return np.concatenate(found)
+
+
+def _text_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of the lower-cased words of each text, in their order."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        split = pc.utf8_split_whitespace(pc.utf8_lower(texts.slice(start, end - start)))
+        words = split.flatten()
+        full = pc.greater(pc.binary_length(words), 0)
+        before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
+        bounds = before[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        hashes = _word_hashes(words.filter(full))
+        yield from (hashes[i:j] for i, j in zip(bounds[:-1], bounds[1:]))
+
+
+def text_shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text the distinct hashes of its runs of ``WIDTH`` lower-cased words, sorted, and
+    how often each occurs. A shorter text is one shingle; a text without words has none."""
+    for words in _text_words(texts):
+        if not len(words):
+            yield np.zeros(0, np.uint64), np.zeros(0)
+            continue
+        width = min(WIDTH, len(words))
+        value = np.full(len(words) - width + 1, width, np.uint64)
+        for i in range(width):
+            value ^= words[i:i + len(value)]
+            value *= np.uint64(BASE)
+            value ^= value >> np.uint64(29)
+        distinct, times = np.unique(value, return_counts=True)
+        yield distinct, times.astype(float)
 
 
 class ShingleWeights:

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from finstat.llm import (embedding_dedup, exact_dedup, html_text, mixing, near_dedup, packing, personal_data, revisits,
                          toxicity, url_filter)
-from finstat.llm.shingles import ConsistentSampler, ShingleWeights, WordHashes, text_shingles, weighted_jaccard
+from finstat.llm.shingles import ConsistentSampler, ShingleWeights, text_shingles, weighted_jaccard
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, order int"
 
@@ -68,14 +69,14 @@ def test_near_copies_match_brute_force(spark, corpus):
 
 
 def test_consistent_samples_estimate_weighted_similarity():
-    hashes, sampler = WordHashes(), ConsistentSampler(400)
+    sampler = ConsistentSampler(400)
     a, b = words(1, 200), words(1, 200)
     b[::25] = ["other"] * len(b[::25])
-    common = np.sort(text_shingles(" ".join(a[:60]), hashes)[0])
+    common = np.sort(next(text_shingles(pa.array([" ".join(a[:60])])))[0])
     weights = ShingleWeights(common, np.full(len(common), 0.5))
     sides = []
     for side in (a, b):
-        shingles, times = text_shingles(" ".join(side), hashes)
+        shingles, times = next(text_shingles(pa.array([" ".join(side)])))
         sides.append((shingles, weights.weigh(shingles, times)))
     same = np.mean(sampler.sample(*sides[0]) == sampler.sample(*sides[1]))
     assert abs(same - weighted_jaccard(*sides)) < 0.1
