@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from finstat.llm.common import read_table, settle, spare_name
 from finstat.llm.graph import connected_components
-from finstat.llm.shingles import ConsistentSampler, ShingleWeights, text_shingles, weighted_jaccard
+from finstat.llm.shingles import ConsistentSampler, HeldTexts, ShingleWeights, text_shingles, weighted_jaccard
 
 SIMILARITY = 0.8
 BANDS = 20
@@ -194,11 +194,12 @@ def _links_across(members: DataFrame, classes: DataFrame, docs: DataFrame, share
                     ids.append(node), groups.append(group), bands.append(keys), texts.append(weighed)
                     continue
                 if isinstance(bands, list):
+                    texts = HeldTexts(texts)
                     ids, groups, bands = np.array(ids), np.array(groups), np.array(bands).reshape(-1, BANDS)
                 first = keys[(bands == keys).argmax(axis=1)] == band if len(ids) else np.zeros(0, bool)
-                for i in np.flatnonzero(first & (groups != group)):
-                    if weighted_jaccard(texts[i], weighed) >= similarity:
-                        found.append((int(ids[i]), node))
+                first &= groups != group
+                if first.any():
+                    found += [(int(i), node) for i in ids[first & (texts.similarities(weighed) >= similarity)]]
             yield _link_batch(found)
 
     buckets = members.groupBy("band").agg(

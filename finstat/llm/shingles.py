@@ -98,6 +98,28 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
+class HeldTexts:
+    """Weighted shingles of several texts, ordered by shingle, to compare a text with all of
+    them at once."""
+
+    def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]]):
+        shingles = np.concatenate([np.zeros(0, np.uint64), *(t[0] for t in texts)])
+        order = np.argsort(shingles)
+        self.shingles = shingles[order]
+        self.weights = np.concatenate([np.zeros(0), *(t[1] for t in texts)])[order]
+        self.owners = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])[order]
+        self.totals = np.array([t[1].sum() for t in texts])
+
+    def similarities(self, text: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """The weighted Jaccard similarity of ``text`` and each held text."""
+        start = np.searchsorted(self.shingles, text[0])
+        n = np.searchsorted(self.shingles, text[0], "right") - start
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = np.bincount(self.owners[at], np.minimum(self.weights[at], np.repeat(text[1], n)), len(self.totals))
+        either = self.totals + text[1].sum() - shared
+        return np.where(either > 0, shared / np.where(either > 0, either, 1.0), 1.0)
+
+
 class ConsistentSampler:
     """Improved consistent weighted sampling: the chance that two weighted sets have the same
     sample is their weighted Jaccard similarity.

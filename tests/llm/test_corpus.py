@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from finstat.llm import (embedding_dedup, exact_dedup, html_text, mixing, near_dedup, packing, personal_data, revisits,
                          toxicity, url_filter)
-from finstat.llm.shingles import ConsistentSampler, ShingleWeights, text_shingles, weighted_jaccard
+from finstat.llm.shingles import ConsistentSampler, HeldTexts, ShingleWeights, text_shingles, weighted_jaccard
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, order int"
 
@@ -82,6 +82,13 @@ def test_consistent_samples_estimate_weighted_similarity():
     assert abs(same - weighted_jaccard(*sides)) < 0.1
 
 
+def test_held_texts_compare_like_pairs():
+    texts = [*text_shingles(pa.array([" ".join(words(i, 60) + words(9, 40 * i)) for i in range(5)] + ["", None]))]
+    held = HeldTexts(texts)
+    for text in texts:
+        assert held.similarities(text) == pytest.approx([weighted_jaccard(text, other) for other in texts])
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, "word " * rng.randrange(1, 40), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
