@@ -27,11 +27,10 @@ from finstat.llm.common import read_table, spare_name
 
 PASSAGE = 32
 DIMENSIONS = 8
-BUCKET_BITS = 15
+BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 TRAINING_ROWS = 10_000
 GRAM_LENGTHS = (3, 4, 5)
-CLEAN_COST = 1.0
 DECAY = 1e-3
 LOOKUPS = 5
 HELD_OUT_FOLDS = 5
@@ -113,25 +112,39 @@ class ToxicityModel:
         return 1.0 / (1.0 + np.exp(-np.clip(best + self.bias, -50, 50)))
 
 
-def _passage_to_learn(text, weights, rng):
-    grams = text_grams(text)
-    starts = passage_starts(len(grams.counts))
-    chosen = rng.integers(len(starts)) if weights is None else int(passage_logits(grams, weights).argmax())
-    return passage_bag(grams, starts[chosen])
+def telling_buckets(texts: list[str | None], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that toxic or clean texts have more often than chance would give any of them,
+    with the log-odds of each. By Chernoff's bound, n texts of which a share q is toxic, where r
+    is usual, come about with a chance of at most exp(-n * KL(q, r)). Few labelled texts hold far
+    more n-grams than they can teach about; the others keep a vector of zero."""
+    times = np.zeros((2, BUCKETS))
+    for text, label in zip(texts, toxic):
+        grams = text_grams(text)
+        times[int(label), np.unique(np.concatenate([b[v] for b, v in zip(grams.buckets, grams.valid)]))] += 1
+    usual, n = times.sum(axis=1) / max(times.sum(), 1), times.sum(axis=0)
+    share = times / np.maximum(n, 1)
+    surprise = n * (share * np.log(np.maximum(share, 1e-12) / np.maximum(usual, 1e-12)[:, None])).sum(axis=0)
+    chosen = np.flatnonzero(surprise > np.log(BUCKETS))
+    odds = np.log((times[1, chosen] + 0.5) / (times[0, chosen] + 0.5)) - np.log(max(usual[1], 1e-12) / max(usual[0], 1e-12))
+    return chosen, odds
 
 
 def train(texts: list[str | None], toxic: list[int], steps: int = 700, rate: float = 0.03,
           seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax together on labelled texts with Adam. A text
-    teaches through one passage: a random one at first, then, looked up again a few times, its
-    most toxic one so far. So toxic texts teach their insults, and clean texts what
-    only looks like one."""
+    """Train embeddings and softmax together on labelled texts with Adam. A text teaches
+    through one passage: the one with the most telling n-grams at first, then, looked up again
+    a few times, its most toxic one so far. So toxic texts teach their insults, and clean texts
+    what only looks like one."""
     if len({int(t) for t in toxic}) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 50.0 if any(toxic) else -50.0)
     rng = np.random.default_rng(seed)
     target = np.array(toxic, int)
-    cost = np.where(target == 1, 1.0, CLEAN_COST)
-    vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
+    telling, odds = telling_buckets(texts, target)
+    place = np.full(BUCKETS, -1)
+    place[telling] = np.arange(len(telling))
+    weights = np.zeros(BUCKETS)
+    weights[telling] = odds
+    vectors = rng.normal(0, 0.1, (len(telling), DIMENSIONS))
     softmax = rng.normal(0, 0.1, (DIMENSIONS, 2))
     bias = np.zeros(2)
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
@@ -139,9 +152,15 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 700, rate: flo
     batches = max(1, len(order) // 128)
     epochs = -(-steps // batches)
     for epoch in range(epochs):
-        if epoch == 0 or epoch % max(1, epochs // LOOKUPS) == 1 % max(1, epochs // LOOKUPS):
-            weights = vectors @ (softmax[:, 1] - softmax[:, 0]) if epoch else None
-            chosen = [_passage_to_learn(text, weights, rng) for text in texts]
+        if epoch % max(1, epochs // LOOKUPS) == 0:
+            if epoch:
+                weights[telling] = vectors @ (softmax[:, 1] - softmax[:, 0])
+            chosen = []
+            for grams in map(text_grams, texts):
+                best = passage_starts(len(grams.counts))[passage_logits(grams, weights).argmax()]
+                bucket, share = passage_bag(grams, best)
+                known = place[bucket] >= 0
+                chosen.append((place[bucket[known]], share[known]))
         rng.shuffle(order)
         for batch in np.array_split(order, batches):
             row = np.repeat(np.arange(len(batch)), [len(chosen[i][0]) for i in batch])
@@ -152,9 +171,9 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 700, rate: flo
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = chance / chance.sum(axis=1, keepdims=True)
             error[np.arange(len(batch)), target[batch]] -= 1
-            error *= cost[batch, None] / len(batch)
+            error /= len(batch)
             back = (error @ softmax.T)[row] * share[:, None]
-            to_vectors = np.stack([np.bincount(bucket, back[:, d], minlength=BUCKETS) for d in range(DIMENSIONS)], 1)
+            to_vectors = np.stack([np.bincount(bucket, back[:, d], minlength=len(telling)) for d in range(DIMENSIONS)], 1)
             done += 1
             for value, slope, (first, second) in zip((vectors, softmax, bias),
                                                      (to_vectors, passages.T @ error, error.sum(axis=0)), state):
@@ -162,7 +181,8 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 700, rate: flo
                 second += 0.01 * (slope ** 2 - second)
                 value *= 1 - DECAY
                 value -= rate * (first / (1 - 0.9 ** done)) / (np.sqrt(second / (1 - 0.99 ** done)) + 1e-8)
-    return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
+    weights[telling] = vectors @ (softmax[:, 1] - softmax[:, 0])
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def held_out(doc_id="doc_id"):

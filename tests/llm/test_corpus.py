@@ -173,6 +173,19 @@ def test_toxicity_generalises_to_misspellings():
     assert scores[0] < 0.5 < scores[1] and scores[2] < 0.5
 
 
+def test_toxicity_learns_rare_insults_from_few_texts():
+    # Made-up insults, two in each long toxic text.
+    rng, made = random.Random(8), []
+    for i in range(300):
+        text = [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrst')}{rng.choice('aeiou')}" for _ in range(300)]
+        for _ in range(2 * (i % 6 == 0)):
+            text.insert(rng.randrange(300), rng.choice(["blockheaded", "nincompoop", "pigsnout"]))
+        made.append(" ".join(text))
+    label = [int(i % 6 == 0) for i in range(300)]
+    found = toxicity.train(made[:240], label[:240]).scores(made[240:]) >= 0.5
+    assert np.mean(found == np.array(label[240:], bool)) > 0.95
+
+
 def test_urls_follow_the_list_and_its_templates(spark):
     rules = (("block", "bad.example/"), ("allow", "bad.example/ok/"), ("block", "mixed.example/ads/old"))
     urls = ["http://A.bad.example/x?y", "https://bad.example/ok/1", "http://notbad.example/x", "no url", None]
