@@ -100,6 +100,10 @@ class PageLines(HTMLParser):
         while len(self.open) > depth:
             self._count(*self.open.pop(), -1)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` starts a comment that ends at the next ``>``, whatever follows."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if not self.unread:
             self.pieces.append(data)

@@ -160,6 +160,7 @@ def test_main_text_without_marks():
             + "</div><footer>Bye</footer>")
     lines = html_text.main_text(page).split("\n")
     assert len(lines) == 3 and lines[1] == "Short & kept."
+    assert html_text.main_text("<![x y]><article>a <![ b><b>c</b></article><![").startswith("a c")
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
