@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.functions.order import packed_order
-from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, SUMMARY_AMOUNTS, SUMMARY_RENAMES, INCOME, BALANCE_SHEET, CASH_FLOW
+from finstat.vocabulary import MONEY_FIELDS, MULTIPLIERS, SUMMARY_AMOUNTS, SUMMARY_RENAMES, INCOME, BALANCE_SHEET, CASH_FLOW, QUARTERLY
 
 KEY = ["stock_symbol", "duration", "period_end"]
 _MULTIPLIER_OF_TYPE = {INCOME: MULTIPLIERS[0], BALANCE_SHEET: MULTIPLIERS[1], CASH_FLOW: MULTIPLIERS[2]}
@@ -90,6 +90,33 @@ HIGHER_IS_BETTER = ["gross_margin", "net_margin", "cash_to_debt_ratio", "net_cas
 LOWER_IS_BETTER = ["foolish_flow_ratio"]
 
 
+def _value_bucket(value):
+    """A whole number that never falls as ``value`` rises, from the value alone: its sign and
+    a 32nd part of a natural-logarithm step. Doubles have fewer than 100,000 such buckets."""
+    size = F.floor(F.least(F.ln(F.abs(value)), F.lit(1000.0)) * 32) + 25_000
+    return (F.when(F.isnan(value), 1_000_000).when(value == 0, 0)
+            .otherwise(F.signum(value).cast("long") * size).cast("long"))
+
+
+def value_places(rows: DataFrame, cohort: list[str], value: str) -> DataFrame:
+    """For each distinct non-NULL ``value`` of a cohort: how many rows have it (``same``), how
+    many a smaller one (``below``) and how many any (``total``).
+
+    Equal values are counted first and places are found bucket by bucket, so no task sorts or
+    holds a whole cohort."""
+    counts = (rows.filter(F.col(value).isNotNull()).groupBy(*cohort, value).agg(F.count(F.lit(1)).alias("same"))
+              .withColumn("bucket", _value_bucket(F.col(value))))
+    everyone = Window.partitionBy(*cohort)
+    earlier = everyone.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = counts.groupBy(*cohort, "bucket").agg(F.sum("same").alias("n")).select(
+        *cohort, "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(everyone).alias("total"))
+    inside = Window.partitionBy(*cohort, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.withColumn("smaller", F.coalesce(F.sum("same").over(inside), F.lit(0)))
+            .join(buckets, [*cohort, "bucket"])
+            .select(*cohort, value, "same", (F.col("before") + F.col("smaller")).alias("below"), "total"))
+
+
 def rank_companies(measured: DataFrame) -> DataFrame:
     """Rank companies within each (duration, period_end) cohort by their measures.
 
@@ -98,24 +125,26 @@ def rank_companies(measured: DataFrame) -> DataFrame:
     company's percentiles and ``rank`` orders the cohort by score, 1 best, ties sharing
     a rank. A cohort holds at most one row per company."""
     cohort = ["duration", "period_end"]
-    measures_ = HIGHER_IS_BETTER + LOWER_IS_BETTER
-    cols = []
-    everyone = Window.partitionBy(*cohort)
-    for m in measures_:
-        # NULLs sort last, so a value's rank counts only the values worse than it; every
-        # window shares the cohort partitioning, so the ranking shuffles once.
-        order = F.col(m).asc_nulls_last() if m in HIGHER_IS_BETTER else F.col(m).desc_nulls_last()
-        n = F.count(m).over(everyone)
-        position = F.rank().over(everyone.orderBy(order)) - 1
-        pct = F.when(n > 1, position / (n - 1)).otherwise(F.lit(0.0))
-        cols.append(F.when(F.col(m).isNotNull(), pct).alias(f"{m}_pct"))
-    pct = measured.select(*KEY, *measures_, *cols)
-    names = [f"{m}_pct" for m in measures_]
-    present = F.filter(F.array(*[F.col(n) for n in names]), lambda x: x.isNotNull())
+    names = HIGHER_IS_BETTER + LOWER_IS_BETTER
+    each = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("amount"),
+                 (F.col(m) if m in HIGHER_IS_BETTER else -F.col(m)).alias("merit")) for m in names]))
+    long = measured.select(*KEY, each.alias("e")).select(*KEY, "e.*")
+    placed = long.join(value_places(long, [*cohort, "measure"], "merit"), [*cohort, "measure", "merit"], "left")
+    share = F.when(F.col("total") > 1, F.col("below") / (F.col("total") - 1)).when(F.col("total") == 1, 0.0)
+
+    def of(measure, column):
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    wide = placed.withColumn("share", share).groupBy(*KEY).agg(
+        *[of(m, "share").alias(f"{m}_pct") for m in names], *[of(m, "amount").alias(m) for m in names])
+    present = F.filter(F.array(*[F.col(f"{m}_pct") for m in names]), lambda x: x.isNotNull())
     total = F.aggregate(present, F.lit(0.0), lambda a, x: a + x)
-    scored = pct.withColumn("score", F.when(F.size(present) > 0, total / F.size(present)))
-    w = Window.partitionBy(*cohort).orderBy(F.col("score").desc_nulls_last())
-    return scored.withColumn("rank", F.rank().over(w).cast("int")).select(*KEY, "rank", "score", *names, *measures_)
+    scored = wide.withColumn("score", F.when(F.size(present) > 0, total / F.size(present))).withColumn(
+        "standing", F.coalesce("score", F.lit(-1.0)))
+    rank = (F.col("total") - F.col("below") - F.col("same") + 1).cast("int")
+    return scored.join(value_places(scored, cohort, "standing"), [*cohort, "standing"]).select(
+        *KEY, rank.alias("rank"), "score", *[f"{m}_pct" for m in names], *names)
 
 
 def sector_margins(measured: DataFrame, registry: DataFrame, under_sector: DataFrame) -> DataFrame:
@@ -130,11 +159,38 @@ def sector_margins(measured: DataFrame, registry: DataFrame, under_sector: DataF
     per_company = measured.select("stock_symbol", "duration", "period_end", "gross_margin", "net_margin") \
         .join(companies, "stock_symbol")
     rows = per_company.join(under_sector.select("sector_id", "company_id"), "company_id")
-    return rows.groupBy("sector_id", "duration", "period_end").agg(
-        F.count("gross_margin").alias("companies_with_gross_margin"),
-        F.avg("gross_margin").alias("mean_gross_margin"), F.median("gross_margin").alias("median_gross_margin"),
-        F.count("net_margin").alias("companies_with_net_margin"),
-        F.avg("net_margin").alias("mean_net_margin"), F.median("net_margin").alias("median_net_margin"))
+    group = ["sector_id", "duration", "period_end"]
+    margins = ["gross_margin", "net_margin"]
+    long = rows.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("margin"), F.col(m).alias("value")) for m in margins])).alias("e")).select(*group, "e.*")
+
+    def at(place):
+        return F.when((F.col("below") <= place) & (place < F.col("below") + F.col("same")), F.col("value"))
+
+    middle = value_places(long, [*group, "margin"], "value").select(
+        *group, "margin", at(F.floor((F.col("total") - 1) / 2)).alias("low"), at(F.floor(F.col("total") / 2)).alias("high"))
+    medians = middle.groupBy(*group).agg(*[
+        ((F.max(F.when(F.col("margin") == m, F.col("low"))) + F.max(F.when(F.col("margin") == m, F.col("high")))) / 2)
+        .alias(f"median_{m}") for m in margins])
+    means = rows.groupBy(*group).agg(*[a for m in margins for a in (
+        F.count(m).alias(f"companies_with_{m}"), F.avg(m).alias(f"mean_{m}"))])
+    return means.join(medians, group, "left").select(
+        *group, *[f"{kind}_{m}" for m in margins for kind in ("companies_with", "mean", "median")])
+
+
+def compare_eps(reported: DataFrame, financials: DataFrame, share_counts: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Reported EPS next to net income to shareholders over the newest reported share count of
+    the same quarter. ``consistent`` is whether both agree within half a cent, the rounding of
+    reported EPS, plus ``tolerance`` of it; NULL where the statements give no EPS."""
+    shares = share_counts.filter(F.col("shares").isNotNull()).groupBy("stock_symbol", "period_end").agg(
+        F.max_by("shares", F.struct("seq", "shares")).alias("shares_outstanding"))
+    income = financials.filter(F.col("duration") == QUARTERLY).select("stock_symbol", "period_end", "shareholder_net_income")
+    by_statement = F.when(F.col("shares_outstanding") > 0, F.col("shareholder_net_income") / F.col("shares_outstanding"))
+    margin = 0.005 + tolerance * F.abs("eps")
+    return (reported.select("stock_symbol", "period_end", "eps").join(income, ["stock_symbol", "period_end"])
+            .join(shares, ["stock_symbol", "period_end"], "left").withColumn("statement_eps", by_statement)
+            .select("stock_symbol", "period_end", "eps", "shareholder_net_income", "shares_outstanding", "statement_eps",
+                    (F.abs(F.col("eps") - F.col("statement_eps")) <= margin).alias("consistent")))
 
 
 def _div(a, b):

@@ -50,6 +50,13 @@ def _order(source: int, rank: Column) -> Column:
     return F.struct(F.lit(source).alias("source"), rank.cast("bigint").alias("rank"))
 
 
+def with_missing_keys(state: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``state`` with a row that has only its key for each value of ``wanted`` it lacks."""
+    missing = wanted.select(F.col(wanted.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct().join(
+        state.select(key), key, "left_anti")
+    return state.unionByName(missing, allowMissingColumns=True)
+
+
 def stored_sectors(sector_registry: DataFrame) -> DataFrame:
     """Stored sectors as merge state; among rows of one catid the larger id is newer."""
     rows = sector_registry.select("catid", "name", _order(STORED, F.col("sector_id")).alias("order"))

@@ -12,7 +12,10 @@ unclosed ``tr`` at the next row or table boundary, as browsers do.
 
 from __future__ import annotations
 
+import html
+import re
 import sys
+from html.entities import html5
 from html.parser import HTMLParser
 from typing import Iterator
 
@@ -49,6 +52,26 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _CELL = {"td", "th"}
 
 
+_HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.IGNORECASE)
+_REFERENCE = re.compile(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z0-9]+)(;?)(?=(=?))")
+
+
+def _decode_reference(found: re.Match) -> str:
+    name, end, equals = found.groups()
+    if name[0] == "#":
+        return html.unescape(found[0])
+    known = html5.get(name + end)
+    return found[0] if known is None or (equals and not end) else known
+
+
+def link_target(tag: str, parsed: str | None) -> str | None:
+    """The href of an anchor's start tag with its character references decoded as browsers do:
+    in ``?a=1&sector=5`` there is none, though ``&sect`` is a reference within text."""
+    found = _HREF.search(tag) if parsed and "&" in tag else None
+    raw = next((v for v in found.groups() if v is not None), "") if found else ""
+    return _REFERENCE.sub(_decode_reference, raw) if html.unescape(raw) == parsed else parsed
+
+
 class _PageReader(HTMLParser):
     """Collects the parts of one page; see the module docstring."""
 
@@ -101,7 +124,7 @@ class _PageReader(HTMLParser):
         if tag == "a":
             parent = self.stack[-1] if self.stack else ("", {})
             self._anchor = {
-                "href": attributes.get("href"),
+                "href": link_target(self.get_starttag_text(), attributes.get("href")),
                 "parts": [],
                 "in_secperf": any(t == "div" and a.get("id") == "secperf" for t, a in self.stack),
                 "in_sector_section": any(t == "div" and a.get("class") == "sfe-section" for t, a in self.stack),
@@ -124,6 +147,10 @@ class _PageReader(HTMLParser):
         if tag not in _VOID and self.stack and self.stack[-1][0] == tag:
             self._pop_to(len(self.stack) - 1)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` starts a comment that ends at the next ``>``, whatever follows."""
+        return self.parse_bogus_comment(i)
+
     def handle_comment(self, data):
         self._in_text = False
 
@@ -172,16 +199,10 @@ class _PageReader(HTMLParser):
 
 
 def read_page(body: str | None) -> dict:
-    """The parts of one HTML body (empty parts for a NULL or unreadable body)."""
-    empty = {"title": None, "anchors": [], "table_rows": [], "captions": []}
-    if not body:
-        return empty
+    """The parts of one HTML body; a NULL body has none."""
     reader = _PageReader()
-    try:
-        reader.feed(body)
-        return reader.finish()
-    except Exception:
-        return empty
+    reader.feed(body or "")
+    return reader.finish()
 
 
 def _arrow_schema() -> pa.Schema:

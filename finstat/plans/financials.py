@@ -19,8 +19,9 @@ from finstat.operators.items import latest_eps
 from finstat.operators.rejects import as_rejects
 from finstat.operators.relations import (companies_under_sector, resolution_rejects, resolve_companies,
                                          sector_closure)
+from finstat.plans.extraction import eps_history
 from finstat.sources import read_documents, read_input, read_table, default_store, Store
-from finstat.vocabulary import MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS
+from finstat.vocabulary import MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS, SUMMARY_RENAMES
 
 KEY = fin.KEY
 
@@ -204,6 +205,15 @@ def cash_king_margin(spark, folder):
     return _measure(spark, folder, "cash_king_margin")
 
 
+def eps_vs_statements(spark: SparkSession, folder: str, tolerance: float = 0.05) -> DataFrame:
+    """EPS of the EPS pages against the EPS that statements and reported share counts give, to
+    flag inconsistent filings."""
+    statements = financials_transfer(spark, folder)
+    amount = F.try_element_at("values", F.lit(SUMMARY_RENAMES.get("shareholder_net_income", "shareholder_net_income")))
+    return fin.compare_eps(eps_history(spark, folder), statements.withColumn("shareholder_net_income", amount),
+                           read_input(spark, folder, "share_counts"), tolerance)
+
+
 def sector_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median gross and net margin of the companies under each sector."""
     registry = read_table(spark, folder)
@@ -217,6 +227,5 @@ def rank_companies(spark: SparkSession, folder: str) -> DataFrame:
     Companies reporting the same (duration, period_end) form a cohort. In each cohort,
     every measure gives a percentile (0 worst, 1 best; companies without the measure get
     none), ``score`` is the mean of a company's percentiles, and ``rank`` orders the
-    cohort by score (1 best). A cohort holds at most one row per listed company, so its
-    size is bounded by the number of companies, not by the volume of landed data."""
+    cohort by score (1 best)."""
     return fin.rank_companies(summary_measures(spark, folder))

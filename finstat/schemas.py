@@ -6,7 +6,7 @@ not match fails the read instead of silently changing column types.
 
 from pyspark.sql import types as T
 
-from finstat.vocabulary import MONEY_FIELDS, SUMMARY_AMOUNTS, MULTIPLIERS
+from finstat.vocabulary import SUMMARY_AMOUNTS, MULTIPLIERS
 
 STATEMENT_DATA = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 
@@ -73,6 +73,14 @@ SECTOR_LINKS = T.StructType([
     T.StructField("child_id", T.LongType()),
 ])
 
+SHARE_COUNTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("stock_symbol", T.StringType()),
+    T.StructField("period_end", T.DateType()),
+    T.StructField("shares", T.LongType()),
+    T.StructField("reported_at", T.TimestampType()),
+])
+
 INPUTS = {
     "fetched_pages": FETCHED_PAGES,
     "raw_statements": RAW_STATEMENTS,
@@ -81,6 +89,7 @@ INPUTS = {
     "company_registry": COMPANY_REGISTRY,
     "sector_registry": SECTOR_REGISTRY,
     "sector_links": SECTOR_LINKS,
+    "share_counts": SHARE_COUNTS,
 }
 
 # Bad rows of every job: which job, which document or line, and why.
@@ -90,13 +99,6 @@ PRICES = "stock_symbol string, date date, open double, high double, low double,
 
 REQUESTS = "url string, kind string, stock_symbol string, duration int, doc_type int, page int"
 
-FINANCIALS_WIDE = T.StructType(
-    [T.StructField("stock_symbol", T.StringType()), T.StructField("duration", T.IntegerType()),
-     T.StructField("period_end", T.DateType()), T.StructField("quarter", T.IntegerType())]
-    + [T.StructField(f, T.DoubleType()) for f in MONEY_FIELDS]
-    + [T.StructField(m, T.DoubleType()) for m in MULTIPLIERS]
-    + [T.StructField("eps", T.DoubleType())])
-
 SUMMARY = T.StructType(
     [T.StructField("stock_symbol", T.StringType()), T.StructField("duration", T.IntegerType()),
      T.StructField("period_end", T.DateType())]

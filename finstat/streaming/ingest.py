@@ -132,7 +132,8 @@ def historic_prices(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stream_ingest(spark: SparkSession, folder: str, store: Store | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the item stream into every target table with keyed upserts and return
-    the final price table built from price items."""
+    the final price table built from price items. Sectors and companies that items only refer
+    to get rows with just their key."""
     store = store or default_store(spark, "stream_ingest")
     sector_registry = read_input(spark, folder, "sector_registry")
     company_registry = read_table(spark, folder)
@@ -146,20 +147,24 @@ def stream_ingest(spark: SparkSession, folder: str, store: Store | None = None,
         routed = it.route_items(batch)
         rejects = as_rejects(routed.filter(F.col("route") == "rejects"), "stream_ingest", "reason",
                              stock_symbol=None)
-        _, unkeyed = mg.summary_items(batch)
+        keyed, unkeyed = mg.summary_items(batch)
+        eps_rows = it.eps_summaries(batch)
+        good, bad_prices = historic_prices(batch)
         rejects = rejects.unionByName(as_rejects(unkeyed, "stream_ingest", F.lit("missing_key")))
         _merge_distinct(store, "rejects", rejects, version, ["seq", "reason"])
         sectors = mg.upsert_sectors(previous("sectors", version, lambda: mg.stored_sectors(sector_registry)), batch)
-        store.publish("sectors", sectors, version=version)
+        store.publish("sectors", mg.with_missing_keys(
+            sectors, "catid", mg.company_items(batch).select("sector_catid")), version=version)
         edges = mg.merge_sector_edges(
             previous("sector_edges", version, lambda: mg.stored_edges(sector_registry, links)), batch)
         store.publish("sector_edges", edges, version=version)
         companies = mg.upsert_companies(
             previous("companies", version, lambda: mg.stored_companies(company_registry, sector_registry)), batch)
-        store.publish("companies", companies, version=version)
+        symbols = [rows.select("stock_symbol") for rows in (keyed, eps_rows, good)]
+        store.publish("companies", mg.with_missing_keys(
+            companies, "stock_symbol", symbols[0].union(symbols[1]).union(symbols[2])), version=version)
         summaries = mg.upsert_summary_financials(previous("summary_financials", version), batch)
         store.publish("summary_financials", summaries, version=version)
-        eps_rows = it.eps_summaries(batch)
         prev_eps = previous("eps", version)
         eps_all = eps_rows if prev_eps is None else prev_eps.unionByName(eps_rows)
         eps = eps_all.groupBy("stock_symbol", "duration", "period_end").agg(
@@ -168,7 +173,6 @@ def stream_ingest(spark: SparkSession, folder: str, store: Store | None = None,
         store.publish("eps", eps, version=version)
         raw = it.raw_statement_items(batch)
         raw.write.mode("overwrite").parquet(store.path(f"raw_statements/rows/batch={version}"))
-        good, bad_prices = historic_prices(batch)
         store.publish("prices", pr.upsert_prices(previous("prices", version), good), version=version)
         _merge_distinct(store, "price_rejects", bad_prices, version, ["seq"])
 

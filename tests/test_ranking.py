@@ -63,3 +63,14 @@ def test_eps_history_newest_entry_wins(spark, scratch):
     df.withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{scratch}/fetched_pages.parquet")
     rows = [tuple(r) for r in eps_history(spark, scratch).collect()]
     assert rows == [("X:A", dt.date(2013, 6, 30), 0.30, 2)]
+
+
+def test_eps_against_statements(spark):
+    day = dt.date(2013, 6, 30)
+    reported = spark.createDataFrame([(s, day, 0.5) for s in "ABCD"] + [("E", day, 1.0)], "stock_symbol string, period_end date, eps double")
+    income = spark.createDataFrame([("A", 1, day, 100.0), ("A", 2, day, 7.0), ("B", 1, day, 100.0), ("C", 1, day, None), ("D", 1, day, 9.0)],
+                                   "stock_symbol string, duration int, period_end date, shareholder_net_income double")
+    counts = spark.createDataFrame([(1, "A", day, 100), (2, "A", day, 200), (3, "A", day, None), (4, "B", day, 1000), (5, "C", day, 9), (6, "D", day, 0)],
+                                   "seq long, stock_symbol string, period_end date, shares long")
+    got = {r.stock_symbol: (r.shares_outstanding, r.statement_eps, r.consistent) for r in fin.compare_eps(reported, income, counts).collect()}
+    assert got == {"A": (200, 0.5, True), "B": (1000, 0.1, False), "C": (9, None, None), "D": (0, None, None)}

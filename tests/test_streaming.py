@@ -55,6 +55,7 @@ def test_statement_stream_equals_batch(spark, data_dir, scratch):
 
 
 def test_item_stream_equals_batch_upserts(spark, data_dir, scratch):
+    from finstat.operators import items as item_rows
     from finstat.operators import merge as mg
     folder = str(data_dir / "odd")
     split_table(spark, folder, "crawl_items", scratch, 4)
@@ -73,6 +74,16 @@ def test_item_stream_equals_batch_upserts(spark, data_dir, scratch):
         .select("stock_symbol", "name", "sector_catid"),
         "summary_financials": mg.drop_orders(mg.upsert_summary_financials(None, items)),
     }
+    keyed, _ = mg.summary_items(items)
+    named = keyed.select("stock_symbol").union(ingest.historic_prices(items)[0].select("stock_symbol")).union(
+        item_rows.eps_summaries(items).select("stock_symbol"))
+    stubs = {r[0] for r in named.collect()} - {r[0] for r in expected["companies"].collect()} - {None}
+    companies = {r.stock_symbol: (r.name, r.sector_catid) for r in store.read("companies").collect()}
+    assert stubs and all(companies[symbol] == (None, None) for symbol in stubs)
+    used = {catid for _, catid in companies.values()} - {None}
+    assert used <= {r.catid for r in store.read("sectors").collect()}
+    expected["companies"] = mg.with_missing_keys(expected["companies"], "stock_symbol", named)
+    expected["sectors"] = mg.with_missing_keys(expected["sectors"], "catid", mg.company_items(items).select("sector_catid"))
     for name, batch in expected.items():
         streamed = store.read(name).select(*batch.columns)
         assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr), name
