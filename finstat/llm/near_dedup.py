@@ -224,14 +224,15 @@ def _groups(classes: DataFrame, docs: DataFrame, shared, similarity: float) -> D
     hubs = members.groupBy("band").agg(F.max(F.struct("company", "id"))["id"].alias("hub"))
     pairs = members.join(hubs, "band").filter("id != hub").select("hub", "id").distinct()
     links = settle(_hub_links(pairs, classes, docs, shared, similarity))
-    first = _grouped(classes.select("id"), links)
-    across = settle(_links_across(members.join(first, "id"), classes, docs, shared, similarity))
-    return first if across.isEmpty() else _grouped(classes.select("id"), links.unionByName(across))
-
-
-def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     found = connected_components(links).withColumnRenamed("node", "id")
-    return settle(nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("group")))
+    first = settle(classes.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("group")))
+    across = settle(_links_across(members.join(first, "id"), classes, docs, shared, similarity))
+    if across.isEmpty():
+        return first
+    ends = [first.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group")) for end in ("a", "b")]
+    between = across.join(ends[0], "a").join(ends[1], "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+    joined = connected_components(between).withColumnRenamed("node", "group")
+    return settle(first.join(joined, "group", "left").select("id", F.coalesce("component", "group").alias("group")))
 
 
 def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
