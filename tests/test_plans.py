@@ -52,8 +52,10 @@ def test_per_document_work_does_not_shuffle(spark, data_dir):
                              plan(df))
 
 
-def test_ranking_shuffles_once(spark):
+def test_ranking_never_sorts_a_whole_cohort(spark):
     from finstat.operators import financials as fin
     cols = ", ".join(f"{m} double" for m in fin.HIGHER_IS_BETTER + fin.LOWER_IS_BETTER)
     measured = spark.createDataFrame([], f"stock_symbol string, duration int, period_end date, {cols}")
-    assert plan(fin.rank_companies(measured)).count("Exchange hashpartitioning") == 1
+    windows = [line for line in plan(fin.rank_companies(measured)).splitlines() if "Window [" in line]
+    # Windows run over the values of one bucket, or over the totals of a cohort's buckets.
+    assert windows and all("bucket#" in w or "sum(n#" in w for w in windows)
