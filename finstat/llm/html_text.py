@@ -14,6 +14,7 @@ long pages are read whole; repeated rows give the same text each.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -43,8 +44,16 @@ BESIDE_NAMES = re.compile(
     r"cookies|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|"
     r"respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo)"
     r"(?:$|[\s_-])", re.IGNORECASE)
-# An open element of these kinds ends where another one of the same kind starts.
-SELF_CLOSING = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
+# Start tags that end an open element whose end tag was left out: the kinds of element that they end, and the kinds
+# around them beyond which they end nothing.
+ENDS = {"li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select",)),
+        **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+        **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))), "tr": (("tr", "caption"), ("table",)),
+        **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr", "caption"), ("table",)))}
+# Start tags that end an open paragraph.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dd", "div", "dl", "dt",
+                  "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
+                  "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul"}
 
 
 class PageLines(HTMLParser):
@@ -57,6 +66,8 @@ class PageLines(HTMLParser):
         self.pieces: list[str] = []
         self.linked = 0
         self.open: list[tuple[str, bool]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks = [-1]
         self.unread = self.beside = self.article = self.links = 0
 
     def end_line(self):
@@ -71,6 +82,28 @@ class PageLines(HTMLParser):
         self.article += by * (tag in ("article", "main"))
         self.links += by * (tag == "a")
 
+    def _last(self, tags) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def _close(self, depth: int):
+        """End all elements from ``depth`` on."""
+        if any(beside for _, beside in self.open[depth:]):
+            self.end_line()
+        while len(self.open) > depth:
+            tag, beside = self.open.pop()
+            if not tag:
+                continue
+            self.places[tag].pop()
+            if tag not in INLINE:
+                self.blocks.pop()
+            self._count(tag, beside, -1)
+
+    def _close_omitted(self, kinds, around):
+        fence = self._last(around)
+        depth = min((i for kind in kinds for i in self.places[kind][-1:] if i > fence), default=None)
+        if depth is not None:
+            self._close(depth)
+
     def handle_starttag(self, tag, attrs):
         if tag in ("br", "wbr"):
             self.pieces.append(" " if tag == "br" else "")
@@ -81,24 +114,33 @@ class PageLines(HTMLParser):
             names and tag not in ("html", "body", "article", "main") and BESIDE_NAMES.search(names))
         if tag not in INLINE or beside:
             self.end_line()
+        if tag in ENDS_PARAGRAPH:
+            self._close_omitted(("p",), ("table", "button"))
+        if tag in ENDS:
+            self._close_omitted(*ENDS[tag])
         if tag in VOID:
             return
-        if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
-            self._count(*self.open.pop(), -1)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
         self.open.append((tag, beside))
         self._count(tag, beside, 1)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_line()
-        depth = next((i for i in range(len(self.open) - 1, max(len(self.open) - 64, 0) - 1, -1)
-                      if self.open[i][0] == tag), None)
-        if depth is None:
+        if not self.places[tag]:
             return
-        if any(beside for _, beside in self.open[depth:]):
+        depth = self.places[tag][-1]
+        if tag not in INLINE or self.blocks[-1] < depth:
+            self._close(depth)
+            return
+        # An inline element that ends inside a later block leaves the block open.
+        if self.open[depth][1]:
             self.end_line()
-        while len(self.open) > depth:
-            self._count(*self.open.pop(), -1)
+        self._count(*self.open[depth], -1)
+        self.places[tag].pop()
+        self.open[depth] = ("", False)
 
     def parse_marked_section(self, i, report=1):
         """``<![`` starts a comment that ends at the next ``>``, whatever follows."""

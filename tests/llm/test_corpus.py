@@ -164,6 +164,18 @@ def test_main_text_without_marks():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_after_omitted_end_tags():
+    text = "Some long text here. " * 8
+    for rows in ("<table>" + "<tr><td>a<td>b" * 100 + "</table>", "<dl>" + "<dt>a<dd>b" * 100 + "</dl>",
+                 "<section>" * 100 + "a"):
+        assert html_text.main_text(f"<aside>{rows}</aside><div>{text}</div>") == text.strip()
+    reader = html_text.PageLines()
+    reader.feed("<table>" + "<tr><td>a<td><p>b" * 100)
+    assert [tag for tag, _ in reader.open] == ["table", "tr", "td", "p"]
+    assert html_text.main_text(f"<b>x<aside>{text}</b>{text}</aside><div>{text}</div>").endswith(text.strip())
+    assert html_text.main_text(f"<b><aside>x</b>{text}</aside>") == ""
+
+
 def test_toxicity_generalises_to_misspellings():
     rng = random.Random(5)
     clean = [" ".join(words(i, 60)) for i in range(200)]
