@@ -4,8 +4,8 @@ A page becomes lines, one per block element. Text in elements that are never par
 article (menus, forms, scripts, adverts, comments) weighs nothing and ends a run of text.
 Sliding windows over the lines sum up text lengths without links; text surges where a
 window's sum rises above one threshold and dives where it falls below a lower one, and all
-lines between are kept, short ones too. A line that the page itself marks as part of its
-article weighs enough to surge alone.
+lines between are kept, short ones too. A line that the page itself marks as part of an article, and
+that is not mostly links, weighs somewhat more. Where no text surges, the marked lines are kept.
 
 Defined results: NULL and empty pages, and pages without such text, give an empty text; very
 long pages are read whole; repeated rows give the same text each.
@@ -26,6 +26,8 @@ from finstat.llm.common import read_table
 WINDOW = 3
 SURGE = 80
 DIVE = 30
+# A marked line alone keeps text from diving.
+MARKED = DIVE
 
 # Elements without text of their own page, that are never part of an article's text.
 UNREAD = {"script", "style", "noscript", "template", "svg", "math", "head", "title", "iframe", "object", "canvas",
@@ -185,10 +187,11 @@ def kept_lines(weights: list[int]) -> list[bool]:
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line."""
     lines = page_lines(page)
-    marked = any(article and not beside for _, _, beside, article in lines)
-    weights = [0 if beside or (marked and not article) else length + SURGE * article
-               for _, length, beside, article in lines]
-    return "\n".join(line[0] for line, kept in zip(lines, kept_lines(weights)) if kept)
+    kept = kept_lines([0 if beside else length + MARKED * (article and 2 * length > len(text))
+                       for text, length, beside, article in lines])
+    if not any(kept):
+        kept = [article and not beside for _, _, beside, article in lines]
+    return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 def extract_text(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:

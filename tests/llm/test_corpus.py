@@ -176,6 +176,14 @@ def test_main_text_after_omitted_end_tags():
     assert html_text.main_text(f"<b><aside>x</b>{text}</aside>") == ""
 
 
+def test_main_text_beside_marked_teasers():
+    text = "Some long text here. " * 8
+    teasers = "<article><h2><a href=/b>Another story of this week</a></h2></article>" * 5
+    assert html_text.main_text(f"{teasers}<div>{text}</div><div>Short.</div>").split("\n")[-2:] == [text.strip(), "Short."]
+    assert "Another" not in html_text.main_text(f"{teasers}<div>{text}</div>")
+    assert html_text.main_text("<div>x</div><article><p>Short.</article>") == "Short."
+
+
 def test_toxicity_generalises_to_misspellings():
     rng = random.Random(5)
     clean = [" ".join(words(i, 60)) for i in range(200)]
