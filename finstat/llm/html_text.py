@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over lines.
 
-A page becomes lines, one per block element. Text in elements that are never part of an
-article (menus, forms, scripts, adverts, comments) weighs nothing and ends a run of text.
+A page becomes lines, one per block element. Text in elements beside the article (menus, forms,
+adverts, comments) weighs nothing and ends a run of text; an element of that look that holds most
+of the page's text, such as a form around the whole page, is not beside it.
 Sliding windows over the lines sum up text lengths without links; text surges where a
 window's sum rises above one threshold and dives where it falls below a lower one, and all
 lines between are kept, short ones too. A line that the page itself marks as part of an article, and
@@ -13,7 +14,6 @@ long pages are read whole; repeated rows give the same text each.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from html.parser import HTMLParser
 
@@ -28,11 +28,13 @@ SURGE = 80
 DIVE = 30
 # A marked line alone keeps text from diving.
 MARKED = DIVE
+# Text in a marked article counts so many times when regions of a page are compared.
+MARKED_SHARE = 4
 
 # Elements without text of their own page, that are never part of an article's text.
 UNREAD = {"script", "style", "noscript", "template", "svg", "math", "head", "title", "iframe", "object", "canvas",
           "audio", "video"}
-# Elements beside an article.
+# Elements beside an article. All but forms hold it only where it is marked.
 BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
 # Inline elements: they do not start a new line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
@@ -41,11 +43,16 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 # Elements that have no end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Words in class, id and role values of elements beside an article.
-BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|"
-    r"cookies|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|"
-    r"respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+BESIDE_WORDS = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
+    "header menu modal nav navbar navigation newsletter notice pagination popup promo related respond share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
+# Words that leave the meaning of such a name as it is; "has-sidebar" or "no-comments" tell of something else.
+NEUTRAL_WORDS = set(
+    "area article articles bar blog body bottom box button buttons block container content desktop entries entry fixed "
+    "form global group icons inner item items label layer leaderboard left link links list main mobile outer page panel "
+    "post posts primary recent right secondary section site slot sticky text thread title top unit user wrap "
+    "wrapper".split())
 # Start tags that end an open element whose end tag was left out: the kinds of element that they end, and the kinds
 # around them beyond which they end nothing.
 ENDS = {"li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select",)),
@@ -58,29 +65,55 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "detail
                   "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul"}
 
 
+def names_beside(names: str) -> bool:
+    """Whether one of the names, taken whole, is that of an element beside an article."""
+    for name in names.lower().split():
+        words = name.replace("_", "-").split("-")
+        if not BESIDE_WORDS.isdisjoint(words) and all(
+                w in BESIDE_WORDS or w in NEUTRAL_WORDS or w.isdigit() or not w for w in words):
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
-    """Lines of a page: text, its length without links, whether it lies beside the article, and
-    whether in a marked one."""
+    """Lines of a page: text, its length without links, the region it lies in, and whether in a
+    marked article. Region 0 is the page; each element that looks like one beside the article is
+    a region of its own, until ``beside`` compares what they hold."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, bool]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.pieces: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, int]] = []
         self.places: dict[str, list[int]] = defaultdict(list)
         self.blocks = [-1]
-        self.unread = self.beside = self.article = self.links = 0
+        self.unread = self.region = self.article = self.links = 0
+        # Of each region: the one around it, the marked articles around it, the weight of its text outside marked
+        # articles of its own, and the text it holds by that weight.
+        self.around, self.articles, self.plain, self.held = [0], [0], [1], [0]
 
     def end_line(self):
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append((text, max(len(text) - self.linked, 1), self.beside > 0, self.article > 0))
+            length, region = len(text) - self.linked, self.region
+            self.held[region] += length * (MARKED_SHARE if self.article > self.articles[region] else self.plain[region])
+            self.lines.append((text, max(length, 1), region, self.article > 0))
         self.pieces, self.linked = [], 0
 
-    def _count(self, tag: str, beside: bool, by: int):
+    def beside(self) -> list[bool]:
+        """For each region, whether it lies beside the article: all do except the one that holds
+        most text and those around it."""
+        beside = [True] * len(self.held)
+        region = self.held.index(max(self.held))
+        while region:
+            beside[region] = False
+            region = self.around[region]
+        beside[0] = False
+        return beside
+
+    def _count(self, tag: str, by: int):
         self.unread += by * (tag in UNREAD)
-        self.beside += by * beside
         self.article += by * (tag in ("article", "main"))
         self.links += by * (tag == "a")
 
@@ -89,16 +122,18 @@ class PageLines(HTMLParser):
 
     def _close(self, depth: int):
         """End all elements from ``depth`` on."""
-        if any(beside for _, beside in self.open[depth:]):
+        if any(region for _, region in self.open[depth:]):
             self.end_line()
         while len(self.open) > depth:
-            tag, beside = self.open.pop()
+            tag, region = self.open.pop()
             if not tag:
                 continue
+            if region:
+                self.region = self.around[region]
             self.places[tag].pop()
             if tag not in INLINE:
                 self.blocks.pop()
-            self._count(tag, beside, -1)
+            self._count(tag, -1)
 
     def _close_omitted(self, kinds, around):
         fence = self._last(around)
@@ -113,7 +148,7 @@ class PageLines(HTMLParser):
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         in_article_head = tag == "header" and self.article > 0
         beside = (tag in BESIDE and not in_article_head) or bool(
-            names and tag not in ("html", "body", "article", "main") and BESIDE_NAMES.search(names))
+            names and tag not in ("html", "body", "article", "main") and names_beside(names))
         if tag not in INLINE or beside:
             self.end_line()
         if tag in ENDS_PARAGRAPH:
@@ -125,8 +160,14 @@ class PageLines(HTMLParser):
         self.places[tag].append(len(self.open))
         if tag not in INLINE:
             self.blocks.append(len(self.open))
-        self.open.append((tag, beside))
-        self._count(tag, beside, 1)
+        if beside:
+            self.around.append(self.region)
+            self.articles.append(self.article)
+            self.plain.append(int(tag not in BESIDE or tag == "form"))
+            self.held.append(0)
+            self.region = len(self.held) - 1
+        self.open.append((tag, self.region if beside else 0))
+        self._count(tag, 1)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -134,15 +175,13 @@ class PageLines(HTMLParser):
         if not self.places[tag]:
             return
         depth = self.places[tag][-1]
-        if tag not in INLINE or self.blocks[-1] < depth:
+        if tag not in INLINE or self.blocks[-1] < depth or self.open[depth][1]:
             self._close(depth)
             return
         # An inline element that ends inside a later block leaves the block open.
-        if self.open[depth][1]:
-            self.end_line()
-        self._count(*self.open[depth], -1)
+        self._count(tag, -1)
         self.places[tag].pop()
-        self.open[depth] = ("", False)
+        self.open[depth] = ("", 0)
 
     def parse_marked_section(self, i, report=1):
         """``<![`` starts a comment that ends at the next ``>``, whatever follows."""
@@ -155,11 +194,14 @@ class PageLines(HTMLParser):
 
 
 def page_lines(page: str | None) -> list[tuple[str, int, bool, bool]]:
+    """Lines of a page: text, its length without links, whether it lies beside the article, and
+    whether in a marked one."""
     reader = PageLines()
     reader.feed(page or "")
     reader.close()
     reader.end_line()
-    return reader.lines
+    beside = reader.beside()
+    return [(text, length, beside[region], article) for text, length, region, article in reader.lines]
 
 
 def kept_lines(weights: list[int]) -> list[bool]:

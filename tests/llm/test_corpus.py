@@ -184,6 +184,16 @@ def test_main_text_beside_marked_teasers():
     assert html_text.main_text("<div>x</div><article><p>Short.</article>") == "Short."
 
 
+def test_main_text_in_elements_around_the_page():
+    text = "Some long text here. " * 8
+    body = f"<nav>Home</nav><div>{text}</div><div class='site-footer'>{'All rights reserved. ' * 5}</div>"
+    for start, end in (("<form>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"), ("<div id=no-comments>", "</div>"),
+                       ("<form><div class=widget>", "</div></form>")):
+        assert html_text.main_text(f"{start}{body}{end}<footer>Bye</footer>") == text.strip()
+    assert html_text.main_text(f"<aside><main><p>{text}</main></aside>") == text.strip()
+    assert html_text.main_text(f"<div>{text * 6}</div><aside><article>{text}</article></aside>") == (text * 6).strip()
+
+
 def test_toxicity_generalises_to_misspellings():
     rng = random.Random(5)
     clean = [" ".join(words(i, 60)) for i in range(200)]
