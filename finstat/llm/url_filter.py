@@ -1,11 +1,13 @@
 """URL filter: a domain list, and path templates learnt from it for all other urls.
 
 The list's verdicts label the urls that it reaches. Per host, paths form a tree of segments.
-Level by level, a segment stays literal only where it is frequent under its parent and its
-share of blocked urls differs from its siblings' by more than chance; rare segments (ids, dates,
-slugs) and branches that look alike become one wildcard branch. A template is blocked when its
-labelled urls are mostly blocked, smoothed towards allowing by its urls without a label. Everything runs as DataFrame operations
-over distinct paths with counts, so a busy host costs no more than its distinct paths.
+Level by level, a segment stays literal only where its share of blocked urls differs from its
+siblings' by more than chance, however rare it is; all others (ids, dates, slugs and branches that
+look alike) become one wildcard branch. The more siblings there are, the more of them differ by
+chance, so the test allows for their number. A template is blocked when its labelled urls are
+mostly blocked, smoothed towards allowing by its urls without a label. Everything runs as
+DataFrame operations over distinct paths with counts, so a busy host costs no more than its
+distinct paths.
 
 Defined results: a NULL url or one without ``://`` has an empty host and path and is allowed
 unless a rule says otherwise; segments beyond ``DEPTH`` are one wildcard; repeated rows are
@@ -14,7 +16,9 @@ judged each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 import string
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +28,8 @@ from finstat.llm.common import broadcast_within, read_table, settle
 # Verdict and rule: a domain, which includes its subdomains, and the start of a path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 DEPTH = 6
-FREQUENT_SHARE = 0.05
-FREQUENT_URLS = 5
-DIFFERENT = 2.0
+# A difference is more than chance where chance gives it less often than one of two standard deviations.
+CHANCE = 0.0455
 SMOOTHING = 2.0
 UNLABELLED = 0.25
 PURE = 0.5
@@ -49,6 +52,44 @@ def matching_rule(host, path, rules=RULES):
     return F.coalesce(*found, F.lit(None))
 
 
+def _log_factorial(n):
+    """Stirling's series; its error is below 0.001 from 1 on."""
+    n = n.cast("double")
+    series = n * F.log(n) - n + F.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n * n * n)
+    return F.when(n < 2, 0.0).otherwise(series)
+
+
+def differs(urls, blocked, all_urls, all_blocked, siblings):
+    """Whether a branch has more or fewer blocked urls than chance gives to any of ``siblings``
+    branches when it deals the blocked ones out among all urls (Fisher's exact test)."""
+    more = blocked * all_urls > all_blocked * urls
+    marked = F.when(more, blocked).otherwise(urls - blocked)
+    all_marked = F.when(more, all_blocked).otherwise(all_urls - all_blocked)
+    cells = [marked, all_marked - marked, urls - marked, all_urls - all_marked - urls + marked]
+    sums = [urls, all_urls - urls, all_marked, all_urls - all_marked]
+    log_chance = (sum(map(_log_factorial, sums)) - _log_factorial(all_urls) - sum(map(_log_factorial, cells)))
+    # Still more uneven outcomes get rarer at least as fast as the next one does.
+    next_one = cells[1] * cells[2] / ((cells[0] + 1) * (cells[3] + 1))
+    return (next_one < 1) & (2 * siblings * F.exp(log_chance) < CHANCE * (1 - next_one))
+
+
+def literal_segments(branches: DataFrame) -> DataFrame:
+    """Host, template and segment of the ``branches`` that stay literal. Each one found leaves the
+    wildcard branch, whose others are then compared among themselves."""
+    found = []
+    while True:
+        siblings = branches.groupBy("host", "template").agg(
+            F.sum("urls").alias("all_urls"), F.sum("blocked").alias("all_blocked"), F.count(F.lit(1)).alias("siblings"))
+        mixed = siblings.filter("siblings > 1 and all_blocked > 0 and all_blocked < all_urls")
+        tested = settle(branches.join(broadcast_within(settle(mixed)), ["host", "template"]).select(
+            "host", "template", "segment", "urls", "blocked",
+            differs(*map(F.col, ("urls", "blocked", "all_urls", "all_blocked", "siblings"))).alias("literal")))
+        found.append(tested.filter("literal").select("host", "template", "segment"))
+        if found[-1].isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        branches = tested.filter("not literal").drop("literal")
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """``paths`` (host, path, urls, labelled, blocked) with the template of each path."""
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
@@ -57,16 +98,7 @@ def path_templates(paths: DataFrame) -> DataFrame:
         here = tree.withColumn("segment", F.get("segments", F.lit(level)))
         branches = here.filter("segment is not null").groupBy("host", "template", "segment").agg(
             F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
-        parents = branches.groupBy("host", "template").agg(
-            F.sum("urls").alias("all_urls"), F.sum("blocked").alias("all_blocked"))
-        rest, rest_blocked = F.col("all_urls") - F.col("urls"), F.col("all_blocked") - F.col("blocked")
-        share = (F.col("all_blocked") + 1) / (F.col("all_urls") + 2)
-        spread = F.sqrt(share * (1 - share) * (1 / (F.col("urls") + 1) + 1 / (rest + 1)))
-        apart = F.abs((F.col("blocked") + share) / (F.col("urls") + 1) - (rest_blocked + share) / (rest + 1))
-        literal = (branches.join(parents, ["host", "template"])
-                   .filter((F.col("urls") >= FREQUENT_URLS) & (F.col("urls") >= FREQUENT_SHARE * F.col("all_urls")))
-                   .filter(apart > DIFFERENT * spread)
-                   .select("host", "template", "segment", F.col("segment").alias("literal")))
+        literal = literal_segments(settle(branches)).withColumn("literal", F.col("segment"))
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("literal", F.lit("*"))))
         tree = settle(here.join(broadcast_within(settle(literal)), ["host", "template", "segment"], "left")
                       .select("host", "path", "urls", "labelled", "blocked", "segments",

@@ -229,6 +229,17 @@ def test_urls_follow_the_list_and_its_templates(spark):
     assert (got[45].rule, got[45].verdict, got[46].verdict) == (None, "block", "allow")
 
 
+def test_rare_clean_sections_are_not_blocked_with_their_siblings(spark):
+    shares = {"hot": {"en": 180, "de": 8, "fr": 6, "es": 6}, "even": {"a": 60, "de": 60, "fr": 1, "es": 2},
+              "small": {"en": 4, "de": 4, "fr": 2}}
+    urls = [f"http://{host}.example/{section}/{i}" for host, sections in shares.items()
+            for section, n in sections.items() for i in range(n)]
+    rules = [("block", f"{host}.example/de/") for host in shares]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(got) == len(urls)
+    assert {r.path.split("/")[1] for r in got if r.verdict == "block"} == {"de"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://A.example:80/x#f", 1, "response", {"ETag": '"a"', "Content-Length": "9", "Age": "1"}),
             (2, "http://a.example/x", 5, "response", {"ETag": '"b"'}),
