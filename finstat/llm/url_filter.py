@@ -10,8 +10,8 @@ DataFrame operations over distinct paths with counts, so a busy host costs no mo
 distinct paths.
 
 Defined results: a NULL url or one without ``://`` has an empty host and path and is allowed
-unless a rule says otherwise; segments beyond ``DEPTH`` are one wildcard; repeated rows are
-judged each; an empty table gives an empty result.
+unless a rule says otherwise; paths are read to their last segment; repeated rows are judged
+each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from finstat.llm.common import broadcast_within, read_table, settle
 
 # Verdict and rule: a domain, which includes its subdomains, and the start of a path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-DEPTH = 6
 # A difference is more than chance where chance gives it less often than one of two standard deviations.
 CHANCE = 0.0455
 SMOOTHING = 2.0
@@ -73,39 +72,54 @@ def differs(urls, blocked, all_urls, all_blocked, siblings):
     return (next_one < 1) & (2 * siblings * F.exp(log_chance) < CHANCE * (1 - next_one))
 
 
-def literal_segments(branches: DataFrame) -> DataFrame:
+def literal_segments(branches: DataFrame, siblings: DataFrame) -> DataFrame | None:
     """Host, template and segment of the ``branches`` that stay literal. Each one found leaves the
     wildcard branch, whose others are then compared among themselves."""
     found = []
-    while True:
-        siblings = branches.groupBy("host", "template").agg(
-            F.sum("urls").alias("all_urls"), F.sum("blocked").alias("all_blocked"), F.count(F.lit(1)).alias("siblings"))
-        mixed = siblings.filter("siblings > 1 and all_blocked > 0 and all_blocked < all_urls")
-        tested = settle(branches.join(broadcast_within(settle(mixed)), ["host", "template"]).select(
+    while not siblings.filter("siblings > 1").isEmpty():
+        tested = settle(branches.join(broadcast_within(siblings), ["host", "template"]).select(
             "host", "template", "segment", "urls", "blocked",
             differs(*map(F.col, ("urls", "blocked", "all_urls", "all_blocked", "siblings"))).alias("literal")))
-        found.append(tested.filter("literal").select("host", "template", "segment"))
-        if found[-1].isEmpty():
-            return reduce(DataFrame.unionByName, found)
+        literal = tested.filter("literal").select("host", "template", "segment")
+        if literal.isEmpty():
+            break
+        found.append(literal)
         branches = tested.filter("not literal").drop("literal")
+        siblings = mixed_branches(branches)
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
+def mixed_branches(branches: DataFrame) -> DataFrame:
+    """Parents of ``branches`` with blocked and other urls; only below them is there something to tell apart."""
+    return settle(branches.groupBy("host", "template").agg(
+        F.sum("urls").alias("all_urls"), F.sum("blocked").alias("all_blocked"), F.count(F.lit(1)).alias("siblings"))
+        .filter("all_blocked > 0 and all_blocked < all_urls"))
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, urls, labelled, blocked) with the template of each path."""
+    """``paths`` (host, path, urls, labelled, blocked) with the template of each path. It ends in
+    wildcards from the level on where no branch has both blocked and other urls."""
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    tree = paths.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    tree, level = paths.withColumn("segments", segments).withColumn("template", F.lit("")), 0
+    while True:
         here = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = here.filter("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
-        literal = literal_segments(settle(branches)).withColumn("literal", F.col("segment"))
-        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("literal", F.lit("*"))))
-        tree = settle(here.join(broadcast_within(settle(literal)), ["host", "template", "segment"], "left")
-                      .select("host", "path", "urls", "labelled", "blocked", "segments",
-                              F.concat("template", step).alias("template")))
-        if tree.filter(F.size("segments") > level + 1).isEmpty():
-            break
-    return tree.drop("segments")
+        branches = settle(here.filter("segment is not null").groupBy("host", "template", "segment").agg(
+            F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked")))
+        mixed = mixed_branches(branches)
+        if mixed.isEmpty():
+            rest = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - level, F.lit(0)))
+            return tree.withColumn("template", F.concat("template", rest)).drop("segments")
+        literal = literal_segments(branches, mixed)
+        name = F.lit("*")
+        if literal is not None:
+            here = here.join(broadcast_within(literal.withColumn("literal", F.col("segment"))),
+                             ["host", "template", "segment"], "left")
+            name = F.coalesce("literal", name)
+        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), name))
+        tree = here.select("host", "path", "urls", "labelled", "blocked", "segments",
+                           F.concat("template", step).alias("template"))
+        tree = tree if literal is None else settle(tree)
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:

@@ -240,6 +240,14 @@ def test_rare_clean_sections_are_not_blocked_with_their_siblings(spark):
     assert {r.path.split("/")[1] for r in got if r.verdict == "block"} == {"de"}
 
 
+def test_urls_part_at_any_depth(spark):
+    start = "http://deep.example/a/b/c/d/e/f/g"
+    urls = [f"{start}/{section}/{i}" for section in ("ads", "news") for i in range(30)] + [f"{start}/ads/x/{'y/' * 50}"]
+    rules = [("block", f"deep.example/a/b/c/d/e/f/g/ads/{i}") for i in range(10)]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(30))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://A.example:80/x#f", 1, "response", {"ETag": '"a"', "Content-Length": "9", "Age": "1"}),
             (2, "http://a.example/x", 5, "response", {"ETag": '"b"'}),
