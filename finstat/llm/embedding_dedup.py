@@ -11,9 +11,9 @@ Pivots only decide how much is copied, never which pairs are found. There is one
 many dimensions every cell needs most of them, and fewer cells cost less.
 
 Defined results: identical vectors are one point with a count, so copies do not multiply
-pairs. Vectors that are NULL, empty, zero, of another length than most, or hold NULL or
-non-finite components are linked with nothing. Each repeated row is a vector of its own. An
-empty table gives an empty result.
+pairs. Vectors of different lengths are never linked; each length is joined on its own. Vectors
+that are NULL, empty, zero, or hold NULL or non-finite components are linked with nothing. Each
+repeated row is a vector of its own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -77,12 +77,21 @@ def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOCK) -> DataFrame:
     """From (vec_id, embedding): one row per vector with vec_id, n_links, component_id, kept."""
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
-    usable = F.coalesce((F.size("vector") == (sizes["n"] if sizes else 0)) & F.exists("vector", lambda x: x != 0)
+    usable = F.coalesce(F.exists("vector", lambda x: x != 0)
                         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))),
                         F.lit(False))
     rows = rows.withColumn("usable", usable)
-    points = settle(rows.filter("usable").groupBy("vector").agg(
+    linked = rows.filter("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                              F.col("vec_id").alias("component_id"))
+    for (size,) in sorted(rows.filter("usable").select(F.size("vector")).distinct().collect()):
+        alike = rows.filter(F.col("usable") & (F.size("vector") == size)).select("vec_id", "vector")
+        linked = linked.unionByName(_link_length(alike, cosine, block))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _link_length(rows: DataFrame, cosine: float, block: int) -> DataFrame:
+    """vec_id, n_links and component_id of usable vectors of one length."""
+    points = settle(rows.groupBy("vector").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .withColumn("point", F.monotonically_increasing_id()))
     pivots = choose_pivots(points, min(max(-(-points.count() // block), 1), MOST_PIVOTS))
@@ -94,10 +103,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOCK)
                    .select("vector", "first_id", F.coalesce("component", "point").alias("group"),
                            (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     least = known.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    joined = rows.filter("usable").join(known.join(least, "group"), "vector").select("vec_id", "n_links", "component_id")
-    alone = rows.filter("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                                             F.col("vec_id").alias("component_id"))
-    return joined.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return rows.join(known.join(least, "group"), "vector").select("vec_id", "n_links", "component_id")
 
 
 def _deal(points: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:

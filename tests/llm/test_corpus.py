@@ -147,6 +147,13 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (90, 91, 92))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [])]
+    got = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)]
+
+
 def test_personal_data_beside_the_patterns():
     # Made-up numbers and addresses.
     found = personal_data.find_spans(["ring (212) 555-0199 or a.b@mail.example.com. In 2013 it was 12.5%", None, "5 " * 4000],
