@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finstat.operators import prices as ops
 from finstat.sources import read_input, read_pages, read_price_csv, default_store, read_table
+from finstat.sources.store import checkpoint_root
 
 
 def _price_rows(spark, folder):
@@ -60,6 +63,20 @@ def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return ops.price_change_log(good)
 
 
+def number_symbols(stubs: DataFrame, last: int) -> DataFrame:
+    """``stubs`` with a company_id counted up from ``last`` in order of their symbols. Ranges of
+    symbols are numbered side by side, each from where the ranges before it end."""
+    checkpoint_root(stubs.sparkSession)
+    ranges = stubs.repartitionByRange("stock_symbol").withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = sorted(ranges.groupBy("range").count().collect())
+    starts = accumulate((n for _, n in sizes), initial=last)
+    before = stubs.sparkSession.createDataFrame(
+        [(part, start) for (part, _), start in zip(sizes, starts)], "range int, before long")
+    place = F.row_number().over(Window.partitionBy("range").orderBy("stock_symbol"))
+    return (ranges.withColumn("place", place).join(F.broadcast(before), "range")
+            .withColumn("company_id", F.col("before") + F.col("place")).drop("range", "place", "before"))
+
+
 def ensure_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Stub companies for symbols that price lines reference but the registry lacks;
     the stubs are appended, with new ids, to a copy of the company table in the store."""
@@ -69,9 +86,7 @@ def ensure_keys(spark: SparkSession, folder: str) -> DataFrame:
     store.publish("company_stubs", stubs)
     stubs = store.read("company_stubs")
     last = registry.agg(F.coalesce(F.max("company_id"), F.lit(0))).first()[0]
-    place = F.row_number().over(Window.orderBy("stock_symbol"))
-    numbered = stubs.withColumn("company_id", (F.lit(last) + place).cast("long"))
-    companies = registry.unionByName(numbered, allowMissingColumns=True)
+    companies = registry.unionByName(number_symbols(stubs, last), allowMissingColumns=True)
     store.publish("companies", companies)
     return stubs
 

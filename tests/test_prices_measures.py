@@ -4,6 +4,7 @@ import datetime as dt
 
 from finstat.operators import financials as fin
 from finstat.operators import prices as pr
+from finstat.plans.prices import number_symbols
 from finstat.sources import read_price_csv
 from tests.helpers import pages, sorted_rows
 
@@ -53,3 +54,18 @@ def test_measures_example(spark):
     assert no_debt.cash_to_debt_ratio is None and no_debt.net_cash == 60.0
     no_sales = fin.measures(row.withColumn("sales", row.sales * 0)).first()
     assert no_sales.gross_margin is None and no_sales.cash_king_margin is None
+
+
+def test_new_companies_are_numbered_in_several_tasks(spark):
+    symbols = [f"NYSE:S{i:04}" for i in range(1000)]
+    stubs = spark.createDataFrame([(s,) for s in reversed(symbols)], "stock_symbol string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        numbered = number_symbols(stubs, 70)
+        assert {r.stock_symbol: r.company_id for r in numbered.collect()} == dict(zip(symbols, range(71, 1071)))
+        assert "SinglePartition" not in numbered._jdf.queryExecution().toString()
+        assert numbered.rdd.glom().map(len).filter(bool).count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert number_symbols(stubs.limit(0), 70).count() == 0
