@@ -4,8 +4,9 @@ Documents longer than a sequence are cut into full pieces and a rest; all others
 Pieces are dealt at random into groups of bounded size, and each group is packed best-fit,
 longest piece first. Then a local search tries to empty the emptiest sequence: its pieces
 move to sequences with room, or are exchanged, one or two of them for one shorter piece, so
-that tokens go from an emptier to a fuller sequence and the sum of squared fills grows. It
-ends when no sequence can be saved or none can be emptied.
+that tokens go from an emptier to a fuller sequence and the sum of squared fills grows. If it
+keeps some pieces, the next emptiest is tried. The search ends when no sequence can be saved or
+none of them can be emptied so.
 
 Defined results: NULL and empty texts are one end token; repeated rows are packed each; an
 empty table gives an empty result.
@@ -117,7 +118,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def _exchange(lengths, place, fill, mine, capacity) -> bool:
     """Make the exchange that takes most tokens out of the sequence of the pieces ``mine``."""
     least = place[mine[0]]
-    others = np.flatnonzero((place != least) & (fill[place] < capacity))
+    others = np.flatnonzero((place != least) & (fill[place] < capacity) & (fill[place] >= fill[least]))
     if not len(others):
         return False
     by_length = others[np.argsort(lengths[others], kind="stable")]
@@ -141,9 +142,12 @@ def empty_sequences(lengths: np.ndarray, place: np.ndarray, capacity: int) -> np
     """Local search: move and exchange pieces until no further sequence can be emptied."""
     place = place.copy()
     fill = np.bincount(place, lengths).astype(np.int64)
+    tried = np.zeros(len(fill), bool)
     while (fill > 0).sum() > -(-int(lengths.sum()) // capacity):
-        least = int(np.where(fill > 0, fill, capacity + 1).argmin())
-        before = place.copy(), fill.copy()
+        left = (fill > 0) & (fill < capacity) & ~tried
+        if not left.any():
+            break
+        least = int(np.where(left, fill, capacity + 1).argmin())
         while fill[least]:
             mine = np.flatnonzero(place == least)
             mine = mine[np.argsort(-lengths[mine], kind="stable")]
@@ -151,7 +155,7 @@ def empty_sequences(lengths: np.ndarray, place: np.ndarray, capacity: int) -> np
             for piece in mine:
                 room = capacity - fill
                 room[least] = -1
-                fits = np.flatnonzero((room >= lengths[piece]) & (fill > 0))
+                fits = np.flatnonzero((room >= lengths[piece]) & (fill > 0) & (fill >= fill[least]))
                 if len(fits):
                     target = fits[room[fits].argmin()]
                     place[piece] = target
@@ -161,7 +165,9 @@ def empty_sequences(lengths: np.ndarray, place: np.ndarray, capacity: int) -> np
             if not moved and not _exchange(lengths, place, fill, mine, capacity):
                 break
         if fill[least]:
-            return before[0]
+            tried[least] = True
+        else:
+            tried[:] = False
     return place
 
 

@@ -132,6 +132,12 @@ def test_local_search_empties_a_sequence():
     assert len(set(place)) == 3 and np.bincount(place, lengths).max() <= 10
 
 
+def test_local_search_goes_on_after_a_sequence_that_stays():
+    lengths = np.array([1, 1, 5, 6, 5])
+    place = packing.empty_sequences(lengths, np.array([0, 0, 0, 1, 2]), 10)
+    assert len(set(place)) == 2 and np.bincount(place, lengths).max() <= 10
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
