@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finstat.sources.store import checkpoint_root
@@ -33,3 +37,24 @@ def spare_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted = "_" + wanted
     return wanted
+
+
+def keep_table(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table in the session's shared checkpoint folder, and a read of it.
+    Like ``settle``, but columns that nobody asks for later aren't read, and repeated values are
+    stored once."""
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_finite(vector: str) -> Column:
+    """Whether a vector has components, all of them finite numbers."""
+    return F.coalesce((F.size(vector) > 0) & F.forall(
+        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def to_matrix(column: pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix of doubles."""
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(column), -1)
