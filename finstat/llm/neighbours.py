@@ -21,6 +21,7 @@ its own neighbour. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -110,14 +111,19 @@ def _search_length(rows: DataFrame, neighbours: int) -> DataFrame:
               .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, c: total + c.cast("double") * c))
     points = settle(points.withColumn("length", length))
-    blocks = -(-points.count() // BLOCK)
     pivots = choose_pivots(points, PIVOTS)
     # Lengths that are all the same would share one range; the hash parts them.
-    held = settle(points.repartitionByRange(blocks, "length", F.xxhash64("vector")).select(
-        F.spark_partition_id().alias("block"), F.lit(False).alias("asks"), "ids", "vector"))
+    ranges = settle(points.repartitionByRange("length", F.xxhash64("vector")).select(
+        F.spark_partition_id().alias("range"), "ids", "vector"))
+    sizes = sorted(ranges.groupBy("range").count().collect())
+    before = accumulate((count for _, count in sizes), initial=0)
+    blocks = F.create_map(*[F.lit(v) for (part, _), start in zip(sizes, before) for v in (part, start)])
+    place = F.row_number().over(Window.partitionBy("range").orderBy("vector")) - 1
+    held = ranges.select(F.floor((blocks[F.col("range")] + place) / BLOCK).cast("int").alias("block"),
+                         F.lit(False).alias("asks"), "ids", "vector")
+    used = -(-sum(count for _, count in sizes) // BLOCK)
     queries = rows.filter("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    used = [r["block"] for r in held.select("block").distinct().collect()]
-    asking = queries.select(F.explode(F.array(*[F.lit(b) for b in used])).alias("block"), F.lit(True).alias("asks"),
+    asking = queries.select(F.explode(F.sequence(F.lit(0), F.lit(used - 1))).alias("block"), F.lit(True).alias("asks"),
                             F.array("vec_id").alias("ids"), "vector")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
