@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstat.functions import parse_iso_prefix
+from finstat.functions import is_decimal, parse_decimal, parse_iso_prefix
+from finstat.operators.prices import PRICE_FIELDS, is_volume
 from finstat.vocabulary import SUMMARY_AMOUNTS, MULTIPLIERS
 
 KINDS = ["sector", "company", "financial_statement", "eps_summary", "historic_price", "raw_statement"]
@@ -68,12 +69,33 @@ def raw_statement_items(items: DataFrame) -> DataFrame:
                        "period_ending_key", "mult", "data")
 
 
-def eps_summaries(items: DataFrame) -> DataFrame:
-    """EPS summary items with a full key and a numeric EPS (seq, key, eps)."""
+def split_eps_summaries(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """EPS summary items with a full key and a numeric EPS (seq, key, eps), and the others."""
     eps = items_of(items, "eps_summary").withColumn("period_end", parse_iso_prefix(F.col("period_ending")))
-    return eps.filter(F.col("stock_symbol").isNotNull() & F.col("duration").isNotNull()
-                      & F.col("period_end").isNotNull() & F.col("eps").isNotNull()) \
-        .select("seq", "stock_symbol", "duration", "period_end", "eps")
+    rows = eps.select("seq", "stock_symbol", "duration", "period_end", "eps")
+    whole = (F.col("stock_symbol").isNotNull() & F.col("duration").isNotNull()
+             & F.col("period_end").isNotNull() & F.col("eps").isNotNull())
+    return rows.filter(whole), rows.filter(~whole)
+
+
+def eps_summaries(items: DataFrame) -> DataFrame:
+    """EPS summary items with a full key and a numeric EPS."""
+    return split_eps_summaries(items)[0]
+
+
+def historic_prices(items: DataFrame) -> DataFrame:
+    """Price items without header records, typed, each with a ``reason`` if it can't be stored:
+    'bad_price' for malformed values, 'missing_key' without a symbol."""
+    rows = items_of(items, "historic_price")
+    rows = rows.filter(F.col("date").isNull() | (F.col("date") != "Date"))
+    day = parse_iso_prefix(F.col("date"))
+    ok = day.isNotNull() & is_volume(F.col("volume"))
+    for c in PRICE_FIELDS:
+        ok = ok & is_decimal(F.col(c))
+    reason = F.when(~ok, "bad_price").when(F.col("stock_symbol").isNull(), "missing_key")
+    return rows.withColumn("reason", reason).select(
+        "stock_symbol", F.when(ok, day).alias("date"), *[F.when(ok, parse_decimal(F.col(c))).alias(c) for c in PRICE_FIELDS],
+        F.when(ok, F.col("volume").try_cast("bigint")).alias("volume"), "seq", F.lit(0).alias("line_no"), "reason")
 
 
 def latest_eps(items: DataFrame) -> DataFrame:

@@ -18,11 +18,9 @@ from finstat.functions import parse_iso_prefix
 from finstat.vocabulary import SUMMARY_AMOUNTS, MULTIPLIERS
 
 STORED, ITEM = 0, 1
-
-
-def latest_non_null(df: DataFrame, key: list[str], values: list[str], order: Column | str = "order") -> DataFrame:
-    """Per key, each value column from the newest row in which it is not NULL."""
-    return merge_ordered(with_orders(df, values, order), key, values)
+COMPANY_VALUES = ["name", "sector_catid"]
+SUMMARY_KEY = ["stock_symbol", "duration", "period_end"]
+SUMMARY_VALUES = SUMMARY_AMOUNTS + MULTIPLIERS + ["eps"]
 
 
 def with_orders(df: DataFrame, values: list[str], order: Column | str = "order") -> DataFrame:
@@ -50,11 +48,12 @@ def _order(source: int, rank: Column) -> Column:
     return F.struct(F.lit(source).alias("source"), rank.cast("bigint").alias("rank"))
 
 
-def with_missing_keys(state: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``state`` with a row that has only its key for each value of ``wanted`` it lacks."""
-    missing = wanted.select(F.col(wanted.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct().join(
-        state.select(key), key, "left_anti")
-    return state.unionByName(missing, allowMissingColumns=True)
+def only_keys(rows: DataFrame, column: str, key: str, values: list[str]) -> DataFrame:
+    """Merge state that holds just a key for each value of ``column``, and text values without
+    any content: it adds missing rows and changes no others."""
+    nothing = [F.lit(None).cast("string").alias(c) for c in values]
+    never = [F.lit(None).cast("struct<source: int, rank: bigint>").alias(f"o_{c}") for c in values]
+    return rows.select(F.col(column).alias(key)).filter(F.col(key).isNotNull()).distinct().select(key, *nothing, *never)
 
 
 def stored_sectors(sector_registry: DataFrame) -> DataFrame:
@@ -67,13 +66,17 @@ def sector_items(items: DataFrame) -> DataFrame:
     return items_of(items, "sector", with_keys=True)
 
 
+def arriving_sectors(items: DataFrame) -> DataFrame:
+    """Sector items with a catid, as merge state."""
+    rows = sector_items(items).filter(F.col("catid").isNotNull())
+    return with_orders(rows.select("catid", "name", _order(ITEM, F.col("seq")).alias("order")), ["name"])
+
+
 def upsert_sectors(state: DataFrame, items: DataFrame) -> DataFrame:
     """Sectors keyed by catid; the name changes only when an item carries one.
     ``state`` has (catid, name, o_name) as made by ``stored_sectors`` or a previous
     merge; stored rows order before all items. The result has the same shape."""
-    arriving = with_orders(sector_items(items).select("catid", "name", _order(ITEM, F.col("seq")).alias("order")),
-                           ["name"])
-    both = state.select("catid", "name", "o_name").unionByName(arriving)
+    both = state.select("catid", "name", "o_name").unionByName(arriving_sectors(items))
     return merge_ordered(both.filter(F.col("catid").isNotNull()), ["catid"], ["name"])
 
 
@@ -85,12 +88,15 @@ def stored_edges(sector_registry: DataFrame, sector_links: DataFrame) -> DataFra
             .filter(F.col("child_catid").isNotNull()).select("parent_catid", "child_catid"))
 
 
-def merge_sector_edges(current: DataFrame, items: DataFrame) -> DataFrame:
-    """Union of stored links and links carried by sector items (an item with the key
-    parent_catid, possibly null for a root); links are never removed."""
+def arriving_edges(items: DataFrame) -> DataFrame:
+    """Links carried by sector items: those with the key parent_catid, possibly null for a root."""
     linked = sector_items(items).filter(F.array_contains("keys", "parent_catid") & F.col("catid").isNotNull())
-    arriving = linked.select("parent_catid", F.col("catid").alias("child_catid"))
-    return current.select("parent_catid", "child_catid").unionByName(arriving).distinct()
+    return linked.select("parent_catid", F.col("catid").alias("child_catid"))
+
+
+def merge_sector_edges(current: DataFrame, items: DataFrame) -> DataFrame:
+    """Union of stored links and those of sector items; links are never removed."""
+    return current.select("parent_catid", "child_catid").unionByName(arriving_edges(items)).distinct()
 
 
 def stored_company_rows(company_registry: DataFrame, sector_registry: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def stored_company_rows(company_registry: DataFrame, sector_registry: DataFrame)
 
 def stored_companies(company_registry: DataFrame, sector_registry: DataFrame) -> DataFrame:
     """Stored companies as merge state."""
-    return with_orders(stored_company_rows(company_registry, sector_registry), ["name", "sector_catid"])
+    return with_orders(stored_company_rows(company_registry, sector_registry), COMPANY_VALUES)
 
 
 def company_items(items: DataFrame) -> DataFrame:
@@ -110,13 +116,16 @@ def company_items(items: DataFrame) -> DataFrame:
                                              _order(ITEM, F.col("seq")).alias("order"))
 
 
+def arriving_companies(items: DataFrame) -> DataFrame:
+    """Company items with a symbol, as merge state."""
+    return with_orders(company_items(items).filter(F.col("stock_symbol").isNotNull()), COMPANY_VALUES)
+
+
 def upsert_companies(state: DataFrame, items: DataFrame) -> DataFrame:
     """Companies keyed by symbol; the newest non-NULL name and sector win. ``state``
     and the result carry per-column orders (see ``with_orders``)."""
-    values = ["name", "sector_catid"]
-    arriving = with_orders(company_items(items), values)
-    both = state.select("stock_symbol", *values, *[f"o_{c}" for c in values]).unionByName(arriving)
-    return merge_ordered(both.filter(F.col("stock_symbol").isNotNull()), ["stock_symbol"], values)
+    both = state.unionByName(arriving_companies(items)).filter(F.col("stock_symbol").isNotNull())
+    return merge_ordered(both, ["stock_symbol"], COMPANY_VALUES)
 
 
 def newest_stored_companies(company_registry: DataFrame, sector_registry: DataFrame) -> DataFrame:
@@ -139,9 +148,6 @@ def change_log(old: DataFrame, new: DataFrame, key: str, columns: list[str]) ->
         key, "c.column", "c.old_value", "c.new_value")
 
 
-SUMMARY_VALUES = SUMMARY_AMOUNTS + MULTIPLIERS + ["eps"]
-
-
 def summary_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Financial statement items keyed by (stock_symbol, duration, period_end), and
     items lacking a key part."""
@@ -150,12 +156,16 @@ def summary_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.filter(has_key), rows.filter(~has_key)
 
 
+def arriving_summaries(items: DataFrame) -> DataFrame:
+    """Statement items with a full key, as merge state."""
+    keyed, _ = summary_items(items)
+    return with_orders(keyed.select(*SUMMARY_KEY, *SUMMARY_VALUES, F.col("seq").alias("order")), SUMMARY_VALUES)
+
+
 def upsert_summary_financials(state: DataFrame | None, items: DataFrame) -> DataFrame:
     """Fold partial statement items into one summary row per key; every field takes the
     value of the newest item that has it non-NULL. ``state`` and the result carry
     per-column orders (see ``with_orders``)."""
-    keyed, _ = summary_items(items)
-    arriving = with_orders(keyed.select("stock_symbol", "duration", "period_end", *SUMMARY_VALUES,
-                                        F.col("seq").alias("order")), SUMMARY_VALUES)
+    arriving = arriving_summaries(items)
     both = arriving if state is None else state.select(*arriving.columns).unionByName(arriving)
-    return merge_ordered(both, ["stock_symbol", "duration", "period_end"], SUMMARY_VALUES)
+    return merge_ordered(both, SUMMARY_KEY, SUMMARY_VALUES)

@@ -10,24 +10,28 @@ per day and task, and identical replayed lines collapse without a separate dedup
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.functions.order import packed_order
 from finstat.functions import parse_short_dmy, parse_decimal, is_decimal, ustrip
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
+PRICE_COLUMNS = ["stock_symbol", "date", *PRICE_FIELDS, "volume"]
 _VOLUME = r"^\d+\z"
 
 
+def is_volume(text: Column) -> Column:
+    """Whether a text is a whole number of shares that a bigint can hold."""
+    return F.coalesce(text.rlike(_VOLUME), F.lit(False)) & text.try_cast("bigint").isNotNull()
+
+
 def _typed(price_rows: DataFrame) -> DataFrame:
     trimmed = price_rows.select(
         "seq", "line_no", "stock_symbol",
         *[ustrip(F.col(c)).alias(c) for c in ["date"] + PRICE_FIELDS + ["volume"]])
     body = trimmed.filter(F.col("date").isNull() | (F.col("date") != "Date"))
-    ok = (parse_short_dmy(F.col("date")).isNotNull()
-          & F.coalesce(F.col("volume").rlike(_VOLUME), F.lit(False))
-          & F.col("volume").try_cast("bigint").isNotNull())
+    ok = parse_short_dmy(F.col("date")).isNotNull() & is_volume(F.col("volume"))
     for c in PRICE_FIELDS:
         ok = ok & is_decimal(F.col(c))
     return body.withColumn("ok", ok)
@@ -73,14 +77,6 @@ def latest_prices(lines: DataFrame) -> DataFrame:
     return latest_prices_with_order(lines).drop("seq", "line_no")
 
 
-def upsert_prices(current: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Merge newly typed lines into a stored price table that keeps (seq, line_no)."""
-    cols = ["stock_symbol", "date"] + PRICE_FIELDS + ["volume", "seq", "line_no"]
-    arriving = lines.select(*cols)
-    both = arriving if current is None else current.select(*cols).unionByName(arriving)
-    return latest_prices_with_order(both)
-
-
 def price_change_log(lines: DataFrame) -> DataFrame:
     """Every value a later line revised for the same company and day.
 

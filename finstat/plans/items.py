@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from finstat.operators import items as it
 from finstat.operators import merge as mg
-from finstat.operators.prices import missing_symbols
 from finstat.operators.rejects import as_rejects
+from finstat.plans.company_store import open_store
 from finstat.schemas import RAW_STATEMENTS
 from finstat.sources import read_input, read_table, read_documents, default_store
 
@@ -40,18 +40,11 @@ def merge_sector_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored companies merged with company items; key-only stub sectors are written
-    for sector catids that the sector table does not hold."""
-    sectors = read_input(spark, folder, "sector_registry")
-    state = mg.stored_companies(read_table(spark, folder), sectors)
-    merged = mg.upsert_companies(state, _items(spark, folder)).select("stock_symbol", "name", "sector_catid")
-    store = default_store(spark, "upsert_companies")
-    store.publish("companies", merged)
-    companies = store.read("companies")
-    stubs = (companies.select(F.col("sector_catid").alias("catid")).filter(F.col("catid").isNotNull()).distinct()
-             .join(sectors.select("catid"), "catid", "left_anti"))
-    store.publish("sector_stubs", stubs)
-    return companies
+    """Stored companies merged with company items. The store's sector table gains the sectors
+    that companies refer to."""
+    store = open_store(spark, folder, default_store(spark, "upsert_companies"))
+    store.load_companies(_items(spark, folder))
+    return store.companies.read().select("stock_symbol", *mg.COMPANY_VALUES)
 
 
 def change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,17 +57,13 @@ def change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_summary_financials(spark: SparkSession, folder: str) -> DataFrame:
-    """Partial financial statement items folded into one summary row per key. Items
-    lacking a key part are rejects; symbols not stored become stub companies."""
+    """Partial financial statement items folded into one summary row per key. Items lacking a
+    key part are rejects; the store's company table gains the companies that it lacks."""
     items = _items(spark, folder)
-    merged = mg.drop_orders(mg.upsert_summary_financials(None, items))
-    store = default_store(spark, "upsert_summary_financials")
-    _, unkeyed = mg.summary_items(items)
-    store.publish("rejects", as_rejects(unkeyed, "upsert_summary_financials", F.lit("missing_key")))
-    store.publish("summary_financials", merged)
-    summary = store.read("summary_financials")
-    store.publish("company_stubs", missing_symbols(summary, read_table(spark, folder)))
-    return summary
+    store = open_store(spark, folder, default_store(spark, "upsert_summary_financials"))
+    store.load_summaries(items)
+    store.rejects.update(as_rejects(mg.summary_items(items)[1], "upsert_summary_financials", F.lit("missing_key")))
+    return mg.drop_orders(store.summaries.read())
 
 
 def append_records(spark: SparkSession, folder: str) -> DataFrame:

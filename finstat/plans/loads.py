@@ -51,14 +51,15 @@ def sector_crawl_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Raw statement documents of fetched statement pages, appended to the document
-    store, with EPS entries of EPS pages appended to the EPS store."""
+    store, with EPS entries of EPS pages appended to the EPS store. Returns the documents that
+    this run landed."""
     pages = read_pages(spark, folder)
     store = default_store(spark, "statement_landing")
-    store.append("raw_statements", ex.extract_raw_statements(pages))
+    landed = store.append("raw_statements", ex.extract_raw_statements(pages))
     eps, rejects = ex.extract_eps(pages)
     store.append("eps", eps)
     store.append("rejects", rejects)
-    return store.read("raw_statements")
+    return spark.read.parquet(landed)
 
 
 def line_items(raw: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +78,8 @@ def publish_line_items(store: Store, raw: DataFrame, job: str, eps: DataFrame |
     store.publish("rejects", rejects)
     if eps is not None:
         store.publish("eps", eps)
-    return store.read("line_items").select(*LINE_ITEM_COLUMNS)
+    # Without any accepted document there is no file that would tell the columns.
+    return store.read("line_items", items.schema).select(*LINE_ITEM_COLUMNS)
 
 
 def statement_normalize_rebuild(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finstat.operators import prices as ops
-from finstat.sources import read_input, read_pages, read_price_csv, default_store, read_table
+from finstat.plans.company_store import open_store
+from finstat.sources import KeyedTable, Store, default_store, read_input, read_pages, read_price_csv, read_table
+from finstat.sources.keyed import one_per_key
 from finstat.sources.store import checkpoint_root
 
 
@@ -31,30 +33,32 @@ def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed price table from all parsed price lines, newest line per day winning.
-    Writes the table, bad_price rejects and stub companies for unknown symbols."""
-    store = default_store(spark, "upsert_prices")
-    return _load_prices(spark, store, _price_rows(spark, folder), read_table(spark, folder))
+    The store's company table gains the companies that it lacks; malformed lines are rejects."""
+    return _load_prices(spark, folder, "upsert_prices", _price_rows(spark, folder))
 
 
-def _load_prices(spark, store, price_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Type the lines once (kept for the three writes; lost blocks are recomputed), then
-    write the rejects, the keyed price table and the stub companies."""
+def _load_prices(spark, folder, job: str, price_rows: DataFrame) -> DataFrame:
+    """Type the lines once (kept for all writes; lost blocks are recomputed) and bring the
+    prices, companies and rejects of the job's store up to date."""
+    store = open_store(spark, folder, default_store(spark, job))
     typed = ops.typed_lines(price_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, rejects = ops.split_lines(typed)
-        store.publish("rejects", rejects)
-        store.publish("prices", ops.latest_prices(good))
-        store.publish("company_stubs", ops.missing_symbols(good, registry))
+        store.load_prices(good)
+        price_rejects(store.store).update(rejects)
     finally:
         typed.unpersist()
-    return store.read("prices")
+    return store.prices.read().select(*ops.PRICE_COLUMNS)
+
+
+def price_rejects(store: Store) -> KeyedTable:
+    """Malformed price lines, each distinct line once."""
+    return KeyedTable(store, "price_rejects", one_per_key("seq", "line_no"))
 
 
 def price_load(spark: SparkSession, folder: str) -> DataFrame:
     """Daily prices from fetched price CSV pages into the keyed price table."""
-    store = default_store(spark, "price_load")
-    lines = read_price_csv(read_pages(spark, folder))
-    return _load_prices(spark, store, lines, read_table(spark, folder))
+    return _load_prices(spark, folder, "price_load", read_price_csv(read_pages(spark, folder)))
 
 
 def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,16 +82,19 @@ def number_symbols(stubs: DataFrame, last: int) -> DataFrame:
 
 
 def ensure_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Stub companies for symbols that price lines reference but the registry lacks;
-    the stubs are appended, with new ids, to a copy of the company table in the store."""
-    registry = read_table(spark, folder)
-    stubs = ops.missing_symbols(_price_rows(spark, folder), registry)
+    """Stub companies for symbols that price lines reference but the company table lacks. They
+    join that table with new ids; it starts as the registry and lives on in the store, so a
+    second run finds nothing to add."""
     store = default_store(spark, "ensure_keys")
-    store.publish("company_stubs", stubs)
+    companies = KeyedTable(store, "companies", one_per_key("company_id"))
+    if not companies.exists():
+        companies.update(read_table(spark, folder))
+    known = companies.read()
+    store.publish("company_stubs", ops.missing_symbols(_price_rows(spark, folder), known))
     stubs = store.read("company_stubs")
-    last = registry.agg(F.coalesce(F.max("company_id"), F.lit(0))).first()[0]
-    companies = registry.unionByName(number_symbols(stubs, last), allowMissingColumns=True)
-    store.publish("companies", companies)
+    last = known.agg(F.coalesce(F.max("company_id"), F.lit(0))).first()[0]
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in known.schema if f.name not in ("company_id", "stock_symbol")]
+    companies.update(number_symbols(stubs, last).select("company_id", "stock_symbol", *nothing))
     return stubs
 
 

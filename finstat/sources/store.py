@@ -75,13 +75,9 @@ class Store:
                     done.append(child.getName())
         return sorted(done)
 
-    def read_before(self, name: str, version: str, schema=None) -> DataFrame | None:
-        """The newest committed snapshot older than ``version``, or None."""
-        older = [v for v in self._versions(name) if v < f"v={version}"]
-        if not older:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path(name)}/{older[-1]}")
+    def versions(self, name: str, after: str = "") -> list[str]:
+        """Committed versions of ``name`` that are newer than ``after``, oldest first."""
+        return [v[2:] for v in self._versions(name) if v[2:] > after]
 
     def latest_path(self, name: str) -> str | None:
         versions = self._versions(name)
@@ -91,8 +87,7 @@ class Store:
                 version: str | None = None) -> str:
         """Write a complete new snapshot of ``name``; readers switch to it once committed.
 
-        ``version`` names the snapshot (a streaming batch id makes a replayed batch
-        rewrite the same snapshot instead of adding another)."""
+        ``version`` names the snapshot; versions sort by their names."""
         version = version or f"{time.time_ns():020d}"
         target = f"{self.path(name)}/v={version}"
         writer = df.write.mode("overwrite")
@@ -102,9 +97,10 @@ class Store:
         return target
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to an append-only table; earlier files stay as they are."""
-        target = f"{self.path(name)}/rows"
-        df.write.mode("append").parquet(target)
+        """Add rows to an append-only table; earlier files stay as they are. Returns the folder
+        that holds just these rows."""
+        target = f"{self.path(name)}/rows/{time.time_ns():020d}"
+        df.write.parquet(target)
         return target
 
     def exists(self, name: str) -> bool:
@@ -117,8 +113,7 @@ class Store:
     def read(self, name: str, schema=None) -> DataFrame:
         """The newest committed snapshot, or the append-only rows, of ``name``."""
         latest = self.latest_path(name)
-        path = latest if latest is not None else f"{self.path(name)}/rows"
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if latest is not None:
+            return reader.parquet(latest)
+        return reader.option("recursiveFileLookup", "true").parquet(f"{self.path(name)}/rows")

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finstat import schemas
-from finstat.functions import parse_iso_prefix, parse_decimal, is_decimal
 from finstat.operators import financials as fin
-from finstat.operators import items as it
-from finstat.operators import merge as mg
 from finstat.operators import prices as pr
 from finstat.operators import statements as st
 from finstat.operators.rejects import as_rejects
 from finstat.operators.relations import resolve_companies
-from finstat.sources import Store, default_store, read_input, read_table
+from finstat.plans.company_store import CompanyStore, open_store
+from finstat.plans.prices import price_rejects
+from finstat.sources import KeyedTable, Store, default_store, read_table
+from finstat.sources.keyed import one_per_key
 from finstat.sources.store import _jpath
 from finstat.sources.tables import table_path
 
@@ -35,12 +35,13 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def run_batches(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, str], None]) -> None:
-    """Run ``apply(batch, version)`` for every micro-batch until the input is consumed."""
+def run_batches(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]) -> None:
+    """Run ``apply`` for every micro-batch until the input is consumed. A batch that a stop cut
+    short runs again, so ``apply`` must bear repetition."""
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            apply(batch, f"{batch_id:012d}")
+            apply(batch)
         finally:
             batch.unpersist()
     query = (stream.writeStream.foreachBatch(each)
@@ -49,31 +50,25 @@ def run_batches(stream: DataFrame, store: Store, name: str, apply: Callable[[Dat
     query.awaitTermination()
 
 
-def _merge_distinct(store: Store, name: str, rows: DataFrame, version: str, key: list[str]) -> None:
-    previous = store.read_before(name, version)
-    both = rows if previous is None else previous.unionByName(rows)
-    store.publish(name, both.dropDuplicates(key), version=version)
-
-
 def stream_price_upserts(spark: SparkSession, folder: str, store: Store | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the price table current from price lines read as a stream."""
     store = store or default_store(spark, "stream_price_upserts")
+    prices, rejects = CompanyStore(store).prices, price_rejects(store)
 
-    def apply(batch: DataFrame, version: str) -> None:
-        good, rejects = pr.clean_prices(batch)
-        merged = pr.upsert_prices(store.read_before("prices", version), good)
-        store.publish("prices", merged, version=version)
-        _merge_distinct(store, "rejects", rejects, version, ["seq", "line_no"])
+    def apply(batch: DataFrame) -> None:
+        good, bad = pr.clean_prices(batch)
+        prices.update(good)
+        rejects.update(bad)
 
     run_batches(read_stream(spark, folder, "price_rows", max_files_per_trigger), store, "prices", apply)
-    return _final_prices(store)
+    return _final_prices(prices)
 
 
-def _final_prices(store: Store) -> DataFrame:
-    if store.latest_path("prices") is None:
-        return store.spark.createDataFrame([], schemas.PRICES)
-    return store.read("prices").select("stock_symbol", "date", *pr.PRICE_FIELDS, "volume")
+def _final_prices(prices: KeyedTable) -> DataFrame:
+    if not prices.exists():
+        return prices.store.spark.createDataFrame([], schemas.PRICES)
+    return prices.read().select(*pr.PRICE_COLUMNS)
 
 
 def stream_statement_merge(spark: SparkSession, folder: str, store: Store | None = None,
@@ -82,8 +77,10 @@ def stream_statement_merge(spark: SparkSession, folder: str, store: Store | None
     they arrive; invalid or unresolved documents go to rejects."""
     store = store or default_store(spark, "stream_statement_merge")
     registry = read_table(spark, folder)
+    merged = KeyedTable(store, "financials_state", fin.merge_candidates)
+    rejected = KeyedTable(store, "rejects", one_per_key("seq"))
 
-    def apply(batch: DataFrame, version: str) -> None:
+    def apply(batch: DataFrame) -> None:
         typed = batch.filter(F.col("doc_type").isNotNull())
         checked = st.checked_documents(typed)
         accepted = checked.filter(F.col("reason").isNull())
@@ -92,89 +89,26 @@ def stream_statement_merge(spark: SparkSession, folder: str, store: Store | None
                                  "doc_type").join(resolved.select("stock_symbol", "status"), "stock_symbol", "left")
         matched = status.filter(F.col("status") == "matched")
         periods = st.document_periods(matched, ["seq", "stock_symbol", "duration", "doc_type"])
-        previous = store.read_before("financials_state", version)
-        candidates = fin.statement_candidates(periods)
-        both = candidates if previous is None else previous.unionByName(candidates)
-        store.publish("financials_state", fin.merge_candidates(both), version=version)
+        merged.update(fin.statement_candidates(periods))
         invalid = checked.filter(F.col("reason").isNotNull()).select("seq", "stock_symbol", "reason")
         unresolved = status.filter(F.coalesce(F.col("status"), F.lit("unknown_company")) != "matched").select(
             "seq", "stock_symbol", F.coalesce(F.col("status"), F.lit("unknown_company")).alias("reason"))
-        rejects = as_rejects(invalid.unionByName(unresolved), "stream_statement_merge", "reason")
-        _merge_distinct(store, "rejects", rejects, version, ["seq"])
+        rejected.update(as_rejects(invalid.unionByName(unresolved), "stream_statement_merge", "reason"))
 
     run_batches(read_stream(spark, folder, "raw_statements", max_files_per_trigger), store, "financials", apply)
-    if store.latest_path("financials_state") is None:
+    if not merged.exists():
         return spark.createDataFrame([], "stock_symbol string, duration int, period_end date, quarter int, "
                                          "values map<string,double>")
-    state = store.read("financials_state")
+    state = merged.read()
     store.publish("financials", fin.wide_financials(state))
     return fin.as_financials(state)
 
 
-def historic_prices(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Price items as typed rows ordered by seq, and malformed ones as bad_price."""
-    rows = it.items_of(items, "historic_price")
-    rows = rows.filter(F.col("date").isNull() | (F.col("date") != "Date"))
-    day = parse_iso_prefix(F.col("date"))
-    ok = (day.isNotNull() & F.coalesce(F.col("volume").rlike(r"^\d+$"), F.lit(False))
-          & F.col("volume").try_cast("bigint").isNotNull())
-    for c in pr.PRICE_FIELDS:
-        ok = ok & is_decimal(F.col(c))
-    good = rows.filter(ok).select("stock_symbol", day.alias("date"),
-                                  *[parse_decimal(F.col(c)).alias(c) for c in pr.PRICE_FIELDS],
-                                  F.col("volume").try_cast("bigint").alias("volume"), "seq",
-                                  F.lit(0).alias("line_no"))
-    bad = as_rejects(rows.filter(~ok), "stream_ingest", F.lit("bad_price")).unionByName(
-        as_rejects(rows.filter(ok & F.col("stock_symbol").isNull()), "stream_ingest", F.lit("missing_key")))
-    return good.filter(F.col("stock_symbol").isNotNull()), bad
-
-
 def stream_ingest(spark: SparkSession, folder: str, store: Store | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the item stream into every target table with keyed upserts and return
-    the final price table built from price items. Sectors and companies that items only refer
-    to get rows with just their key."""
+    """Ingest the item stream into every table of the company store and return the price table
+    built from price items."""
     store = store or default_store(spark, "stream_ingest")
-    sector_registry = read_input(spark, folder, "sector_registry")
-    company_registry = read_table(spark, folder)
-    links = read_input(spark, folder, "sector_links")
-
-    def previous(name: str, version: str, initial: Callable[[], DataFrame] | None = None) -> DataFrame | None:
-        df = store.read_before(name, version)
-        return df if df is not None or initial is None else initial()
-
-    def apply(batch: DataFrame, version: str) -> None:
-        routed = it.route_items(batch)
-        rejects = as_rejects(routed.filter(F.col("route") == "rejects"), "stream_ingest", "reason",
-                             stock_symbol=None)
-        keyed, unkeyed = mg.summary_items(batch)
-        eps_rows = it.eps_summaries(batch)
-        good, bad_prices = historic_prices(batch)
-        rejects = rejects.unionByName(as_rejects(unkeyed, "stream_ingest", F.lit("missing_key")))
-        _merge_distinct(store, "rejects", rejects, version, ["seq", "reason"])
-        sectors = mg.upsert_sectors(previous("sectors", version, lambda: mg.stored_sectors(sector_registry)), batch)
-        store.publish("sectors", mg.with_missing_keys(
-            sectors, "catid", mg.company_items(batch).select("sector_catid")), version=version)
-        edges = mg.merge_sector_edges(
-            previous("sector_edges", version, lambda: mg.stored_edges(sector_registry, links)), batch)
-        store.publish("sector_edges", edges, version=version)
-        companies = mg.upsert_companies(
-            previous("companies", version, lambda: mg.stored_companies(company_registry, sector_registry)), batch)
-        symbols = [rows.select("stock_symbol") for rows in (keyed, eps_rows, good)]
-        store.publish("companies", mg.with_missing_keys(
-            companies, "stock_symbol", symbols[0].union(symbols[1]).union(symbols[2])), version=version)
-        summaries = mg.upsert_summary_financials(previous("summary_financials", version), batch)
-        store.publish("summary_financials", summaries, version=version)
-        prev_eps = previous("eps", version)
-        eps_all = eps_rows if prev_eps is None else prev_eps.unionByName(eps_rows)
-        eps = eps_all.groupBy("stock_symbol", "duration", "period_end").agg(
-            F.max_by(F.struct("eps", "seq"), "seq").alias("w")).select(
-            "stock_symbol", "duration", "period_end", F.col("w.eps").alias("eps"), F.col("w.seq").alias("seq"))
-        store.publish("eps", eps, version=version)
-        raw = it.raw_statement_items(batch)
-        raw.write.mode("overwrite").parquet(store.path(f"raw_statements/rows/batch={version}"))
-        store.publish("prices", pr.upsert_prices(previous("prices", version), good), version=version)
-        _merge_distinct(store, "price_rejects", bad_prices, version, ["seq"])
-
-    run_batches(read_stream(spark, folder, "crawl_items", max_files_per_trigger), store, "items", apply)
-    return _final_prices(store)
+    companies = open_store(spark, folder, store)
+    run_batches(read_stream(spark, folder, "crawl_items", max_files_per_trigger), store, "items", companies.load)
+    return _final_prices(companies.prices)

@@ -1,4 +1,7 @@
 from finstat import schemas
+from finstat.operators import items as it
+from finstat.operators import merge as mg
+from finstat.sources import read_input
 
 PAGE_COLUMNS = ["seq", "url", "kind", "stock_symbol", "duration", "doc_type", "page", "body"]
 
@@ -27,3 +30,28 @@ def items(spark, rows):
 
 def sorted_rows(df, *cols):
     return [tuple(r) for r in df.select(*(cols or df.columns)).orderBy(*(cols or df.columns)).collect()]
+
+
+def assert_equals_batch_upserts(spark, folder, store):
+    """The tables of a company store hold what one merge of all items of ``folder`` gives, and
+    rows with just a key for whatever else the items refer to."""
+    items, sectors, registry, links = (read_input(spark, folder, name) for name in (
+        "crawl_items", "sector_registry", "company_registry", "sector_links"))
+    expected = {
+        "sectors": mg.upsert_sectors(mg.stored_sectors(sectors), items).select("catid", "name"),
+        "edges": mg.merge_sector_edges(mg.stored_edges(sectors, links), items),
+        "companies": mg.upsert_companies(mg.stored_companies(registry, sectors), items)
+        .select("stock_symbol", "name", "sector_catid"),
+        "summaries": mg.drop_orders(mg.upsert_summary_financials(None, items)),
+    }
+    tables = {name: {tuple(r) for r in df.collect()} for name, df in expected.items()}
+    priced = it.historic_prices(items).filter("reason is null")
+    named = {r[0] for r in tables["summaries"]} | {r.stock_symbol for r in priced.select("stock_symbol").distinct().collect()}
+    stubs = named - {r[0] for r in tables["companies"]}
+    assert stubs
+    tables["companies"] |= {(symbol, None, None) for symbol in stubs}
+    used = {r[2] for r in tables["companies"]} | {r.parent_catid for r in mg.arriving_edges(items).collect()}
+    tables["sectors"] |= {(catid, None) for catid in used - {r[0] for r in tables["sectors"]} - {None}}
+    for name, rows in tables.items():
+        stored = getattr(store, name).read().select(*expected[name].columns).collect()
+        assert len(stored) == len(rows) and {tuple(r) for r in stored} == rows, name

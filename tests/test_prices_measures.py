@@ -35,8 +35,9 @@ def test_newest_line_wins_and_change_log(spark):
     assert sorted_rows(pr.latest_prices(df)) == [("X:A", d, 1.0, 2.5, 0.5, 1.5, 11)]
     log = sorted_rows(pr.price_change_log(df), "seq", "column", "old_value", "new_value")
     assert log == [(2, "open", 1.0, 1.1), (3, "high", 2.0, 2.5), (3, "open", 1.1, 1.0), (3, "volume", 10.0, 11.0)]
-    merged = pr.upsert_prices(pr.upsert_prices(None, df), df)
-    assert merged.count() == 1
+    once = pr.latest_prices_with_order(df)
+    again = pr.latest_prices_with_order(once.unionByName(df))
+    assert again.collect() == once.collect() and again.count() == 1
 
 
 def test_measures_example(spark):

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from finstat.operators import prices as pr
 from finstat.plans import financials as fp
+from finstat.plans.company_store import CompanyStore
+from finstat.plans.prices import price_rejects
 from finstat.sources import Store, read_input
 from finstat.streaming import ingest
+from helpers import assert_equals_batch_upserts
 
 
 def split_table(spark, source_folder, name, target_folder, parts):
@@ -26,7 +29,7 @@ def test_price_stream_equals_batch_after_restart(spark, data_dir, scratch):
     batch = pr.latest_prices(good)
     assert again.count() == first_rows == batch.count()
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
-    rejects = store.read("rejects")
+    rejects = price_rejects(store).read()
     assert rejects.count() == rejects.select("seq", "line_no").distinct().count()
 
 
@@ -36,11 +39,11 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     store = Store(spark, scratch + "/store")
     result = ingest.stream_price_upserts(spark, scratch, store=store, max_files_per_trigger=1)
     expected = sorted(result.collect())
-    last = store.latest_path("prices").rsplit("=", 1)[1]
     lines = spark.read.parquet(f"{scratch}/price_rows.parquet")
     good, _ = pr.clean_prices(lines)
-    store.publish("prices", pr.upsert_prices(store.read_before("prices", last), good), version=last)
-    assert sorted(store.read("prices").select(*result.columns).collect()) == expected
+    prices = CompanyStore(store).prices
+    prices.update(good)
+    assert sorted(prices.read().select(*result.columns).collect()) == expected
 
 
 def test_statement_stream_equals_batch(spark, data_dir, scratch):
@@ -55,35 +58,10 @@ def test_statement_stream_equals_batch(spark, data_dir, scratch):
 
 
 def test_item_stream_equals_batch_upserts(spark, data_dir, scratch):
-    from finstat.operators import items as item_rows
-    from finstat.operators import merge as mg
     folder = str(data_dir / "odd")
     split_table(spark, folder, "crawl_items", scratch, 4)
     for name in ["sector_registry", "sector_links", "company_registry"]:
         split_table(spark, folder, name, scratch, 1)
     store = Store(spark, scratch + "/store")
     ingest.stream_ingest(spark, scratch, store=store, max_files_per_trigger=1)
-    items = read_input(spark, folder, "crawl_items")
-    sectors = read_input(spark, folder, "sector_registry")
-    registry = read_input(spark, folder, "company_registry")
-    links = read_input(spark, folder, "sector_links")
-    expected = {
-        "sectors": mg.upsert_sectors(mg.stored_sectors(sectors), items).select("catid", "name"),
-        "sector_edges": mg.merge_sector_edges(mg.stored_edges(sectors, links), items),
-        "companies": mg.upsert_companies(mg.stored_companies(registry, sectors), items)
-        .select("stock_symbol", "name", "sector_catid"),
-        "summary_financials": mg.drop_orders(mg.upsert_summary_financials(None, items)),
-    }
-    keyed, _ = mg.summary_items(items)
-    named = keyed.select("stock_symbol").union(ingest.historic_prices(items)[0].select("stock_symbol")).union(
-        item_rows.eps_summaries(items).select("stock_symbol"))
-    stubs = {r[0] for r in named.collect()} - {r[0] for r in expected["companies"].collect()} - {None}
-    companies = {r.stock_symbol: (r.name, r.sector_catid) for r in store.read("companies").collect()}
-    assert stubs and all(companies[symbol] == (None, None) for symbol in stubs)
-    used = {catid for _, catid in companies.values()} - {None}
-    assert used <= {r.catid for r in store.read("sectors").collect()}
-    expected["companies"] = mg.with_missing_keys(expected["companies"], "stock_symbol", named)
-    expected["sectors"] = mg.with_missing_keys(expected["sectors"], "catid", mg.company_items(items).select("sector_catid"))
-    for name, batch in expected.items():
-        streamed = store.read(name).select(*batch.columns)
-        assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr), name
+    assert_equals_batch_upserts(spark, folder, CompanyStore(store))
