@@ -1,15 +1,19 @@
 """Main text of web pages by the distribution of text over lines.
 
 A page becomes lines, one per block element. Text in elements beside the article (menus, forms,
-adverts, comments) weighs nothing and ends a run of text; an element of that look that holds most
-of the page's text, such as a form around the whole page, is not beside it.
+adverts, comments) weighs nothing and ends a run of text. An element of that look is not beside the
+article if it encloses it: if it has the page's only marked article, or if it is a form or widget
+around most of the text. Comments and notices never do, however long they are.
 Sliding windows over the lines sum up text lengths without links; text surges where a
 window's sum rises above one threshold and dives where it falls below a lower one, and all
 lines between are kept, short ones too. A line that the page itself marks as part of an article, and
-that is not mostly links, weighs somewhat more. Where no text surges, the marked lines are kept.
+that is not mostly links, weighs somewhat more. Lines next to kept ones in the same element belong
+to them, so short opening and closing lines stay. Where no text surges, the marked lines are kept, or
+else all that are neither links nor beside the article.
 
 Defined results: NULL and empty pages, and pages without such text, give an empty text; very
-long pages are read whole; repeated rows give the same text each.
+long pages are read whole; repeated rows give the same text each. An input column named as the
+result is replaced.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finstat.llm.common import read_table
+from finstat.operators.pages import without_unfinished_tag
 
 WINDOW = 3
 SURGE = 80
@@ -47,6 +52,14 @@ BESIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header menu modal nav navbar navigation newsletter notice pagination popup promo related respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
+# Those of them that tell what an element is for, not where it stands: it never encloses an article.
+PURPOSE_WORDS = BESIDE_WORDS - set("breadcrumb breadcrumbs complementary contentinfo footer header menu nav navbar "
+                                   "navigation pagination sidebar toolbar widget".split())
+# Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noscript", "script", "style", "template", "title"}
+# Blocks of text, whose neighbours in the same element belong together.
+TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure",
+               "figcaption", "hr", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
 # Words that leave the meaning of such a name as it is; "has-sidebar" or "no-comments" tell of something else.
 NEUTRAL_WORDS = set(
     "area article articles bar blog body bottom box button buttons block container content desktop entries entry fixed "
@@ -76,36 +89,38 @@ def names_beside(names: str) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Lines of a page: text, its length without links, the region it lies in, and whether in a
-    marked article. Region 0 is the page; each element that looks like one beside the article is
+    """Lines of a page: text, its length without links, the region it lies in, whether in a
+    marked article, and the element that holds its block. Region 0 is the page; each element that looks like one beside the article is
     a region of its own, until ``beside`` compares what they hold."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
         self.pieces: list[str] = []
         self.linked = 0
         self.open: list[tuple[str, int]] = []
         self.places: dict[str, list[int]] = defaultdict(list)
         self.blocks = [-1]
+        self.holders, self.holders_seen = [0], 0
         self.unread = self.region = self.article = self.links = 0
-        # Of each region: the one around it, the marked articles around it, the weight of its text outside marked
-        # articles of its own, and the text it holds by that weight.
-        self.around, self.articles, self.plain, self.held = [0], [0], [1], [0]
+        # Of each region: the one around it, the marked articles around it, whether it can enclose the article, the
+        # weight of its text outside marked articles of its own, and the text it holds by that weight.
+        self.around, self.articles, self.encloses, self.plain, self.held = [0], [0], [True], [1], [0]
 
     def end_line(self):
         text = " ".join("".join(self.pieces).split())
         if text:
             length, region = len(text) - self.linked, self.region
             self.held[region] += length * (MARKED_SHARE if self.article > self.articles[region] else self.plain[region])
-            self.lines.append((text, max(length, 1), region, self.article > 0))
+            self.lines.append((text, max(length, 1), region, self.article > 0, self.holders[-1]))
         self.pieces, self.linked = [], 0
 
     def beside(self) -> list[bool]:
-        """For each region, whether it lies beside the article: all do except the one that holds
-        most text and those around it."""
+        """For each region, whether it lies beside the article: all do except the one of those that
+        can enclose it that holds most text, and those around it."""
         beside = [True] * len(self.held)
-        region = self.held.index(max(self.held))
+        held = [text * encloses for text, encloses in zip(self.held, self.encloses)]
+        region = held.index(max(held))
         while region:
             beside[region] = False
             region = self.around[region]
@@ -133,6 +148,8 @@ class PageLines(HTMLParser):
             self.places[tag].pop()
             if tag not in INLINE:
                 self.blocks.pop()
+                if tag not in TEXT_BLOCKS:
+                    self.holders.pop()
             self._count(tag, -1)
 
     def _close_omitted(self, kinds, around):
@@ -145,6 +162,8 @@ class PageLines(HTMLParser):
         if tag in ("br", "wbr"):
             self.pieces.append(" " if tag == "br" else "")
             return
+        if self.places["head"] and tag not in IN_HEAD:
+            self._close(self.places["head"][-1])
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         in_article_head = tag == "header" and self.article > 0
         beside = (tag in BESIDE and not in_article_head) or bool(
@@ -160,10 +179,15 @@ class PageLines(HTMLParser):
         self.places[tag].append(len(self.open))
         if tag not in INLINE:
             self.blocks.append(len(self.open))
+            if tag not in TEXT_BLOCKS:
+                self.holders_seen += 1
+                self.holders.append(self.holders_seen)
         if beside:
+            words = BESIDE_WORDS.intersection(names.lower().replace("_", " ").replace("-", " ").split())
+            self.encloses.append(self.encloses[self.region] and PURPOSE_WORDS.isdisjoint(words))
             self.around.append(self.region)
             self.articles.append(self.article)
-            self.plain.append(int(tag not in BESIDE or tag == "form"))
+            self.plain.append(int(tag == "form" or (tag not in BESIDE and words == {"widget"})))
             self.held.append(0)
             self.region = len(self.held) - 1
         self.open.append((tag, self.region if beside else 0))
@@ -193,15 +217,15 @@ class PageLines(HTMLParser):
             self.linked += len(data) * (self.links > 0)
 
 
-def page_lines(page: str | None) -> list[tuple[str, int, bool, bool]]:
-    """Lines of a page: text, its length without links, whether it lies beside the article, and
-    whether in a marked one."""
+def page_lines(page: str | None) -> list[tuple[str, int, bool, bool, int]]:
+    """Lines of a page: text, its length without links, whether it lies beside the article,
+    whether in a marked one, and the element that holds its block."""
     reader = PageLines()
-    reader.feed(page or "")
+    reader.feed(without_unfinished_tag(page or ""))
     reader.close()
     reader.end_line()
     beside = reader.beside()
-    return [(text, length, beside[region], article) for text, length, region, article in reader.lines]
+    return [(text, length, beside[region], article, holder) for text, length, region, article, holder in reader.lines]
 
 
 def kept_lines(weights: list[int]) -> list[bool]:
@@ -229,10 +253,17 @@ def kept_lines(weights: list[int]) -> list[bool]:
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line."""
     lines = page_lines(page)
-    kept = kept_lines([0 if beside else length + MARKED * (article and 2 * length > len(text))
-                       for text, length, beside, article in lines])
+    free = [not beside and 2 * length > len(text) for text, length, beside, _, _ in lines]
+    kept = kept_lines([0 if beside else length + MARKED * (article and is_free)
+                       for (_, length, beside, article, _), is_free in zip(lines, free)])
     if not any(kept):
-        kept = [article and not beside for _, _, beside, article in lines]
+        kept = [article and not beside for _, _, beside, article, _ in lines]
+    if not any(kept):
+        kept = free
+    for order in (range(1, len(lines)), range(len(lines) - 2, -1, -1)):
+        for i in order:
+            before = i - order.step
+            kept[i] = kept[i] or (free[i] and kept[before] and lines[before][4] == lines[i][4])
     return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 

@@ -9,8 +9,8 @@ The as-of join works on slim records. A url's timeline is cut into hours: each h
 its last response, so a url that holds a large share of all records does not fill one task.
 
 ``captures`` has record_id, url, captured_at (timestamp), kind (``response`` or ``revisit``) and
-headers (map of names to values). Defined results: of equal times the smaller record_id is
-earlier; records with a NULL url or time match nothing; NULL headers are empty; other kinds are
+headers (map of names to values). Defined results: each revisit gives one row, also where rows are
+repeated or have no record_id; of equal times the smaller record_id is earlier; records with a NULL url or time match nothing; NULL headers are empty; other kinds are
 ignored; further columns are allowed and left out; an empty table gives an empty result.
 """
 
@@ -56,22 +56,23 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     it is ``resolved``."""
     headers = _lower_names(F.col("headers"))
     records = settle(captures.filter(F.col("kind").isin("response", "revisit")).select(
-        "record_id", canonical_url().alias("url"), "captured_at", "kind", headers.alias("headers")))
+        "record_id", canonical_url().alias("url"), "captured_at", "kind", headers.alias("headers"),
+        F.monotonically_increasing_id().alias("row")))
     timed = records.filter("url is not null and captured_at is not null").select(
-        "record_id", "url", "captured_at", "kind", F.date_trunc("hour", "captured_at").alias("hour"))
-    place = F.struct("captured_at", "record_id")
+        "record_id", "url", "captured_at", "kind", "row", F.date_trunc("hour", "captured_at").alias("hour"))
+    place = F.struct("captured_at", "record_id", "row")
     response = F.when(F.col("kind") == "response", place)
     hours = timed.groupBy("url", "hour").agg(F.max(response).alias("last"))
     before = Window.partitionBy("url").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = hours.select("url", "hour", F.max("last").over(before).alias("handed_on"))
-    so_far = Window.partitionBy("url", "hour").orderBy("captured_at", "record_id").rowsBetween(
+    so_far = Window.partitionBy("url", "hour").orderBy("captured_at", "record_id", "row").rowsBetween(
         Window.unboundedPreceding, -1)
     found = (timed.withColumn("inside", F.max(response).over(so_far)).filter("kind = 'revisit'")
              .join(handed_on, ["url", "hour"])
-             .select("record_id", F.coalesce("inside", "handed_on")["record_id"].alias("response_id")))
-    revisits = records.filter("kind = 'revisit'").join(found, "record_id", "left")
+             .select("row", F.coalesce("inside", "handed_on")["row"].alias("response_row")))
+    revisits = records.filter("kind = 'revisit'").join(found, "row", "left")
     responses = records.filter("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), F.col("headers").alias("stored"))
+        F.col("row").alias("response_row"), F.col("record_id").alias("response_id"), F.col("headers").alias("stored"))
     etags = [F.regexp_replace(F.col(c)["etag"], "^W/", "") for c in ("headers", "stored")]
     dates = [F.col(c)["last-modified"] for c in ("headers", "stored")]
     outcome = (F.when(F.col("stored").isNull(), "missing")
@@ -79,6 +80,6 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
                .when((etags[0] == etags[1]) | (dates[0] == dates[1]), "resolved").otherwise("unverified"))
     news = F.map_filter("headers", lambda k, _: ~k.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda k, _: ~F.map_contains_key(news, k)), news)
-    return (revisits.join(responses, "response_id", "left").withColumn("outcome", outcome)
+    return (revisits.join(responses, "response_row", "left").withColumn("outcome", outcome)
             .select("record_id", "url", "captured_at", "response_id", "outcome",
                     F.when(F.col("outcome") == "resolved", merged).alias("headers")))
