@@ -78,10 +78,14 @@ def _eps_cells(parts: DataFrame) -> DataFrame:
         F.get(split, 0).alias("value_text"), F.get(split, 1).alias("date_text"))
 
 
-def extract_eps(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dated quarterly EPS entries of EPS pages, and malformed entries as ``bad_eps``."""
+def eps_entries(pages: DataFrame) -> DataFrame:
+    """Every two-part entry of EPS pages, with its date where that can be read."""
     parts = page_parts(_kinds(pages, "eps", non_empty=False), keep=["stock_symbol"])
-    entries = _eps_cells(parts).withColumn("period_end", parse_paren_mdy(F.col("date_text")))
+    return _eps_cells(parts).withColumn("period_end", parse_paren_mdy(F.col("date_text")))
+
+
+def split_eps(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dated quarterly EPS of ``eps_entries``, and malformed entries as ``bad_eps``."""
     good_cond = is_decimal(F.col("value_text")) & F.col("period_end").isNotNull()
     good = entries.filter(good_cond).select(
         "seq", "pos", "stock_symbol", F.lit(QUARTERLY).alias("duration"), "period_end",
@@ -90,12 +94,17 @@ def extract_eps(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+def extract_eps(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dated quarterly EPS entries of EPS pages, and malformed entries as ``bad_eps``."""
+    return split_eps(eps_entries(pages))
+
+
 def eps_pages_with_entries(pages: DataFrame) -> DataFrame:
     """EPS page rows (seq, stock_symbol, page) that gave at least one two-part entry."""
-    eps_pages = _kinds(pages, "eps", non_empty=False)
-    parts = page_parts(eps_pages, keep=["stock_symbol", "page"])
-    with_entries = _eps_cells(parts).select("seq").distinct()
-    return parts.select("seq", "stock_symbol", "page").join(with_entries, "seq", "left_semi")
+    parts = page_parts(_kinds(pages, "eps", non_empty=False), keep=["stock_symbol", "page"])
+    entry = F.exists("table_rows", lambda r: (r["label"] == "EPS") & F.exists(
+        r["cells"], lambda cell: F.size(F.split(cell, NBSP, -1)) == 2))
+    return parts.filter(entry).select("seq", "stock_symbol", "page")
 
 
 def _anchors(parts: DataFrame, *context: str) -> DataFrame:

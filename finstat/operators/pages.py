@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter, defaultdict
 from html.entities import html5
 from html.parser import HTMLParser
 from typing import Iterator
@@ -31,8 +32,7 @@ PAGE_PARTS = (
     "anchors array<struct<href: string, text: string, in_secperf: boolean, in_sector_section: boolean, "
     "in_company_cell: boolean, in_nav: boolean>>, "
     "table_rows array<struct<row_no: int, label: string, cells: array<string>>>, "
-    "captions array<string>")
-
+    "captions array<string>, holds array<string>")
 
 
 def table_row(row_no: int, texts: list[str]) -> dict | None:
@@ -47,6 +47,9 @@ def table_row(row_no: int, texts: list[str]) -> dict | None:
 # Executors need this module's reader but not the package: ship it inside the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Elements that jobs look for: tag, attribute and value, and the name used for them here.
+_MARKS = {("div", "id", "secperf"): "secperf", ("div", "class", "sfe-section"): "sector_section",
+          ("table", "id", "main"): "main", ("td", "class", "nav_b"): "nav", ("table", "class", "ipos"): "ipos"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"}
 _CELL = {"td", "th"}
@@ -72,12 +75,27 @@ def link_target(tag: str, parsed: str | None) -> str | None:
     return _REFERENCE.sub(_decode_reference, raw) if html.unescape(raw) == parsed else parsed
 
 
+_TAG = re.compile("<[A-Za-z/!?]")
+
+
+def without_unfinished_tag(body: str) -> str:
+    """``body`` up to a tag that the end of the text cuts off. Browsers drop such a tag with all
+    that follows; without it the tokenizer need not look for its end again and again."""
+    found = _TAG.search(body, body.rfind(">") + 1)
+    return body[:found.start()] if found else body
+
+
 class _PageReader(HTMLParser):
-    """Collects the parts of one page; see the module docstring."""
+    """Collects the parts of one page; see the module docstring. ``places`` has the positions of
+    each tag's open elements and ``inside`` the number of open marked ones, so that no tag needs
+    a look through all open elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, dict]] = []
+        self.stack: list[tuple[str, dict, list[str]]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.inside: Counter[str] = Counter()
+        self.holds: set[str] = set()
         self.title: str | None = None
         self._title_parts: list[str] | None = None
         self.anchors: list[dict] = []
@@ -90,7 +108,9 @@ class _PageReader(HTMLParser):
 
     def _pop_to(self, index: int) -> None:
         while len(self.stack) > index:
-            tag, _ = self.stack.pop()
+            tag, _, marks = self.stack.pop()
+            self.places[tag].pop()
+            self.inside.subtract(marks)
             depth = len(self.stack)
             if tag == "a" and self._anchor is not None:
                 self._anchor = None
@@ -101,10 +121,7 @@ class _PageReader(HTMLParser):
                 self._title_parts = None
 
     def _last(self, tags) -> int:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] in tags:
-                return i
-        return -1
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def handle_starttag(self, tag, attrs):
         self._in_text = False
@@ -122,25 +139,28 @@ class _PageReader(HTMLParser):
             if open_anchor >= 0:
                 self._pop_to(open_anchor)
         if tag == "a":
-            parent = self.stack[-1] if self.stack else ("", {})
+            parent = self.stack[-1] if self.stack else ("", {}, [])
             self._anchor = {
                 "href": link_target(self.get_starttag_text(), attributes.get("href")),
                 "parts": [],
-                "in_secperf": any(t == "div" and a.get("id") == "secperf" for t, a in self.stack),
-                "in_sector_section": any(t == "div" and a.get("class") == "sfe-section" for t, a in self.stack),
-                "in_company_cell": (parent[0] == "td" and parent[1].get("align") == "right"
-                                    and any(t == "table" and a.get("id") == "main" for t, a in self.stack)),
-                "in_nav": any(t == "td" and a.get("class") == "nav_b" for t, a in self.stack),
+                "in_secperf": self.inside["secperf"] > 0,
+                "in_sector_section": self.inside["sector_section"] > 0,
+                "in_company_cell": (parent[0] == "td" and parent[1].get("align") == "right" and self.inside["main"] > 0),
+                "in_nav": self.inside["nav"] > 0,
             }
             self.anchors.append(self._anchor)
-        elif tag == "tr" and any(t == "table" and a.get("class") == "ipos" for t, a in self.stack):
+        elif tag == "tr" and self.inside["ipos"]:
             self._row_no += 1
             self.rows.append({"row_no": self._row_no, "texts": []})
             self._open_rows.append((len(self.stack), self.rows[-1]))
         elif tag == "title" and self.title is None and self._title_parts is None:
             self._title_parts = []
         if tag not in _VOID:
-            self.stack.append((tag, attributes))
+            marks = [name for (kind, key, value), name in _MARKS.items() if kind == tag and attributes.get(key) == value]
+            self.holds.update(marks)
+            self.inside.update(marks)
+            self.places[tag].append(len(self.stack))
+            self.stack.append((tag, attributes, marks))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -172,7 +192,7 @@ class _PageReader(HTMLParser):
         for _, row in self._open_rows:
             self._add_text(row["texts"], data)
         if self.stack:
-            tag, attributes = self.stack[-1]
+            tag, attributes, _ = self.stack[-1]
             if tag == "td" and attributes.get("class") == "bubblemiddle":
                 self._add_text(self.captions, data)
         self._in_text = True
@@ -195,13 +215,14 @@ class _PageReader(HTMLParser):
                         for a in self.anchors],
             "table_rows": [r for r in (table_row(x["row_no"], x["texts"]) for x in self.rows) if r is not None],
             "captions": self.captions,
+            "holds": sorted(self.holds),
         }
 
 
 def read_page(body: str | None) -> dict:
     """The parts of one HTML body; a NULL body has none."""
     reader = _PageReader()
-    reader.feed(body or "")
+    reader.feed(without_unfinished_tag(body or ""))
     return reader.finish()
 
 
@@ -210,7 +231,8 @@ def _arrow_schema() -> pa.Schema:
                         ("in_sector_section", pa.bool_()), ("in_company_cell", pa.bool_()), ("in_nav", pa.bool_())])
     row = pa.struct([("row_no", pa.int32()), ("label", pa.string()), ("cells", pa.list_(pa.string()))])
     return pa.schema([("seq", pa.int64()), ("title", pa.string()), ("anchors", pa.list_(anchor)),
-                      ("table_rows", pa.list_(row)), ("captions", pa.list_(pa.string()))])
+                      ("table_rows", pa.list_(row)), ("captions", pa.list_(pa.string())),
+                      ("holds", pa.list_(pa.string()))])
 
 
 # Pages read per output batch: bounds the Python memory held for large HTML bodies.
@@ -235,7 +257,7 @@ def _reader(keep: list[str]):
 
 
 def page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Title, anchors, statement-table rows and captions of each page (by ``seq``),
+    """Title, anchors, statement-table rows, captions and marked elements of each page (by ``seq``),
     next to the ``keep`` columns of the page row, which pass through unchanged.
 
     Select and filter pages before calling this: only ``seq``, ``body`` and ``keep``

@@ -56,7 +56,8 @@ def statement_landing(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_pages(spark, folder)
     store = default_store(spark, "statement_landing")
     landed = store.append("raw_statements", ex.extract_raw_statements(pages))
-    eps, rejects = ex.extract_eps(pages)
+    store.publish("eps_entries", ex.eps_entries(pages))
+    eps, rejects = ex.split_eps(store.read("eps_entries"))
     store.append("eps", eps)
     store.append("rejects", rejects)
     return spark.read.parquet(landed)

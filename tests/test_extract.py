@@ -116,4 +116,5 @@ def test_untidy_markup_keeps_its_page():
     page = read_page('<![x y]><title>T</title><a href="/s?a=1&sector=5&amp;b=2&copy=3&#38;c=&lt">t</a><![')
     assert page["title"] == "T"
     assert page["anchors"][0]["href"] == "/s?a=1&sector=5&b=2&copy=3&c=<"
-    assert read_page(None) == read_page("") == {"title": None, "anchors": [], "table_rows": [], "captions": []}
+    assert read_page(None) == read_page("") == {"title": None, "anchors": [], "table_rows": [], "captions": [],
+                                                    "holds": []}
