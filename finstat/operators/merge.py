@@ -10,7 +10,7 @@ hot key costs one row per map task, and applying the same items twice changes no
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.operators.items import items_of
@@ -169,3 +169,36 @@ def upsert_summary_financials(state: DataFrame | None, items: DataFrame) -> Data
     arriving = arriving_summaries(items)
     both = arriving if state is None else state.select(*arriving.columns).unionByName(arriving)
     return merge_ordered(both, SUMMARY_KEY, SUMMARY_VALUES)
+
+
+# Rows of one key are put in order range by range, so that a company with very many items does
+# not fill one task.
+RANGE = 1 << 16
+
+
+def _beside(rows: DataFrame, key: list[str], value: str, name: str, ahead: bool = False) -> DataFrame:
+    """``rows`` with ``name``: the ``value`` of the same key's previous row by seq, or of its next
+    one. The value must not be NULL."""
+    shift, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    ranged = rows.withColumn("range", F.floor(F.col("seq") / RANGE))
+    edges = ranged.groupBy(*key, "range").agg(edge(value, "seq").alias("edge"))
+    edges = edges.withColumn("edge", shift("edge").over(Window.partitionBy(*key).orderBy("range")))
+    inside = shift(value).over(Window.partitionBy(*key, "range").orderBy("seq"))
+    return (ranged.withColumn(name, inside).join(edges, [*key, "range"])
+            .withColumn(name, F.coalesce(name, "edge")).drop("range", "edge"))
+
+
+def attribute_history(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """Every value that a company's name and sector held, with the seq of the item that brought it
+    and of the one that replaced it. ``stored`` are companies as they stood before all items."""
+    before = merge_ordered(stored.filter(F.col("stock_symbol").isNotNull()), ["stock_symbol"], COMPANY_VALUES)
+    rows = before.select("stock_symbol", *COMPANY_VALUES, F.lit(-1).cast("bigint").alias("seq")).unionByName(
+        items_of(items, "company").filter(F.col("stock_symbol").isNotNull()).select("stock_symbol", *COMPANY_VALUES, "seq"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in COMPANY_VALUES]))
+    given = rows.select("stock_symbol", "seq", pairs.alias("p")).select("stock_symbol", "p.column", "p.value", "seq").filter(
+        F.col("value").isNotNull())
+    key = ["stock_symbol", "column"]
+    given = given.groupBy(*key, "seq").agg(F.max("value").alias("value"))
+    changes = _beside(given, key, "value", "previous").filter(~F.col("value").eqNullSafe(F.col("previous")))
+    return _beside(changes, key, "seq", "to_seq", ahead=True).select(
+        *key, "value", F.when(F.col("seq") >= 0, F.col("seq")).alias("from_seq"), "to_seq")

@@ -1,14 +1,16 @@
 """Relations between companies, sectors and statements.
 
 The sector graph is many-to-many and may contain cycles, so its transitive closure is
-computed by a breadth-first frontier loop: each round joins the newest pairs to the
-edges, keeps only pairs not seen before, and checkpoints the result to the session's
-checkpoint folder so that lineage stays one round deep. The loop ends when a round adds
-nothing, which happens after at most as many rounds as the longest shortest path.
+computed by a frontier loop: each round joins the newest pairs to the edges, keeps only pairs
+that are new or shorter than known, and checkpoints those alone to the session's checkpoint folder.
+The loop ends when a round adds nothing, which happens after at most as many rounds as the longest
+shortest path has new links. New links extend the pairs that are known in the same way.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,28 +66,49 @@ def sector_relatives(sectors: DataFrame, links: DataFrame, direction: str = "chi
     return pairs.select(*cols)
 
 
+PAIR = ["ancestor_id", "descendant_id"]
+
+
+def shortest_pairs(pairs: DataFrame) -> DataFrame:
+    """One row per pair, with its least depth; no pairs of a node with itself."""
+    return pairs.filter(F.col("ancestor_id") != F.col("descendant_id")).groupBy(*PAIR).agg(
+        F.min("depth").alias("depth"))
+
+
+def _followed_by(pairs: DataFrame, more: DataFrame) -> DataFrame:
+    """Paths along one pair of ``pairs`` and then one of ``more``."""
+    rest = more.select(F.col("ancestor_id").alias("middle"), F.col("descendant_id").alias("end"), F.col("depth").alias("further"))
+    return pairs.join(rest, pairs.descendant_id == rest.middle).select(
+        "ancestor_id", F.col("end").alias("descendant_id"), (F.col("depth") + F.col("further")).alias("depth"))
+
+
+def extend_closure(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that become new or shorter when ``links`` (parent_id, child_id) join a graph
+    whose pairs are ``known`` (ancestor_id, descendant_id, depth). The ids may be of any type."""
+    checkpoint_root(links.sparkSession)
+    known = known.select(*PAIR, "depth")
+    arriving = graph_edges(links).select(
+        F.col("parent_id").alias("ancestor_id"), F.col("child_id").alias("descendant_id"), F.lit(1).alias("depth"))
+    # One new link, and then any known path.
+    onward = shortest_pairs(arriving.unionByName(_followed_by(arriving, known))).checkpoint()
+    found: list[DataFrame] = []
+    step = onward.unionByName(_followed_by(known, onward))
+    while True:
+        so_far = shortest_pairs(functools.reduce(DataFrame.unionByName, [known, *found])).withColumnRenamed("depth", "before")
+        better = shortest_pairs(step).join(so_far, PAIR, "left").filter(
+            F.col("before").isNull() | (F.col("depth") < F.col("before"))).select(*PAIR, "depth").checkpoint()
+        if better.isEmpty():
+            return shortest_pairs(functools.reduce(DataFrame.unionByName, found, better))
+        found.append(better)
+        step = _followed_by(better, onward)
+
+
 def sector_closure(links: DataFrame) -> DataFrame:
     """Every (ancestor_id, descendant_id) pair joined by a directed path, with the
     fewest links on such a path; pairs of a sector with itself are left out."""
-    checkpoint_root(links.sparkSession)
-    edges = graph_edges(links).checkpoint()
-    frontier = (edges.filter(F.col("parent_id") != F.col("child_id"))
-                .select(F.col("parent_id").alias("ancestor_id"), F.col("child_id").alias("descendant_id"))
-                .withColumn("depth", F.lit(1))).checkpoint()
-    closure = frontier
-    depth = 1
-    while True:
-        depth += 1
-        step = (frontier.join(edges, frontier.descendant_id == edges.parent_id)
-                .select("ancestor_id", F.col("child_id").alias("descendant_id"))
-                .filter(F.col("ancestor_id") != F.col("descendant_id")).distinct()
-                .join(closure.select("ancestor_id", "descendant_id"), ["ancestor_id", "descendant_id"], "left_anti")
-                .withColumn("depth", F.lit(depth))).checkpoint()
-        if step.isEmpty():
-            break
-        closure = closure.unionByName(step).checkpoint()
-        frontier = step
-    return closure
+    kind = links.schema["parent_id"].dataType.simpleString()
+    nothing = links.sparkSession.createDataFrame([], f"ancestor_id {kind}, descendant_id {kind}, depth int")
+    return extend_closure(nothing, links)
 
 
 def sector_cycles(links: DataFrame, closure: DataFrame) -> DataFrame:

@@ -56,6 +56,13 @@ def change_log(spark: SparkSession, folder: str) -> DataFrame:
     return mg.change_log(old, new, "stock_symbol", ["name", "sector_catid"])
 
 
+def attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a company's name and sector, with the stretch of items over which each
+    value held."""
+    stored = mg.stored_companies(read_table(spark, folder), read_input(spark, folder, "sector_registry"))
+    return mg.attribute_history(stored, _items(spark, folder))
+
+
 def upsert_summary_financials(spark: SparkSession, folder: str) -> DataFrame:
     """Partial financial statement items folded into one summary row per key. Items lacking a
     key part are rejects; the store's company table gains the companies that it lacks."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finstat.operators import statement_types as types
 from finstat.operators import statements as ops
 from finstat.operators.rejects import as_rejects
 from finstat.sources import read_documents, default_store
@@ -115,3 +116,21 @@ def union_statements(spark: SparkSession, folder: str) -> DataFrame:
     kept, _ = ops.classified_documents(read_documents(spark, folder))
     widened = ops.widen_statements(kept)
     return ops.union_statements(*ops.statement_groups(widened))
+
+
+def statement_type_by_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of each statement landed without one, told from its row labels, next to the type
+    that its place among the stock's documents gives. The store has the error on typed documents
+    kept out of learning, and the documents whose type stays open as rejects."""
+    raw = read_documents(spark, folder)
+    typed, untyped = raw.filter("doc_type is not null"), raw.filter("doc_type is null")
+    store = default_store(spark, "statement_type_by_labels")
+    store.publish("tested_label_weights", types.label_weights(typed.filter(~types.is_held_out())))
+    store.publish("held_out_errors", types.held_out_errors(typed, store.read("tested_label_weights")))
+    store.publish("label_weights", types.label_weights(typed))
+    found = types.type_by_labels(untyped, store.read("label_weights"))
+    placed = ops.classify_statements(raw).select("seq", F.col("doc_type").alias("position_type"))
+    store.publish("types", untyped.select("seq", "stock_symbol").join(placed, "seq", "left").join(found, "seq", "left"))
+    result = store.read("types")
+    store.publish("rejects", as_rejects(result.filter("doc_type is null"), "statement_type_by_labels", F.lit("unsure_type")))
+    return result.select("seq", "stock_symbol", "position_type", "doc_type")
