@@ -138,8 +138,8 @@ def company_store_load(spark: SparkSession, folder: str, store: Store | None = N
     """Load the item stream in successive runs by arrival, then report what each company holds."""
     opened = open_store(spark, folder, store or default_store(spark, "company_store"))
     items = read_input(spark, folder, "crawl_items")
-    first, last = items.agg(F.min("seq"), F.max("seq")).first()
-    for run in range(runs if first is not None else 0):
+    first, last = items.agg(F.coalesce(F.min("seq"), F.lit(0)), F.coalesce(F.max("seq"), F.lit(0))).first()
+    for run in range(runs):
         start, end = (first + (last + 1 - first) * i // runs for i in (run, run + 1))
         opened.load(items.filter((F.col("seq") >= start) & (F.col("seq") < end)))
     return opened.report()
