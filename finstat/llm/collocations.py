@@ -8,7 +8,9 @@ builds its subtrees on its own. A word with too many suffixes for a group is ext
 suffixes are dealt by all their words, and the groups' shares of its nodes are added up.
 
 Suffixes are counted within blocks of text before they are shuffled, so a passage that many
-documents share costs a few rows per block. Cutting a phrase in two gives a score of
+documents share costs a few rows per block. They end before words that are too rare for any phrase:
+``BUCKETS`` sums of word counts tell most of these, and a word that shares its sum with others only
+makes a suffix longer than needed. Cutting a phrase in two gives a score of
 ``a * a / (l * r)`` in millionths, for the counts of the phrase and of both parts; the lowest score
 of all cuts is the phrase's own.
 
@@ -28,14 +30,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finstat.llm.common import read_table, settle
+from finstat.llm.shingles import word_hashes
 
 WIDTH = 3
 LEAST = 10
 TOP = 2000
 WHOLE = 50
-BUDGET = 1_000_000
+BUDGET = 400_000
 MOST_EXTENDED = 200_000
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 2_000_000
+BUCKETS = 1 << 24
 
 SPACES, CUTS = b" \t", b".,;:!?\n\x0b\x0c\r"
 KIND = np.zeros(256, np.uint8)
@@ -75,21 +79,41 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.
                 yield languages.slice(start, end - start), texts.slice(start, end - start)
 
 
-def count_suffixes(width: int):
-    """Per block, how often each suffix of at most ``width`` words occurs in each language."""
+def bucket_of(words: pa.Array) -> np.ndarray:
+    """The sum that each word's count goes into."""
+    return (word_hashes(words) >> np.uint64(40)).astype(np.int64) % BUCKETS
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, how often each word occurs in each language, and its bucket."""
+    for languages, texts in blocks_of(batches):
+        words, text, _ = split_words(texts)
+        known, coded = languages.dictionary_encode(), words.dictionary_encode()
+        found = pa.table({"lang": known.indices.to_numpy()[text], "word": coded.indices.to_numpy()}).group_by(
+            ["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+        word = found.column("word").combine_chunks()
+        yield from pa.table({
+            "lang": known.dictionary.take(found.column("lang").combine_chunks()).cast(pa.string()),
+            "phrase": coded.dictionary.take(word).cast(pa.string()),
+            "bucket": bucket_of(coded.dictionary)[word.to_numpy()], "count": found.column("count_all")}).to_batches(100_000)
+
+
+def count_suffixes(width: int, frequent: np.ndarray):
+    """Per block, how often each suffix of 2 to ``width`` words occurs in each language. Suffixes
+    end before words whose bit in ``frequent`` isn't set."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in blocks_of(batches):
             words, text, piece = split_words(texts)
-            known = languages.dictionary_encode()
-            coded = words.dictionary_encode()
-            codes = coded.indices.to_numpy()
-            columns = {"lang": known.indices.to_numpy()[text]}
-            for ahead in range(width):
-                later = np.full(len(codes), -1, np.int32)
-                same = piece[ahead:] == piece[:len(piece) - ahead]
-                later[:len(same)][same] = codes[ahead:][same]
-                columns[f"w{ahead}"] = later
+            known, coded = languages.dictionary_encode(), words.dictionary_encode()
+            codes, bucket = coded.indices.to_numpy(), bucket_of(coded.dictionary)
+            usable = (frequent[bucket // 64] >> (bucket % 64).astype(np.uint64) & np.uint64(1)).astype(bool)[codes]
+            follows = np.append(usable[1:] & usable[:-1] & (piece[1:] == piece[:-1]), False)[:len(codes)]
+            at = np.flatnonzero(follows)
+            columns = {"lang": known.indices.to_numpy()[text[at]], "w0": codes[at]}
+            for ahead in range(1, width):
+                goes_on = follows[np.minimum(at + ahead - 1, len(codes) - 1)] & (columns[f"w{ahead - 1}"] >= 0)
+                columns[f"w{ahead}"] = np.where(goes_on, codes[np.minimum(at + ahead, len(codes) - 1)], -1)
             found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
             parts = []
             for ahead in range(width):
@@ -103,6 +127,16 @@ def count_suffixes(width: int):
     return count
 
 
+def frequent_buckets(words: DataFrame, least: int) -> np.ndarray:
+    """One bit per bucket: whether its words occur ``least`` times together."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bucket") % 64).cast("int"))
+    rows = words.groupBy("bucket").agg(F.sum("count").alias("count")).filter(F.col("count") >= least).groupBy(
+        F.floor(F.col("bucket") / 64).alias("place")).agg(F.bit_or(bit).alias("bits")).collect()
+    bits = np.zeros(BUCKETS // 64, np.int64)
+    bits[[r["place"] for r in rows]] = [r["bits"] for r in rows]
+    return bits.view(np.uint64)
+
+
 def subtrees(width: int, least: int):
     """The nodes of two and more words in one group's subtrees. Sorted by their words, the leaves
     below a node stand side by side, and the node's count is the sum of their counts."""
@@ -147,7 +181,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, width: int, least: int) ->
     # Fewer than MOST_EXTENDED words can each have more than that part of all suffixes.
     extended = words.filter(F.col("count") > max(BUDGET // 8, total // MOST_EXTENDED)).select(
         "lang", F.col("phrase").alias("first"), F.lit(True).alias("extended"))
-    suffixes = texts.mapInArrow(count_suffixes(width), "lang string, phrase string, count long")
+    suffixes = texts.mapInArrow(count_suffixes(width, frequent_buckets(words, least)), "lang string, phrase string, count long")
     dealt = suffixes.withColumn("first", F.substring_index("phrase", " ", 1)).join(
         F.broadcast(extended), ["lang", "first"], "left").select(
         "lang", "phrase", "count", F.coalesce("extended", F.lit(False)).alias("extended"),
@@ -179,12 +213,12 @@ def find_collocations(documents: DataFrame, width: int = WIDTH, least: int = LEA
     (lang, rank, phrase, a, l, r, n, score). Phrases that mostly occur inside one longer candidate
     (``WHOLE`` percent of the time and more) are left to that one."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = settle(texts.mapInArrow(count_suffixes(1), "lang string, phrase string, count long")
-                   .groupBy("lang", "phrase").agg(F.sum("count").alias("count")))
+    words = settle(texts.mapInArrow(count_words, "lang string, phrase string, bucket long, count long")
+                   .groupBy("lang", "phrase", "bucket").agg(F.sum("count").alias("count")))
     found = settle(phrase_counts(texts, words, width, least))
     sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
     often = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0] // 20_000
-    counts = words.filter(F.col("count") >= least).unionByName(found.drop("words"))
+    counts = words.filter(F.col("count") >= least).drop("bucket").unionByName(found.drop("words"))
 
     parts = F.split("phrase", " ")
     cuts = found.select("lang", "phrase", "words", F.col("count").alias("a"),

@@ -24,7 +24,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
+def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit polynomial hash of each word's bytes. The sums of all bytes before each place
     are taken once; a word's hash is the difference at its ends, shifted to the start."""
     offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
@@ -51,7 +51,7 @@ def _text_words(texts: pa.Array) -> Iterator[np.ndarray]:
         full = pc.greater(pc.binary_length(words), 0)
         before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
         bounds = before[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        hashes = _word_hashes(words.filter(full))
+        hashes = word_hashes(words.filter(full))
         yield from (hashes[i:j] for i, j in zip(bounds[:-1], bounds[1:]))
 
 
