@@ -8,7 +8,8 @@ builds its subtrees on its own. A word with too many suffixes for a group is ext
 suffixes are dealt by all their words, and the groups' shares of its nodes are added up.
 
 Suffixes are counted within blocks of text before they are shuffled, so a passage that many
-documents share costs a few rows per block. They end before words that are too rare for any phrase:
+documents share costs little per block. All suffixes of a block that start with the same word
+travel as one row, a line for each. They end before words that are too rare for any phrase:
 ``BUCKETS`` sums of word counts tell most of these, and a word that shares its sum with others only
 makes a suffix longer than needed. Cutting a phrase in two gives a score of
 ``a * a / (l * r)`` in millionths, for the counts of the phrase and of both parts; the lowest score
@@ -38,8 +39,9 @@ TOP = 2000
 WHOLE = 50
 BUDGET = 400_000
 MOST_EXTENDED = 200_000
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 4_000_000
 BUCKETS = 1 << 24
+MIX = 0x9E3779B97F4A7C15
 
 SPACES, CUTS = b" \t", b".,;:!?\n\x0b\x0c\r"
 KIND = np.zeros(256, np.uint8)
@@ -79,9 +81,9 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.
                 yield languages.slice(start, end - start), texts.slice(start, end - start)
 
 
-def bucket_of(words: pa.Array) -> np.ndarray:
-    """The sum that each word's count goes into."""
-    return (word_hashes(words) >> np.uint64(40)).astype(np.int64) % BUCKETS
+def bucket_of(hashes: np.ndarray) -> np.ndarray:
+    """The sum that the count of a word with such a hash goes into."""
+    return (hashes >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,34 +97,53 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table({
             "lang": known.dictionary.take(found.column("lang").combine_chunks()).cast(pa.string()),
             "phrase": coded.dictionary.take(word).cast(pa.string()),
-            "bucket": bucket_of(coded.dictionary)[word.to_numpy()], "count": found.column("count_all")}).to_batches(100_000)
+            "bucket": bucket_of(word_hashes(coded.dictionary))[word.to_numpy()], "count": found.column("count_all")}).to_batches(100_000)
 
 
-def count_suffixes(width: int, frequent: np.ndarray):
-    """Per block, how often each suffix of 2 to ``width`` words occurs in each language. Suffixes
-    end before words whose bit in ``frequent`` isn't set."""
+def count_suffixes(width: int, frequent: np.ndarray, extended: np.ndarray, parts: int):
+    """Per block, language and first word, the suffixes of 2 to ``width`` words: one line for each
+    suffix with the words that follow the first, and a tab and their count if they occur more than
+    once. Suffixes end before words whose bit in ``frequent`` isn't set. Those of words whose hash
+    is in ``extended`` are parted by all their words; part 0 has the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in blocks_of(batches):
             words, text, piece = split_words(texts)
             known, coded = languages.dictionary_encode(), words.dictionary_encode()
-            codes, bucket = coded.indices.to_numpy(), bucket_of(coded.dictionary)
+            hashes, codes = word_hashes(coded.dictionary), coded.indices.to_numpy()
+            bucket = bucket_of(hashes)
             usable = (frequent[bucket // 64] >> (bucket % 64).astype(np.uint64) & np.uint64(1)).astype(bool)[codes]
             follows = np.append(usable[1:] & usable[:-1] & (piece[1:] == piece[:-1]), False)[:len(codes)]
             at = np.flatnonzero(follows)
             columns = {"lang": known.indices.to_numpy()[text[at]], "w0": codes[at]}
+            part = np.zeros(len(at), np.uint64)
             for ahead in range(1, width):
                 goes_on = follows[np.minimum(at + ahead - 1, len(codes) - 1)] & (columns[f"w{ahead - 1}"] >= 0)
                 columns[f"w{ahead}"] = np.where(goes_on, codes[np.minimum(at + ahead, len(codes) - 1)], -1)
+                part = (part + np.where(goes_on, hashes[columns[f"w{ahead}"]], 0)) * np.uint64(MIX)
+            part = np.where(np.isin(hashes, extended)[columns["w0"]], (part >> np.uint64(32)) % np.uint64(parts) + np.uint64(1), 0)
+            columns["part"] = part.astype(np.int64)
             found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-            parts = []
-            for ahead in range(width):
+            kinds = [found.column(c).to_numpy() for c in ("lang", "w0", "part")]
+            order = np.lexsort(kinds[::-1])
+            found, kinds = found.take(pa.array(order)), [k[order] for k in kinds]
+            if not len(found):
+                continue
+            starts = np.flatnonzero(np.append(True, np.any([np.diff(k) != 0 for k in kinds], axis=0)))
+            times = found.column("count_all").combine_chunks()
+            lines = []
+            for ahead in range(1, width):
                 place = found.column(f"w{ahead}").combine_chunks()
-                parts.append(coded.dictionary.take(pc.if_else(pc.less(place, 0), None, place)))
-            phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
+                lines.append(coded.dictionary.take(pc.if_else(pc.less(place, 0), None, place)))
+            lines = pc.binary_join_element_wise(*lines, pa.scalar(" ", pa.large_string()), null_handling="skip")
+            times = pc.if_else(pc.equal(times, 1), None, times).cast(pa.large_string())
+            lines = pc.binary_join_element_wise(lines, times, pa.scalar("\t", pa.large_string()), null_handling="skip")
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(lines)), pa.int32()), lines)
+            lang, first, part = (k[starts] for k in kinds)
             yield from pa.table({
-                "lang": known.dictionary.take(found.column("lang").combine_chunks()).cast(pa.string()),
-                "phrase": phrase.cast(pa.string()), "count": found.column("count_all")}).to_batches(100_000)
+                "lang": known.dictionary.take(pa.array(lang)).cast(pa.string()),
+                "first": coded.dictionary.take(pa.array(first)).cast(pa.string()), "part": part,
+                "lines": pc.binary_join(lists, pa.scalar("\n", pa.large_string())).cast(pa.string())}).to_batches(20_000)
 
     return count
 
@@ -142,16 +163,23 @@ def subtrees(width: int, least: int):
     below a node stand side by side, and the node's count is the sum of their counts."""
 
     def build(group: pa.Table) -> pa.Table:
-        words = pc.split_pattern(group.column("phrase").combine_chunks(), " ")
+        lines = pc.split_pattern(group.column("lines").combine_chunks(), "\n")
+        row, rests = pc.list_parent_indices(lines).to_numpy(), lines.flatten()
+        times = np.ones(len(rests), np.int64)
+        several = pc.match_substring(rests, "\t")
+        if pc.any(several).as_py():
+            pairs = pc.split_pattern(rests.filter(several), "\t").flatten()
+            times[several.to_numpy(zero_copy_only=False)] = pairs[1::2].cast(pa.int64()).to_numpy()
+            rests = pc.replace_with_mask(rests, several, pairs[::2])
+        words = pc.split_pattern(rests, " ")
         codes = words.flatten().dictionary_encode().indices.to_numpy()
         starts, lengths = words.offsets.to_numpy()[:-1], words.value_lengths().to_numpy()
-        starts = starts - words.offsets[0].as_py()
-        levels = [group.column("lang").combine_chunks().dictionary_encode().indices.to_numpy()]
-        for depth in range(width):
+        levels = [group.column(c).combine_chunks().dictionary_encode().indices.to_numpy()[row] for c in ("lang", "first")]
+        for depth in range(width - 1):
             inside = lengths > depth
             levels.append(np.where(inside, codes[np.where(inside, starts + depth, 0)], -1))
         order = np.lexsort(levels[::-1])
-        counts, split = group.column("count").to_numpy()[order], group.column("extended").to_numpy()[order]
+        counts, split = times[order], group.column("part").to_numpy()[row[order]] > 0
         border = np.zeros(len(order), bool)
         border[0] = True
         nodes = []
@@ -163,9 +191,11 @@ def subtrees(width: int, least: int):
             total = np.add.reduceat(counts, at)
             # Shares of an extended word's inner nodes can be small; they are added up later.
             keep = (level[order][at] >= 0) & ((total >= least) | (split[at] & (depth < width)))
-            leaf = group.take(pa.array(order[at[keep]]))
-            phrase = pc.binary_join(pc.list_slice(words.take(pa.array(order[at[keep]])), 0, depth), " ")
-            nodes.append(pa.table({"lang": leaf.column("lang"), "phrase": phrase,
+            leaf = pa.array(order[at[keep]])
+            top = group.take(pa.array(row[order[at[keep]]]))
+            rest = pc.binary_join(pc.list_slice(words.take(leaf), 0, depth - 1), " ")
+            phrase = pc.binary_join_element_wise(top.column("first").combine_chunks(), rest, " ")
+            nodes.append(pa.table({"lang": top.column("lang"), "phrase": phrase,
                                    "words": pa.array(np.full(len(phrase), depth, np.int32)),
                                    "count": pa.array(total[keep])}))
         return pa.concat_tables(nodes)
@@ -179,14 +209,11 @@ def phrase_counts(texts: DataFrame, words: DataFrame, width: int, least: int) ->
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     groups = total // BUDGET + 1
     # Fewer than MOST_EXTENDED words can each have more than that part of all suffixes.
-    extended = words.filter(F.col("count") > max(BUDGET // 8, total // MOST_EXTENDED)).select(
-        "lang", F.col("phrase").alias("first"), F.lit(True).alias("extended"))
-    suffixes = texts.mapInArrow(count_suffixes(width, frequent_buckets(words, least)), "lang string, phrase string, count long")
-    dealt = suffixes.withColumn("first", F.substring_index("phrase", " ", 1)).join(
-        F.broadcast(extended), ["lang", "first"], "left").select(
-        "lang", "phrase", "count", F.coalesce("extended", F.lit(False)).alias("extended"),
-        F.pmod(F.when(F.col("extended"), F.xxhash64("lang", "phrase")).otherwise(F.xxhash64("lang", "first")),
-               F.lit(groups)).alias("group"))
+    often = words.filter(F.col("count") > max(BUDGET // 8, total // MOST_EXTENDED)).select("phrase").distinct().collect()
+    extended = word_hashes(pa.array([r["phrase"] for r in often], pa.large_string()))
+    suffixes = texts.mapInArrow(count_suffixes(width, frequent_buckets(words, least), extended, groups),
+                                "lang string, first string, part long, lines string")
+    dealt = suffixes.withColumn("group", F.pmod(F.xxhash64("lang", "first", "part"), F.lit(groups)))
     nodes = dealt.groupBy("group").applyInArrow(
         subtrees(width, least), "lang string, phrase string, words int, count long")
     return nodes.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
