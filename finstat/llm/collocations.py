@@ -100,11 +100,11 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "bucket": bucket_of(word_hashes(coded.dictionary))[word.to_numpy()], "count": found.column("count_all")}).to_batches(100_000)
 
 
-def count_suffixes(width: int, frequent: np.ndarray, extended: np.ndarray, parts: int):
+def count_suffixes(width: int, frequent: np.ndarray, extended: np.ndarray, parts: np.ndarray):
     """Per block, language and first word, the suffixes of 2 to ``width`` words: one line for each
     suffix with the words that follow the first, and a tab and their count if they occur more than
     once. Suffixes end before words whose bit in ``frequent`` isn't set. Those of words whose hash
-    is in ``extended`` are parted by all their words; part 0 has the others."""
+    is in ``extended`` (in order) go into as many ``parts`` by all their words; part 0 has the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in blocks_of(batches):
@@ -121,8 +121,10 @@ def count_suffixes(width: int, frequent: np.ndarray, extended: np.ndarray, parts
                 goes_on = follows[np.minimum(at + ahead - 1, len(codes) - 1)] & (columns[f"w{ahead - 1}"] >= 0)
                 columns[f"w{ahead}"] = np.where(goes_on, codes[np.minimum(at + ahead, len(codes) - 1)], -1)
                 part = (part + np.where(goes_on, hashes[columns[f"w{ahead}"]], 0)) * np.uint64(MIX)
-            part = np.where(np.isin(hashes, extended)[columns["w0"]], (part >> np.uint64(32)) % np.uint64(parts) + np.uint64(1), 0)
-            columns["part"] = part.astype(np.int64)
+            near = np.searchsorted(extended[:-1], hashes)
+            into = np.where(extended[near] == hashes, parts[near], 0)[columns["w0"]]
+            part = (part >> np.uint64(32)).astype(np.int64)
+            columns["part"] = np.where(into > 0, part % np.maximum(into, 1) + 1, 0)
             found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
             kinds = [found.column(c).to_numpy() for c in ("lang", "w0", "part")]
             order = np.lexsort(kinds[::-1])
@@ -209,9 +211,12 @@ def phrase_counts(texts: DataFrame, words: DataFrame, width: int, least: int) ->
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     groups = total // BUDGET + 1
     # Fewer than MOST_EXTENDED words can each have more than that part of all suffixes.
-    often = words.filter(F.col("count") > max(BUDGET // 8, total // MOST_EXTENDED)).select("phrase").distinct().collect()
-    extended = word_hashes(pa.array([r["phrase"] for r in often], pa.large_string()))
-    suffixes = texts.mapInArrow(count_suffixes(width, frequent_buckets(words, least), extended, groups),
+    limit = max(BUDGET // 8, total // MOST_EXTENDED)
+    often = words.groupBy("phrase").agg(F.sum("count").alias("count")).filter(F.col("count") > limit).collect()
+    extended = word_hashes(pa.array([r["phrase"] for r in often] + [""], pa.large_string()))
+    parts = np.array([r["count"] // limit + 1 for r in often] + [0])
+    order = np.argsort(extended)
+    suffixes = texts.mapInArrow(count_suffixes(width, frequent_buckets(words, least), extended[order], parts[order]),
                                 "lang string, first string, part long, lines string")
     dealt = suffixes.withColumn("group", F.pmod(F.xxhash64("lang", "first", "part"), F.lit(groups)))
     nodes = dealt.groupBy("group").applyInArrow(
