@@ -37,9 +37,9 @@ WIDTH = 3
 LEAST = 10
 TOP = 2000
 WHOLE = 50
-BUDGET = 400_000
+BUDGET = 250_000
 MOST_EXTENDED = 200_000
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 2_000_000
 BUCKETS = 1 << 24
 MIX = 0x9E3779B97F4A7C15
 
@@ -211,7 +211,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, width: int, least: int) ->
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     groups = total // BUDGET + 1
     # Fewer than MOST_EXTENDED words can each have more than that part of all suffixes.
-    limit = max(BUDGET // 8, total // MOST_EXTENDED)
+    limit = max(BUDGET // 4, total // MOST_EXTENDED)
     often = words.groupBy("phrase").agg(F.sum("count").alias("count")).filter(F.col("count") > limit).collect()
     extended = word_hashes(pa.array([r["phrase"] for r in often] + [""], pa.large_string()))
     parts = np.array([r["count"] // limit + 1 for r in often] + [0])
