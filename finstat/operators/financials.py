@@ -26,25 +26,27 @@ _MULTIPLIER_OF_TYPE = {INCOME: MULTIPLIERS[0], BALANCE_SHEET: MULTIPLIERS[1], CA
 _NOT_MONEY = ["quarter"] + MULTIPLIERS
 
 
-def statement_candidates(periods: DataFrame) -> DataFrame:
+def statement_candidates(periods: DataFrame, *keep: str) -> DataFrame:
     """Long candidate rows (key, field, amount, order) from widened documents that
-    carry ``mult``: every money field, the quarter, and the document's multiplier."""
+    carry ``mult``: every money field, the quarter, and the document's multiplier.
+    The columns ``keep`` come along."""
     multiplier = F.create_map(*[x for t, m in _MULTIPLIER_OF_TYPE.items() for x in (F.lit(t), F.lit(m))])
     pairs = F.array(F.struct(F.lit("quarter").alias("key"), F.col("quarter").cast("double").alias("value")),
                     F.struct(F.try_element_at(multiplier, F.col("doc_type")).alias("key"), F.col("mult").alias("value")))
     extra = F.map_from_entries(F.filter(pairs, lambda e: e["key"].isNotNull()))
     fields = F.map_concat(F.col("values"), F.map_filter(extra, lambda k, v: v.isNotNull() | (k == "quarter")))
-    rows = periods.select(*KEY, packed_order((F.col("doc_type"), 2), (F.col("seq"), 19), (F.col("pos"), 9)).alias("order"),
+    rows = periods.select(*KEY, *keep, packed_order((F.col("doc_type"), 2), (F.col("seq"), 19), (F.col("pos"), 9)).alias("order"),
                           F.explode(fields).alias("field", "amount"))
     # Every candidate keeps its quarter row, even without a quarter, so that a period
     # with no fields at all still gives its key; NULL amounts never win a field.
     return rows.filter(F.col("amount").isNotNull() | (F.col("field") == "quarter"))
 
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Merge candidate or stored rows into one state row per (key, field)."""
+def merge_candidates(candidates: DataFrame, *within: str) -> DataFrame:
+    """Merge candidate or stored rows into one state row per (key, field), or per key, field
+    and columns ``within``."""
     ranked = F.when(F.col("amount").isNotNull(), F.col("order"))
-    return candidates.groupBy(*KEY, "field").agg(
+    return candidates.groupBy(*KEY, "field", *within).agg(
         F.max_by("amount", ranked).alias("amount"), F.max(ranked).alias("order"))
 
 

@@ -19,6 +19,7 @@ from finstat.operators.items import latest_eps
 from finstat.operators.rejects import as_rejects
 from finstat.operators.relations import (companies_under_sector, resolution_rejects, resolve_companies,
                                          sector_closure)
+from finstat.operators.versions import financials_versions
 from finstat.plans.extraction import eps_history
 from finstat.sources import read_documents, read_input, read_table, default_store, Store
 from finstat.vocabulary import MULTIPLIERS, MEASURES, SUMMARY_AMOUNTS, SUMMARY_RENAMES
@@ -93,6 +94,16 @@ def financials_transfer(spark: SparkSession, folder: str) -> DataFrame:
     return _public(wide, with_eps=True)
 
 
+def financials_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the financials table (without EPS), to read it as it stood at any moment:
+    the rows with ``known_from`` up to then and ``known_to`` after it or NULL."""
+    raw = read_input(spark, folder, "raw_statements")
+    companies = read_table(spark, folder).groupBy("stock_symbol").count().filter("count = 1")
+    store = default_store(spark, "financials_as_known")
+    store.publish("financials_versions", financials_versions(raw.join(companies, "stock_symbol", "left_semi")))
+    return store.read("financials_versions")
+
+
 def statement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed document the financials build did not use, with one reason."""
     raw, registry = _inputs(spark, folder)
