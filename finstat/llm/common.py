@@ -31,6 +31,18 @@ def broadcast_within(df: DataFrame, rows: int = 50_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str, share: float = 0.001) -> DataFrame:
+    """``rows`` with the columns of their group, from ``groups`` with one row per value of ``on`` and
+    the group's number of rows in ``size``. Groups with more than ``share`` of all rows, of which there
+    are fewer than 1 / ``share``, are broadcast, so none of them fills a task; the others shuffle.
+    ``rows`` should be settled, as they are read more than once."""
+    groups = settle(groups)
+    large = F.col(size) > share * rows.count()
+    hot, others = groups.filter(large), groups.filter(~large)
+    rest = rows.join(F.broadcast(hot.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(hot), on).unionByName(rest.join(others, on))
+
+
 def spare_name(df: DataFrame, wanted: str) -> str:
     """A column name based on ``wanted`` that ``df`` does not use."""
     taken = {c.lower() for c in df.columns}

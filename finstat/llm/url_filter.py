@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finstat.llm.common import broadcast_within, read_table, settle
+from finstat.llm.common import broadcast_within, join_groups, read_table, settle
 
 # Verdict and rule: a domain, which includes its subdomains, and the start of a path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -130,13 +130,13 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     paths = settle(urls.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("urls"), F.count("match").alias("labelled"),
         F.count_if(F.col("match.verdict") == "block").alias("blocked")))
-    templates = path_templates(paths)
+    templates = settle(path_templates(paths))
     purity = templates.groupBy("host", "template").agg(
         (F.sum("blocked") / (F.sum("labelled") + SMOOTHING + UNLABELLED * F.sum(F.col("urls") - F.col("labelled"))))
-        .alias("purity"))
-    judged = templates.select("host", "path", "template").join(purity, ["host", "template"])
+        .alias("purity"), F.count(F.lit(1)).alias("paths"))
+    judged = join_groups(templates.select("host", "path", "urls", "template"), purity, ["host", "template"], "paths")
     learnt = F.when(F.col("purity") > PURE, "block").otherwise("allow")
-    return urls.join(judged, ["host", "path"]).select(
+    return join_groups(urls, judged, ["host", "path"], "urls").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", learnt).alias("verdict"), "template", "purity")
 

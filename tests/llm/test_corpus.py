@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from finstat.llm import (embedding_dedup, exact_dedup, html_text, mixing, near_dedup, packing, personal_data, revisits,
                          toxicity, url_filter)
+from finstat.llm.common import join_groups
 from finstat.llm.shingles import ConsistentSampler, HeldTexts, ShingleWeights, text_shingles, weighted_jaccard
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, order int"
@@ -281,3 +282,12 @@ def test_pipeline_stages_keep_columns(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), folder).columns == docs.columns
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_groups_are_joined_once_whatever_their_size(spark):
+    rows = [(k, i) for k, n in (("hot", 300), ("warm", 20), ("rare", 1), (None, 5), ("alone", 2)) for i in range(n)]
+    groups = [("hot", 300, 1), ("warm", 20, 2), ("rare", 1, 3), ("empty", 0, 4)]
+    found = join_groups(spark.createDataFrame(rows, "k string, i int"), spark.createDataFrame(groups, "k string, n long, v int"),
+                        ["k"], "n", share=0.05)
+    values = {k: v for k, _, v in groups}
+    assert sorted((r.k, r.i, r.v) for r in found.collect()) == sorted((k, i, values[k]) for k, i in rows if k in values)
