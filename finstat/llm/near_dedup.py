@@ -11,7 +11,8 @@ smallest ``doc_id`` stays. Steps:
    compared with the bucket's hub, the class with the most company over all its buckets. That
    connects nearly all groups at a cost that grows with their size only.
 4. Where a bucket still holds classes of different groups, these are compared with all others
-   in the bucket, in blocks of bounded size. No pair is left out and none becomes a row.
+   in the bucket, in blocks of bounded size past which a bounded number of others pass in one
+   task. No pair is left out and none becomes a row.
 5. Every comparison computes the weighted Jaccard similarity of the whole texts.
 
 Defined results: texts without words (NULL, empty, white space) are copies of one another;
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finstat.llm.common import read_table, settle, spare_name
+from finstat.llm.common import join_groups, read_table, settle, spare_name
 from finstat.llm.graph import connected_components
 from finstat.llm.shingles import ConsistentSampler, HeldTexts, ShingleWeights, text_shingles, weighted_jaccard
 
@@ -38,6 +39,7 @@ BAND_SAMPLES = 4
 COMMON_SHARE = 0.01
 COUNTED_AT_ONCE = 1_000_000
 BLOCK = 256
+PASSING = 1024
 HUB_PARTS = 64
 
 
@@ -176,19 +178,19 @@ def _hub_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shared, si
 
 def _links_across(members: DataFrame, classes: DataFrame, docs: DataFrame, shared, similarity: float) -> DataFrame:
     """Similar pairs of different groups within one bucket, from members (band, id, company,
-    group). A block of a bucket's classes is held while the classes outside the hub's group
-    stream past it; a pair is compared in the first bucket that it shares."""
+    group). A block of a bucket's classes is held while a part of the classes outside the hub's
+    group streams past it; a pair is compared in the first bucket that it shares."""
 
     def link(batches):
         weights = shared.value
         at, ids, groups, bands, texts = None, [], [], [], []
         for batch in batches:
             found = []
-            rows = zip(*(batch.column(c).to_pylist() for c in ("band", "block", "passing", "id", "group", "bands")),
+            rows = zip(*(batch.column(c).to_pylist() for c in ("band", "block", "part", "passing", "id", "group", "bands")),
                        text_shingles(batch.column("text")))
-            for band, block, passing, node, group, keys, (shingles, times) in rows:
-                if at != (band, block):
-                    at, ids, groups, bands, texts = (band, block), [], [], [], []
+            for band, block, part, passing, node, group, keys, (shingles, times) in rows:
+                if at != (band, block, part):
+                    at, ids, groups, bands, texts = (band, block, part), [], [], [], []
                 weighed, keys = (shingles, weights.weigh(shingles, times)), np.array(keys)
                 if not passing:
                     ids.append(node), groups.append(group), bands.append(keys), texts.append(weighed)
@@ -203,16 +205,21 @@ def _links_across(members: DataFrame, classes: DataFrame, docs: DataFrame, share
             yield _link_batch(found)
 
     buckets = members.groupBy("band").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.min("group").alias("least"), F.max("group").alias("most"),
+        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.ceil(F.count(F.lit(1)) / PASSING).alias("parts"), F.min("group").alias("least"), F.max("group").alias("most"),
         F.max(F.struct("company", "id", "group"))["group"].alias("main")).filter("least < most")
-    open_members = members.join(buckets, "band").select("band", "id", "group", "blocks", "main")
-    held = open_members.select("band", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
+    open_members = members.join(buckets, "band").select("band", "id", "group", "blocks", "parts", "main")
+
+    def each(number: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    held = open_members.select("band", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), each("parts").alias("part"),
                                F.lit(False).alias("passing"), "id", "group")
     passing = open_members.filter("group != main").select(
-        "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        "band", each("blocks").alias("block"), F.pmod(F.xxhash64("id", "band"), F.col("parts")).alias("part"),
         F.lit(True).alias("passing"), "id", "group")
-    return (_with_texts(held.unionByName(passing), classes, docs).repartition("band", "block")
-            .sortWithinPartitions("band", "block", "passing").mapInArrow(link, "a long, b long"))
+    task = ["band", "block", "part"]
+    return (_with_texts(held.unionByName(passing), classes, docs).repartition(*task)
+            .sortWithinPartitions(*task, "passing").mapInArrow(link, "a long, b long"))
 
 
 def _groups(classes: DataFrame, docs: DataFrame, shared, similarity: float) -> DataFrame:
@@ -244,13 +251,14 @@ def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc"),
         F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first_row"), F.first("bands").alias("bands"))
         .withColumn("id", F.monotonically_increasing_id()))
-    grouped = classes.select("id", "digest", "copies", "first_doc", "first_row").join(
-        _groups(classes, docs, shared, similarity), "id")
+    grouped = settle(classes.select("id", "digest", "copies", "first_doc", "first_row").join(
+        _groups(classes, docs, shared, similarity), "id"))
     groups = grouped.groupBy("group").agg(
         F.sum("copies").alias("group_size"), F.min("first_doc").alias("group_id"),
-        F.coalesce(F.min_by("first_row", "first_doc"), F.min("first_row")).alias("kept_row"))
-    return (rows.select("doc_id", "digest", "row").join(grouped.select("digest", "group"), "digest")
-            .join(groups, "group")
+        F.coalesce(F.min_by("first_row", "first_doc"), F.min("first_row")).alias("kept_row"),
+        F.count(F.lit(1)).alias("classes"))
+    known = join_groups(grouped.select("digest", "copies", "group"), groups, ["group"], "classes")
+    return (join_groups(rows.select("doc_id", "digest", "row"), known, ["digest"], "copies")
             .select("doc_id", "group_id", "group_size", (F.col("row") == F.col("kept_row")).alias("kept"), "digest"))
 
 

@@ -291,3 +291,28 @@ def test_groups_are_joined_once_whatever_their_size(spark):
                         ["k"], "n", share=0.05)
     values = {k: v for k, _, v in groups}
     assert sorted((r.k, r.i, r.v) for r in found.collect()) == sorted((k, i, values[k]) for k, i in rows if k in values)
+
+
+def test_near_copies_in_crowded_buckets(spark, monkeypatch):
+    """Four families of texts share each beginning, so they meet in buckets without being similar.
+    Blocks and parts are tiny, so that buckets span many."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 2)
+    monkeypatch.setattr(near_dedup, "PASSING", 3)
+    rows = []
+    for family in range(12):
+        text = words(family // 4, 140) + words(100 + family, 60)
+        for i in range(5):
+            changed = text[:]
+            changed[150 + 9 * i] = f"changed{i}"
+            rows.append((len(rows), " ".join(changed), "s"))
+    found = {r.doc_id: r for r in near_dedup.find_near_copies(texts(spark, rows)).collect()}
+    weights = near_dedup.common_shingles(texts(spark, rows))
+    weighed = [(s, weights.weigh(s, n)) for s, n in text_shingles(pa.array([t for _, t, _ in rows]))]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if weighted_jaccard(weighed[a], weighed[b]) >= near_dedup.SIMILARITY:
+                group = [group[b] if g == group[a] else g for g in group]
+    assert 1 < len(set(group)) < len(rows)
+    for i, g in enumerate(group):
+        assert (found[i].group_id, found[i].group_size) == (group.index(g), group.count(g))
