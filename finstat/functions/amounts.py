@@ -22,15 +22,15 @@ def _bare(cell: Column) -> Column:
 def is_amount(cell: Column) -> Column:
     """True when the cell is a well-formed amount; NULL cells are not amounts."""
     s = _bare(cell)
-    return F.coalesce(s.rlike(NEGATIVE_AMOUNT) | s.rlike(SIGNED_NUMBER), F.lit(False))
+    return F.coalesce(s.rlike(SIGNED_NUMBER) | s.rlike(NEGATIVE_AMOUNT), F.lit(False))
 
 
 def parse_amount(cell: Column) -> Column:
     """Amount of a money cell, or NULL when malformed; '($0)' is 0, never -0."""
     s = _bare(cell)
-    value = (F.when(s.rlike(NEGATIVE_AMOUNT), -F.regexp_extract(s, NEGATIVE_AMOUNT, 1).cast("double"))
-             .when(s.rlike(SIGNED_NUMBER), s.cast("double")))
-    return F.when(value == 0, F.lit(0.0)).otherwise(value)
+    value = (F.when(s.rlike(SIGNED_NUMBER), s.cast("double"))
+             .when(s.rlike(NEGATIVE_AMOUNT), -F.regexp_extract(s, NEGATIVE_AMOUNT, 1).cast("double")))
+    return value + F.lit(0.0)  # -0 + 0 is 0
 
 
 def is_decimal(text: Column) -> Column:

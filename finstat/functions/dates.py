@@ -9,7 +9,7 @@ from finstat.vocabulary import QUARTER_ORDINALS
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MDY = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 _PAREN_MDY = r"^\((\d{1,2}/\d{1,2}/\d{4})\)\z"
-_SHORT_DMY = r"^(\d{1,2})-(" + "|".join(MONTHS) + r")-(\d{2})\z"
+_SHORT_DMY = r"^\d{1,2}-(?:" + "|".join(MONTHS) + r")-\d{2}\z"
 _ISO = r"^\d{4}-\d{2}-\d{2}\z"
 
 
@@ -26,12 +26,11 @@ def parse_paren_mdy(text: Column) -> Column:
 
 def parse_short_dmy(text: Column) -> Column:
     """'8-Nov-13' of price files; two-digit years 70-99 are 19yy, 00-69 are 20yy."""
-    day = F.regexp_extract(text, _SHORT_DMY, 1)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(text, _SHORT_DMY, 2))
-    yy = F.regexp_extract(text, _SHORT_DMY, 3).cast("int")
-    year = F.when(yy >= 70, yy + 1900).otherwise(yy + 2000)
-    iso = F.concat_ws("-", year.cast("string"), month.cast("string"), day)
-    return F.when(text.rlike(_SHORT_DMY), F.try_to_date(iso, "yyyy-M-d"))
+    century = F.when(F.substring(text, -2, 1) >= "7", F.lit("19")).otherwise(F.lit("20"))
+    # Months are three letters each: the first is at 1, the second at 4.
+    month = ((F.instr(F.lit("".join(MONTHS)), F.substring(text, -6, 3)) + 2) / 3).cast("int").cast("string")
+    iso = F.concat(century, F.substring(text, -2, 2), F.lit("-"), month, F.lit("-"), F.substring_index(text, "-", 1))
+    return F.when(text.rlike(_SHORT_DMY), iso.try_cast("date"))
 
 
 def parse_iso_prefix(text: Column) -> Column:

@@ -15,7 +15,7 @@ A second, much smaller aggregation gathers each key's at most 76 fields into a m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.functions.order import packed_order
@@ -50,24 +50,30 @@ def merge_candidates(candidates: DataFrame, *within: str) -> DataFrame:
         F.max_by("amount", ranked).alias("amount"), F.max(ranked).alias("order"))
 
 
-def _fields_by_key(state: DataFrame) -> DataFrame:
-    present = state.filter(F.col("amount").isNotNull() | (F.col("field") == "quarter"))
-    entries = F.filter(F.collect_list(F.struct("field", "amount")), lambda e: e["amount"].isNotNull())
-    return present.groupBy(*KEY).agg(F.map_from_entries(entries).alias("m"))
+def _present(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("amount").isNotNull() | (F.col("field") == "quarter"))
+
+
+def _fields() -> Column:
+    """Aggregate of one key's state rows: field to amount."""
+    return F.map_from_entries(F.collect_list(F.struct("field", "amount")))
 
 
 def as_financials(state: DataFrame) -> DataFrame:
     """Public form of the merged state: key, quarter and the map of money fields."""
-    rows = _fields_by_key(state)
+    rows = _present(state).groupBy(*KEY).agg(_fields().alias("m"))
     return rows.select(*KEY, F.try_element_at("m", F.lit("quarter")).cast("int").alias("quarter"),
                        F.map_filter("m", lambda k, v: ~k.isin(*_NOT_MONEY)).alias("values"))
 
 
 def wide_financials(state: DataFrame, eps: DataFrame | None = None) -> DataFrame:
-    """Stored form: one double column per money field, the multipliers and EPS."""
-    rows = _fields_by_key(state)
-    out = rows.select(*KEY, F.try_element_at("m", F.lit("quarter")).cast("int").alias("quarter"),
-                      *[F.try_element_at("m", F.lit(f)).alias(f) for f in MONEY_FIELDS + MULTIPLIERS])
+    """Stored form: one double column per money field, the multipliers and EPS.
+
+    The columns are results of the aggregation itself. As a step after it, their many lookups
+    would become one generated method that is too long for the JVM to compile."""
+    out = _present(state).groupBy(*KEY).agg(
+        F.try_element_at(_fields(), F.lit("quarter")).cast("int").alias("quarter"),
+        *[F.try_element_at(_fields(), F.lit(f)).alias(f) for f in MONEY_FIELDS + MULTIPLIERS])
     if eps is not None:
         out = attach_eps(out, eps)
     return out

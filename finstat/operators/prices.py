@@ -10,11 +10,13 @@ per day and task, and identical replayed lines collapse without a separate dedup
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstat.functions.order import packed_order
-from finstat.functions import parse_short_dmy, parse_decimal, is_decimal, ustrip
+from finstat.functions import parse_short_dmy, parse_decimal, ustrip
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
 PRICE_COLUMNS = ["stock_symbol", "date", *PRICE_FIELDS, "volume"]
@@ -26,26 +28,17 @@ def is_volume(text: Column) -> Column:
     return F.coalesce(text.rlike(_VOLUME), F.lit(False)) & text.try_cast("bigint").isNotNull()
 
 
-def _typed(price_rows: DataFrame) -> DataFrame:
-    trimmed = price_rows.select(
-        "seq", "line_no", "stock_symbol",
-        *[ustrip(F.col(c)).alias(c) for c in ["date"] + PRICE_FIELDS + ["volume"]])
-    body = trimmed.filter(F.col("date").isNull() | (F.col("date") != "Date"))
-    ok = parse_short_dmy(F.col("date")).isNotNull() & is_volume(F.col("volume"))
-    for c in PRICE_FIELDS:
-        ok = ok & is_decimal(F.col(c))
-    return body.withColumn("ok", ok)
-
-
 def typed_lines(price_rows: DataFrame) -> DataFrame:
-    """Every non-header line with its typed values and an ``ok`` flag."""
-    typed = _typed(price_rows)
-    return typed.select(
-        "seq", "line_no", "stock_symbol", "ok", F.col("date").alias("date_text"),
-        *[F.col(c).alias(f"{c}_text") for c in PRICE_FIELDS + ["volume"]],
-        F.when(F.col("ok"), parse_short_dmy(F.col("date"))).alias("date"),
-        *[F.when(F.col("ok"), parse_decimal(F.col(c))).alias(c) for c in PRICE_FIELDS],
-        F.when(F.col("ok"), F.col("volume").try_cast("bigint")).alias("volume"))
+    """Every non-header line with its texts, its typed values (NULL where malformed) and whether
+    all of them are well-formed, as ``ok``."""
+    texts = ["date", *PRICE_FIELDS, "volume"]
+    trimmed = price_rows.select("seq", "line_no", "stock_symbol", *[ustrip(F.col(c)).alias(f"{c}_text") for c in texts])
+    body = trimmed.filter(F.col("date_text").isNull() | (F.col("date_text") != "Date"))
+    typed = body.select(
+        "*", parse_short_dmy(F.col("date_text")).alias("date"),
+        *[parse_decimal(F.col(f"{c}_text")).alias(c) for c in PRICE_FIELDS],
+        F.when(F.col("volume_text").rlike(_VOLUME), F.col("volume_text").try_cast("bigint")).alias("volume"))
+    return typed.withColumn("ok", functools.reduce(Column.__and__, [F.col(c).isNotNull() for c in texts]))
 
 
 def split_lines(typed: DataFrame) -> tuple[DataFrame, DataFrame]:

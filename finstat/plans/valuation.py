@@ -59,8 +59,9 @@ def company_overview(spark: SparkSession, folder: str) -> DataFrame:
     store = default_store(spark, "company_overview")
     store.publish("prices", _prices(spark, folder))
     prices = store.read("prices")
-    latest = _valuation(spark, folder, prices).groupBy("stock_symbol").agg(
-        F.max("date").alias("price_date"), F.max_by(F.struct("close", "price_earnings", "market_value"), "date").alias("v"))
+    last_days = prices.groupBy("stock_symbol").agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
+    latest = _valuation(spark, folder, last_days).select(
+        "stock_symbol", F.col("date").alias("price_date"), "close", "price_earnings", "market_value")
     recent = prices.join(latest.select("stock_symbol", "price_date"), "stock_symbol").filter(
         F.col("date") > ops.year_before(F.col("price_date"))).groupBy("stock_symbol").agg(
         F.max("high").alias("year_high"), F.min("low").alias("year_low"))
@@ -69,5 +70,5 @@ def company_overview(spark: SparkSession, folder: str) -> DataFrame:
     joined = companies.select("stock_symbol", "name", "sector_catid").join(names, "sector_catid", "left")
     for part in (latest, recent, annual):
         joined = joined.join(part, "stock_symbol", "left")
-    return joined.select("stock_symbol", "name", "sector_name", "price_date", "v.close", "v.price_earnings",
-                         "v.market_value", "year_high", "year_low", "annual_period_end", *[f"a.{c}" for c in ANNUAL_COLUMNS])
+    return joined.select("stock_symbol", "name", "sector_name", "price_date", "close", "price_earnings",
+                         "market_value", "year_high", "year_low", "annual_period_end", *[f"a.{c}" for c in ANNUAL_COLUMNS])

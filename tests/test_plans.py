@@ -3,6 +3,7 @@ and Python runs only in the page pass."""
 
 import re
 
+from finstat.operators import financials as fin
 from finstat.operators import prices as pr
 from finstat.operators import statements as st
 from finstat.plans import financials, statements
@@ -53,9 +54,24 @@ def test_per_document_work_does_not_shuffle(spark, data_dir):
 
 
 def test_ranking_never_sorts_a_whole_cohort(spark):
-    from finstat.operators import financials as fin
     cols = ", ".join(f"{m} double" for m in fin.HIGHER_IS_BETTER + fin.LOWER_IS_BETTER)
     measured = spark.createDataFrame([], f"stock_symbol string, duration int, period_end date, {cols}")
     windows = [line for line in plan(fin.rank_companies(measured)).splitlines() if "Window [" in line]
     # Windows run over the values of one bucket, or over the totals of a cohort's buckets.
     assert windows and all("bucket#" in w or "sum(n#" in w for w in windows)
+
+
+def test_generated_methods_are_short_enough_to_compile(spark, data_dir):
+    """The JVM never compiles a method of more than 8000 bytes, which makes it many times slower."""
+    folder = str(data_dir / "sf0.01")
+    good, _ = pr.clean_prices(read_input(spark, folder, "price_rows"))
+    state = spark.createDataFrame([], "stock_symbol string, duration int, period_end date, field string, amount double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in [pr.latest_prices(good), fin.wide_financials(state).sort("stock_symbol")]:
+            text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+            assert sizes and max(sizes) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
